@@ -1,0 +1,264 @@
+"""Turning categories into numbers: indicators for a few values, shares of the records for many."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlab.functions.columns import constant_map, field, quoted
+from cohortlab.functions.text import NO_ANSWER_MARKS, strip
+from cohortlab.operators.categories import as_category, count_values, with_leaders
+from cohortlab.runtime.bounded import small_table
+from cohortlab.runtime.concurrency import map_together
+from cohortlab.runtime.workspace import materialize
+from cohortlab.schema import CARDINALITY_LIMIT
+
+Category = str | int
+
+# The most that is broadcast for one column, and what a row costs beyond its value.
+BROADCAST_BYTES = 16 * 2**20
+ROW_OVERHEAD_BYTES = 64
+
+POOL_NAME = "infrequent"
+
+
+@dataclass(frozen=True)
+class ColumnValues:
+    """What the encoders need to know about a column that has values."""
+
+    records: int
+    missing: int
+    distinct: int
+    size_in_bytes: int
+    leaders: tuple[Category, ...]
+
+    @property
+    def mode(self) -> Category:
+        return self.leaders[0]
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The value counts of some columns, which stay distributed, and a bounded digest of each column."""
+
+    counts: DataFrame
+    columns: dict[str, ColumnValues]
+
+    @classmethod
+    def learn(cls, frame: DataFrame, columns: Sequence[str], leaders: int = CARDINALITY_LIMIT) -> Vocabulary:
+        """Scan ``frame`` once. Columns without any value are left out; the others keep their order."""
+        counts = materialize(count_values(frame, columns))
+        digest = with_leaders(counts, max(leaders, 1), **_column_totals(), size_in_bytes=_row_bytes())
+        found = {
+            row.column_name: ColumnValues(
+                row.records,
+                row.missing,
+                row.distinct_values,
+                row.size_in_bytes,
+                tuple(leader.value for leader in row.leaders),
+            )
+            for row in digest.collect()
+            if row.leaders
+        }
+        return cls(counts, {name: found[name] for name in columns if name in found})
+
+    def low_cardinality(self, limit: int) -> dict[str, ColumnValues]:
+        return {name: values for name, values in self.columns.items() if values.distinct <= limit}
+
+
+def _column_totals() -> dict[str, Column]:
+    return {
+        "records": F.col("n"),
+        "missing": F.when(F.isnull("value"), F.col("n")),
+        "distinct_values": F.isnotnull("value").cast("int"),
+    }
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.col("value").cast("string")) + ROW_OVERHEAD_BYTES
+
+
+@dataclass(frozen=True)
+class Indicators:
+    """One-hot encoding of a text column. The ``pooled`` values, if any, share one last indicator."""
+
+    column: str
+    fill: str
+    categories: Sequence[str]
+    pooled: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, column: str, values: ColumnValues, max_indicators: int = CARDINALITY_LIMIT) -> Indicators:
+        """Indicators in code-point order for a column whose values are all among its ``leaders``."""
+        kept = values.distinct if values.distinct <= max_indicators else max_indicators - 1
+        return cls(column, values.mode, sorted(values.leaders[:kept]), sorted(values.leaders[kept:]))
+
+    @property
+    def slots(self) -> list[str]:
+        return [*self.categories, POOL_NAME] if self.pooled else list(self.categories)
+
+    def slot(self, first: int = 0) -> Column:
+        """The number of the record's indicator, counted from ``first``; null for a value that was never seen."""
+        return self._look_up(range(first, first + len(self.slots)), "int")
+
+    def vector(self) -> Column:
+        """The record's indicators as an array; null for a value that was never seen."""
+        slots = range(len(self.slots))
+        return self._look_up([[float(slot == hot) for slot in slots] for hot in slots], "array<double>")
+
+    def _look_up(self, by_slot: Sequence, result_type: str) -> Column:
+        slot_of = {value: slot for slot, value in enumerate(self.categories)}
+        slot_of |= dict.fromkeys(self.pooled, len(self.categories))
+        slot_of |= dict.fromkeys(NO_ANSWER_MARKS, slot_of[self.fill])
+        results = constant_map({value: by_slot[slot] for value, slot in slot_of.items()}, "string", result_type)
+        return F.try_element_at(results, strip(F.coalesce(quoted(self.column), F.lit(""))))
+
+
+@dataclass(frozen=True)
+class IndicatorBlock:
+    """The indicators of several columns, numbered through from 0."""
+
+    columns: Sequence[Indicators]
+
+    @classmethod
+    def learn(cls, frame: DataFrame, columns: Sequence[str], limit: int = CARDINALITY_LIMIT) -> IndicatorBlock:
+        """Encode those of ``columns`` that have between one and ``limit`` values."""
+        few = Vocabulary.learn(frame, columns, leaders=limit).low_cardinality(limit)
+        return cls([Indicators.of(name, values, limit) for name, values in few.items()])
+
+    def legend(self, spark: SparkSession) -> DataFrame:
+        """The ``column_name`` and ``category`` of the indicator at each ``position``."""
+        names = [(of.column, slot) for of in self.columns for slot in of.slots]
+        rows = [(position, *name) for position, name in enumerate(names)]
+        return small_table(spark, rows, "position int, column_name string, category string")
+
+    def sparse_encoding(self) -> list[Column]:
+        """The number of indicators (``width``) and the ascending ``hot_positions`` of those that are 1."""
+        *starts, width = accumulate((len(of.slots) for of in self.columns), initial=0)
+        hot = F.array(*(of.slot(first=start) for of, start in zip(self.columns, starts, strict=True)))
+        return [F.lit(width).alias("width"), F.array_compact(hot.cast("array<int>")).alias("hot_positions")]
+
+
+@dataclass(frozen=True)
+class ValueShares:
+    """Frequency encoding: each value's share of the records it was learned from, gaps filled with the mode.
+
+    ``table`` (``column_name``, ``value``, ``share``) can grow with the data. The columns whose part of
+    it was measured to exceed ``broadcast_bytes`` are listed in ``oversized``.
+    """
+
+    table: DataFrame
+    fills: Mapping[str, Category]
+    oversized: Sequence[str]
+    broadcast_bytes: int = BROADCAST_BYTES
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> ValueShares:
+        """Shares for those of ``columns`` that have values."""
+        known = {name: vocabulary.columns[name] for name in columns if name in vocabulary.columns}
+        counts = vocabulary.counts
+        digests = constant_map(
+            {name: {"mode": of.mode, "missing": of.missing, "records": of.records} for name, of in known.items()},
+            "string",
+            f"struct<mode: {counts.schema['value'].dataType.simpleString()}, missing: bigint, records: bigint>",
+        )
+        digest = F.try_element_at(digests, "column_name")
+        filled = F.col("n") + F.when(F.col("value") == digest["mode"], digest["missing"]).otherwise(0)
+        table = counts.select("column_name", "value", (filled / digest["records"]).alias("share")).dropna()
+        fills = {name: values.mode for name, values in known.items()}
+        oversized = [name for name, values in known.items() if values.size_in_bytes > broadcast_bytes]
+        return cls(table, fills, oversized, broadcast_bytes)
+
+    @classmethod
+    def learn(cls, frame: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES) -> ValueShares:
+        """Shares of the values of ``columns``, which have one type, in ``frame``."""
+        return cls.of(Vocabulary.learn(frame, columns, leaders=1), columns, broadcast_bytes)
+
+    def look_up(self, records: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+        """Add each column's share under its name in ``outputs``; null for a value that was never seen.
+
+        Of an oversized column only the values that pay for their bytes with their share are broadcast.
+        Shares sum to 1, so these fit ``broadcast_bytes``, and every hot value is among them. Only the
+        records left with a rare value go through a shuffle.
+        """
+        keys = {name: f"_category_{index}" for index, name in enumerate(outputs) if name in self.fills}
+        value_type = self.table.schema["value"].dataType
+        encoded = records.withColumns(
+            {key: F.coalesce(as_category(field(name), value_type), F.lit(self.fills[name])) for name, key in keys.items()}
+            | {output: F.lit(None).cast("double") for name, output in outputs.items() if name not in keys}
+        )
+        for name, key in keys.items():
+            shares = self.table.where(F.col("column_name") == name)
+            if name in self.oversized:
+                shares = shares.where(F.col("share") * self.broadcast_bytes >= _row_bytes())
+            encoded = encoded.join(F.broadcast(shares.select("value", "share").toDF(key, outputs[name])), key, "left")
+        rare = {name: (keys[name], outputs[name]) for name in self.oversized if name in keys}
+        return (self._join_rare_values(encoded, rare) if rare else encoded).drop(*keys.values())
+
+    def _join_rare_values(self, encoded: DataFrame, rare: Mapping[str, tuple[str, str]]) -> DataFrame:
+        is_open = reduce(or_, (F.isnull(output) for _, output in rare.values()))
+        rest = encoded.where(is_open)
+        # A record may be here for one column and hold the hot value of another; its rare value spreads it.
+        spread = F.xxhash64(*(key for key, _ in rare.values()))
+        for name, (key, output) in rare.items():
+            shares = self.table.where(F.col("column_name") == name).select("value", "share").toDF("_value", "_share")
+            route = F.when(F.isnull(output), F.xxhash64(key)).otherwise(spread)
+            rest = (
+                rest.join(shares, (F.col(key) == F.col("_value")) & (route == F.xxhash64("_value")), "left")
+                .withColumn(output, F.coalesce(output, "_share"))
+                .drop("_value", "_share")
+            )
+        return encoded.where(~is_open).unionByName(rest)
+
+
+def frequency_encode(records: DataFrame, outputs: Mapping[str, str], learned_from: DataFrame | None = None) -> DataFrame:
+    """Replace each column in ``outputs`` by its value's share, under the name given there; 0 if unseen.
+
+    Shares come from ``learned_from``, so that a code does not depend on its batch, or else from ``records``.
+    """
+    source = records if learned_from is None else learned_from
+    by_type: dict[str, list[str]] = {}
+    for name, sql_type in source.select(*map(quoted, outputs)).dtypes:
+        by_type.setdefault(sql_type, []).append(name)
+    groups = list(by_type.values())
+    learned = map_together(source.sparkSession, lambda columns: ValueShares.learn(source, columns), groups)
+
+    encoded = records
+    for columns, shares in zip(groups, learned, strict=True):
+        encoded = shares.look_up(encoded, {name: outputs[name] for name in columns})
+    kept = [quoted(name) for name in records.columns if name not in outputs]
+    return encoded.select(*kept, *(F.zeroifnull(output).alias(output) for output in outputs.values()))
+
+
+def pool_rare_values(frame: DataFrame, columns: Sequence[str], max_slots: int = CARDINALITY_LIMIT) -> DataFrame:
+    """The slots of each column when its gaps take the mode and it is capped at ``max_slots`` categories.
+
+    A column with too many values keeps the ``max_slots - 1`` commonest, in code-point order, and pools
+    the others in the last slot, whose ``category`` is null.
+    """
+    digest = with_leaders(materialize(count_values(frame, columns)), max_slots, **_column_totals())
+    too_many = F.col("distinct_values") > max_slots
+
+    def kept_slot(leader: Column) -> Column:
+        filled = leader["n"] + F.when(leader["rank"] == 1, F.col("missing")).otherwise(0)
+        return F.struct(leader["value"].alias("category"), F.lit(1).cast("bigint").alias("values_held"), filled.alias("n"))
+
+    kept = F.slice("leaders", 1, F.when(too_many, max_slots - 1).otherwise(max_slots))
+    kept_records = F.aggregate("kept.n", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    pool = F.struct(
+        F.lit(None).cast("string").alias("category"),
+        (F.col("distinct_values") - F.size("kept")).alias("values_held"),
+        (F.col("records") - kept_records).alias("n"),
+    )
+    slots = F.when(too_many, F.concat("kept", F.array(pool))).otherwise(F.col("kept"))
+    return (
+        digest.withColumn("kept", F.sort_array(F.transform(kept, kept_slot)))
+        .select("column_name", F.posexplode(slots).alias("slot", "held"))
+        .select("column_name", "slot", "held.*")
+    )
