@@ -45,7 +45,7 @@ def with_totals(frame: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates over the whole of ``frame`` to each of its rows, without gathering them in one task."""
     stored = materialize(frame)
     overall = stored.agg(F.struct(*(total.alias(name) for name, total in totals.items()))).scalar()
-    return stored.select("*", overall.alias("_totals")).select(*stored.columns, "_totals.*")
+    return stored.withColumn("_totals", overall).select("*", "_totals.*").drop("_totals")
 
 
 def mark_best(frame: DataFrame, measure: str, tie_breakers: Sequence[Column | str]) -> DataFrame:

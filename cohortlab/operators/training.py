@@ -15,13 +15,15 @@ PROBABILITY = "probability"
 class Examples:
     """``rows`` cached records with ``features``, ``income_label`` and ``weight``.
 
-    The vectors are ``width`` long and begin with ``standardized`` standardized numbers.
+    The vectors are ``width`` long and begin with ``standardized`` standardized numbers. ``sharing`` is
+    the number of fits that use the cluster at the same time.
     """
 
     frame: DataFrame
     rows: int
     width: int
     standardized: int
+    sharing: int = 1
 
 
 class Classifier(Protocol):

@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from cohortlab.operators.preparation import FEATURES_COLUMN
 from cohortlab.operators.training import PROBABILITY, Examples
 from cohortlab.runtime.concurrency import map_together
 from cohortlab.runtime.partitions import tasks_for_vectors
-from cohortlab.runtime.workspace import shared_folder
+from cohortlab.runtime.workspace import materialize
 from cohortlab.schema import DEFAULT_SEED, TARGET, WEIGHT
 
 TreeModel = GBTClassificationModel | RandomForestClassificationModel
@@ -46,15 +47,17 @@ def _tree_input(standardized: int) -> Column:
 
 
 def _training_table(examples: Examples) -> DataFrame:
-    # MLlib cuts the lineage of its iterations with checkpoints as soon as the session has a folder for them.
-    shared_folder(examples.frame.sparkSession)
-    # Declaring both classes saves MLlib a scan and keeps two probabilities even where one class is absent.
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return examples.frame.select(
-        _tree_input(examples.standardized).alias(TREE_INPUT),
-        F.col(TARGET).cast("double").alias(TARGET, metadata=two_classes),
+    """The examples as sparse MLlib vectors, checkpointed.
+
+    MLlib reads its input several times and sends that input's lineage along with each of its thousands of stages.
+    """
+    # Declaring the width and both classes saves scans, and keeps two probabilities where a class is absent.
+    dense = examples.frame.select(
+        _tree_input(examples.standardized).alias("dense", metadata={"ml_attr": {"num_attrs": examples.width}}),
+        F.col(TARGET).cast("double").alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
         WEIGHT,
     )
+    return materialize(VectorAssembler(inputCols=["dense"], outputCol=TREE_INPUT).transform(dense).drop("dense"))
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ class Forest:
         """
         spark = examples.frame.sparkSession
         fits = math.ceil(self.trees / TREES_PER_FIT)
-        table = _training_table(examples).coalesce(tasks_for_vectors(spark, examples.rows, sharing=fits))
+        table = _training_table(examples).coalesce(tasks_for_vectors(spark, examples.rows, examples.sharing * fits))
 
         def grow(index: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlab.operators.relational import latest_per_key
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.schema import SURVEY_FIELDS
-from cohortlab.sources.artifacts import write_table
 from cohortlab.sources.upsert_table import UpsertTable
 
 # The last version by these columns is a person's current one. Nulls sort first, and a record that came
@@ -21,7 +20,7 @@ def merge_corrections(persons: DataFrame, arrivals: DataFrame, output_dir: str)
     """Upsert ``arrivals`` into the table ``persons`` under ``output_dir``, which the first run copies there.
 
     Every stored record remembers its version, so arrivals may be applied in any order, in any batches and
-    more than once. This run's arrivals without a person go to ``unidentified``. Returns each person's
+    more than once. Arrivals without a person are gathered in ``unidentified``. Returns each person's
     current record with its ``action``: ``kept``, ``updated`` or ``inserted``.
     """
     spark = persons.sparkSession
@@ -38,8 +37,8 @@ def merge_corrections(persons: DataFrame, arrivals: DataFrame, output_dir: str)
             table.create(persons.select("person_id", *no_version, *RECORD_COLUMNS, F.lit(True).alias("in_first_load")))
         table.upsert(changes)
 
-    unidentified = arrivals.where(F.isnull("person_id")).distinct()
-    run_together(spark, upsert, lambda: write_table(unidentified, f"{output_dir}/unidentified"))
+    unidentified = UpsertTable(spark, f"{output_dir}/unidentified", "arrival_id", lambda rows: rows.distinct())
+    run_together(spark, upsert, lambda: unidentified.upsert(arrivals.where(F.isnull("person_id"))))
     action = F.when(F.isnull("arrival_id"), "kept").when(F.col("in_first_load"), "updated").otherwise("inserted")
     return table.read().select("person_id", action.alias("action"), "arrival_id", *RECORD_COLUMNS)
 

@@ -19,6 +19,7 @@ from cohortlab.schema import LABEL, WEIGHT, Roles
 from cohortlab.sources import partner_files
 from cohortlab.sources.artifacts import write_tables
 from cohortlab.sources.delimited import LINE_ID, quarantined
+from cohortlab.sources.inference import infer_columns
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ def load_extracts(lines: DataFrame, layouts: DataFrame, output_dir: str) -> Extr
     known = partner_files.collect_layouts(layouts)
     checked = partner_files.check(lines, known)
     loaded = partner_files.loaded_answers(checked)
-    inferred = partner_files.infer_columns(loaded, known)
+    inferred = infer_columns(loaded, {layout.layout_id: layout.column_names for layout in known})
 
     typed = {f"layout_{layout}": partner_files.typed_records(loaded, layout, of) for layout, of in inferred.items()}
     stored = write_tables(spark, {**typed, "quarantine": quarantined(checked)}, output_dir)
@@ -63,7 +64,7 @@ def baseline_models(spark: SparkSession, tables: dict[int, DataFrame], learner:
         sizes = class_sizes(records)
         if not all(sizes):
             return None
-        roles = Roles.infer(table.schema, exclude=[LINE_ID])
+        roles = Roles.from_types(table.dtypes, exclude=[LINE_ID])
         quality = holdout_quality(stratified_split(records, LINE_ID), LINE_ID, [learner], roles)
         return quality.select(
             F.lit(layout).alias("layout_id"),

@@ -50,7 +50,8 @@ FROM {_GAPS}
 FIRST_RECORDS = "SELECT * FROM persons ORDER BY person_id LIMIT 5"
 
 CLEAN_RECORDS = f"""
-SELECT * EXCLUDE (district_id) REPLACE ({each(cleaned("@") + " AS @", _TEXT_FIELDS)}, nullif(weight, 'NaN') AS weight),
+SELECT * EXCLUDE (district_id)
+       REPLACE ({each(cleaned("@") + " AS @", _TEXT_FIELDS)}, if(isnan(weight), NULL, weight) AS weight),
        {each(f"({stripped('@')} IS NOT DISTINCT FROM '?')::INT", _TEXT_FIELDS, " + ")} AS question_marks
 FROM persons
 """

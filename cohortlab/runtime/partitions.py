@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 # A task with fewer feature vectors is mostly scheduling; one with more caches over 350 MB of them.
-MIN_VECTORS_PER_TASK = 12_000
+MIN_VECTORS_PER_TASK = 3_000
 MAX_VECTORS_PER_TASK = 250_000
 
 
@@ -22,8 +22,9 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
 
 def tasks_for_vectors(spark: SparkSession, rows: int, sharing: int = 1) -> int:
     """The partition count for vectors that a learner passes over many times, ``sharing`` fits at a time."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / sharing)
-    busy_cores = min(cores, math.ceil(rows / MIN_VECTORS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    # A fit leaves its cores idle between passes, so fits that share them are each given twice their part.
+    busy_cores = min(cores, math.ceil(2 * cores / sharing), math.ceil(rows / MIN_VECTORS_PER_TASK))
     return max(1, busy_cores, math.ceil(rows / MAX_VECTORS_PER_TASK))
 
 

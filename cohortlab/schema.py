@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql.types import NumericType, StringType, StructType
-
 LABEL = "label"
 WEIGHT = "weight"
 YEAR = "survey_year"
@@ -67,6 +65,8 @@ CARDINALITY_LIMIT = 20
 
 DEFAULT_SEED = 42
 
+NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "decimal", "float", "double")
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -76,13 +76,16 @@ class Roles:
     categorical: tuple[str, ...] = ()
 
     @classmethod
-    def infer(cls, schema: StructType, exclude: Iterable[str] = ()) -> Roles:
-        """Take roles from column types. Label, class, weight and ``exclude`` are never features."""
+    def from_types(cls, types: Iterable[tuple[str, str]], exclude: Iterable[str] = ()) -> Roles:
+        """Take roles from names and SQL types, such as a DataFrame's ``dtypes``.
+
+        Label, class, weight and ``exclude`` are never features, nor are columns of other types such as dates.
+        """
         skipped = {LABEL, TARGET, WEIGHT, *exclude}
-        fields = [field for field in schema if field.name not in skipped]
+        kinds = {name: sql_type.partition("(")[0] for name, sql_type in types if name not in skipped}
         return cls(
-            numeric=tuple(field.name for field in fields if isinstance(field.dataType, NumericType)),
-            categorical=tuple(field.name for field in fields if isinstance(field.dataType, StringType)),
+            numeric=tuple(name for name, kind in kinds.items() if kind in NUMBER_TYPES),
+            categorical=tuple(name for name, kind in kinds.items() if kind == "string"),
         )
 
     @property

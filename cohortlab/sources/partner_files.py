@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import constant_map
-from cohortlab.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, strip
+from cohortlab.functions.text import strip
 from cohortlab.runtime.bounded import collect_at_most
-from cohortlab.schema import role_of
 from cohortlab.sources import delimited
 from cohortlab.sources.delimited import LINE_ID, REASON
+from cohortlab.sources.inference import InferredColumn
 
 MAX_LAYOUTS = 1_000
 
@@ -25,21 +25,6 @@ class Layout:
     column_names: Sequence[str]
 
 
-@dataclass(frozen=True)
-class InferredColumn:
-    """What all the values of one column showed."""
-
-    name: str
-    kind: str
-    sql_type: str
-    present: int
-    missing: int
-
-    @property
-    def role(self) -> str:
-        return role_of(self.name, is_text=self.kind == "text")
-
-
 def collect_layouts(layouts: DataFrame) -> list[Layout]:
     """The rows of a table of ``layout_id``, ``field_sep`` and ``column_names``."""
     rows = collect_at_most(layouts.select("layout_id", "field_sep", "column_names"), MAX_LAYOUTS, "layouts")
@@ -67,44 +52,6 @@ def loaded_answers(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull(REASON)).select(LINE_ID, "layout_id", answers.alias("answers"))
 
 
-def infer_columns(loaded: DataFrame, layouts: Sequence[Layout]) -> dict[int, list[InferredColumn]]:
-    """The columns of every layout that has lines, judged by all their values in a single scan."""
-    value = F.col("value")
-    evidence = (
-        loaded.select("layout_id", F.posexplode("answers").alias("position", "value"))
-        .groupBy("layout_id", "position")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count(value).alias("present"),
-            F.bool_and(value.rlike(INTEGER_PATTERN)).alias("all_integer"),
-            F.bool_and(value.rlike(DECIMAL_PATTERN)).alias("all_decimal"),
-            F.max(F.octet_length(value)).alias("longest"),
-        )
-    )
-    seen = {(row.layout_id, row.position): row for row in evidence.collect()}
-    # Every line has a first field, so that field's count is the layout's.
-    return {
-        layout.layout_id: [
-            _judge(name, seen.get((layout.layout_id, position)), seen[layout.layout_id, 0].lines)
-            for position, name in enumerate(layout.column_names)
-        ]
-        for layout in layouts
-        if (layout.layout_id, 0) in seen
-    }
-
-
-def _judge(name: str, evidence: Row | None, lines: int) -> InferredColumn:
-    present = evidence.present if evidence else 0
-    if present and evidence.all_integer:
-        kind = "integer"
-        sql_type = "bigint" if evidence.longest <= 18 else "decimal(38,0)" if evidence.longest <= 38 else "double"
-    elif not present or evidence.all_decimal:
-        kind, sql_type = "decimal", "double"
-    else:
-        kind, sql_type = "text", "string"
-    return InferredColumn(name, kind, sql_type, present, lines - present)
-
-
 def typed_records(loaded: DataFrame, layout_id: int, columns: Sequence[InferredColumn]) -> DataFrame:
     """One layout's lines as a table with ``line_id`` and the inferred columns."""
     names = _distinct_names([column.name for column in columns])

@@ -100,7 +100,7 @@ def _summarize_columns(tallies: DataFrame) -> DataFrame:
         "records",
         (F.col("records") - F.col("given")).alias("missing"),
         "mean",
-        F.sqrt(ratio(squares, "given")).alias("std"),
+        F.when(F.isnotnull("mean"), F.sqrt(ratio(squares, "given"))).alias("std"),
         "distinct_values",
     )
 
