@@ -20,6 +20,12 @@ def field(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def array_of(names: Sequence[str], element_type: str) -> Column:
+    """The named columns, of which there may be none, as one array."""
+    elements = ", ".join(f"cast({quoted(name)} as {element_type})" for name in names)
+    return F.expr(f"cast(array({elements}) as array<{element_type}>)")
+
+
 def constant_array(values: Sequence[Any], element_type: str) -> Column:
     """An array literal, built in one call to the JVM however long it is and folded at planning time."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

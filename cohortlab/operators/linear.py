@@ -13,13 +13,13 @@ from functools import partial
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.codes import CODES, VectorLayout
+from cohortlab.functions.columns import constant_array
 from cohortlab.functions.numbers import logistic
-from cohortlab.functions.vectors import map_rows
 from cohortlab.operators.matrix import RowMatrix
-from cohortlab.operators.preparation import FEATURES_COLUMN
 from cohortlab.operators.training import PROBABILITY, Examples
 from cohortlab.schema import TARGET, WEIGHT
 
@@ -34,10 +34,17 @@ class LinearClassifier:
 
     importances: ClassVar[None] = None
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        coefficients = np.array(self.coefficients).reshape(-1, 1)
-        product = map_rows(lambda features: features @ coefficients, FEATURES_COLUMN)
-        return vectors.withColumn(PROBABILITY, logistic(product[0] + self.intercept))
+    def score(self, encoded: DataFrame, layout: VectorLayout) -> DataFrame:
+        """Of each one-hot feature only the coefficient of the record's slot is looked up."""
+        *blocks, of_shares = np.split(self.coefficients, np.cumsum([layout.numbers, *layout.indicators]))
+        of_numbers, *of_slots = (block.tolist() for block in blocks)
+        numbers, slots, shares = layout.blocks()
+        effects = F.concat(
+            F.zip_with(F.concat(numbers, shares), constant_array([*of_numbers, *of_shares], "double"), _times),
+            F.zip_with(slots, constant_array(of_slots, "array<double>"), _of_slot),
+        )
+        log_odds = F.aggregate(effects, F.lit(self.intercept), lambda total, effect: total + effect)
+        return encoded.withColumn(PROBABILITY, logistic(log_odds))
 
     def save(self, path: str) -> dict:
         """The parameters are the whole model; nothing needs a folder of its own."""
@@ -58,15 +65,19 @@ class Logistic:
     name: str = "Logistic Regression"
 
     def fit(self, examples: Examples) -> LinearClassifier:
-        size = examples.width + 1
         trailer = F.array(F.lit(1.0), F.col(TARGET).cast("double"), F.col(WEIGHT) * self.c)
-        matrix = RowMatrix(examples.frame.select(F.concat(FEATURES_COLUMN, trailer).alias("example")))
-        penalized = np.append(np.ones(examples.width), 0.0)
-
+        with RowMatrix.packed(examples.frame.select(F.concat(CODES, trailer).alias("example"))) as matrix:
+            *coefficients, intercept = self._minimize(matrix, examples.layout).tolist()
+        return LinearClassifier(coefficients, intercept)
+
+    def _minimize(self, matrix: RowMatrix, layout: VectorLayout) -> np.ndarray:
+        """Take Newton steps, one pass each, and halve any step that overshoots."""
+        size = layout.width + 1
+        penalized = np.append(np.ones(layout.width), 0.0)
         best, lowest, step = np.zeros(size), np.inf, np.zeros(size)
         for _ in range(self.max_iterations):
             trial = best - step
-            totals = matrix.sum(partial(_loss_and_derivatives, trial), (size + 2, size))
+            totals = matrix.sum(partial(_loss_and_derivatives, layout, trial), (size + 2, size))
             objective = totals[0, 0] + penalized @ trial**2 / 2
             if objective > lowest * (1 + TOLERANCE):
                 step /= 2
@@ -76,12 +87,20 @@ class Logistic:
             step = np.linalg.solve(totals[2:] + np.diag(penalized + 1e-12), gradient)
             if gradient @ step / 2 <= TOLERANCE * (objective + 1e-3):
                 break
-        return LinearClassifier(best[:-1].tolist(), float(best[-1]))
+        return best
+
+
+def _times(value: Column, coefficient: Column) -> Column:
+    return value * coefficient
+
+
+def _of_slot(slot: Column, coefficients: Column) -> Column:
+    return F.zeroifnull(F.get(coefficients, slot.cast("int")))
 
 
-def _loss_and_derivatives(coefficients: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For rows of features, 1, class and weight: the loss (repeated), its gradient and its Hessian, stacked."""
-    inputs, classes, weights = rows[:, :-2], rows[:, -2], rows[:, -1]
+def _loss_and_derivatives(layout: VectorLayout, coefficients: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For rows of codes, 1, class and weight: the loss (repeated), its gradient and its Hessian, stacked."""
+    inputs, classes, weights = layout.expand(rows[:, :-2]), rows[:, -2], rows[:, -1]
     log_odds = inputs @ coefficients
     loss_if_high, loss_if_low = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
     loss = weights @ np.where(classes == 1, loss_if_high, loss_if_low)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlab.functions.vectors import Kernel, from_matrix, to_matrix
+from cohortlab.runtime.workspace import cached
 
 # The most partial sums that one task, or the application itself, adds up.
 FAN_IN = 128
@@ -19,11 +22,18 @@ FAN_IN = 128
 
 @dataclass(frozen=True)
 class RowMatrix:
-    """A table whose only column holds equally long arrays of doubles."""
+    """A table whose only column holds equally long arrays of doubles, or packed batches of them."""
 
     rows: DataFrame
     fan_in: int = FAN_IN
 
+    @classmethod
+    @contextmanager
+    def packed(cls, rows: DataFrame) -> Iterator[RowMatrix]:
+        """Cache the rows for many passes, each batch as one binary value that no pass has to convert again."""
+        with cached(rows.mapInArrow(_pack, "batch binary")) as batches:
+            yield cls(batches)
+
     @cached_property
     def partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()
@@ -42,9 +52,24 @@ class RowMatrix:
         return to_matrix(collected[0]).sum(axis=0).reshape(shape) if len(collected) else np.zeros(shape)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for matrix in _matrices(batches):
+        packed = io.BytesIO()
+        np.save(packed, matrix)
+        yield pa.record_batch({"batch": [packed.getvalue()]})
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        if pa.types.is_list(batch[0].type):
+            yield from [to_matrix(batch[0])] if len(batch) else []
+        else:
+            yield from (np.load(io.BytesIO(packed.as_py())) for packed in batch[0])
+
+
 def _sum_in_tasks(rows: DataFrame, kernel: Kernel) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(kernel(to_matrix(batch[0])) for batch in batches if len(batch))
+        total = sum(map(kernel, _matrices(batches)))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"total": from_matrix(total.reshape(1, -1))})
 

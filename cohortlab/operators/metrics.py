@@ -27,7 +27,10 @@ BAND = "band"
 # The actual and the predicted class of each cell of the confusion matrix.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
+# More bands than shuffle partitions even out the tasks; the upper limit bounds the sketch that finds the cuts.
 BANDS_PER_PARTITION = 8
+MAX_BANDS = 8192
+
 BINS_PER_LOG_ODDS = 128
 
 
@@ -98,7 +101,7 @@ def banded_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     size however the scores are tied or crowded. Where the cuts fall does not affect any result.
     """
     counts = materialize(scored.groupBy(*by, SCORE).agg(*_class_counts()))
-    bands = BANDS_PER_PARTITION * shuffle_partitions(scored)
+    bands = min(BANDS_PER_PARTITION * shuffle_partitions(scored), MAX_BANDS)
     cuts = counts.approxQuantile(SCORE, [band / bands for band in range(1, bands)], 0.25 / bands)
     edges = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=edges, inputCol=SCORE, outputCol=BAND).transform(counts)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import quoted
+from cohortlab.functions.columns import array_of, constant_array, quoted
+from cohortlab.functions.numbers import finite
 from cohortlab.operators.ranks import Cell, Histograms, Rank
 
 
@@ -42,10 +43,6 @@ class Scaling:
     def scale(self) -> float:
         return self.deviation or 1.0
 
-    def standardized(self) -> Column:
-        filled = F.coalesce(measured(self.column), F.lit(self.fill))
-        return (filled - self.center) / self.scale
-
 
 def measured(name: str) -> Column:
     """The column as a double; null where it is null, NaN or infinite."""
@@ -111,10 +108,25 @@ def fit_scalings(frame: DataFrame, columns: Sequence[str]) -> list[Scaling]:
     return scalings
 
 
+def standardized(scalings: Sequence[Scaling]) -> Column:
+    """An array of the record's numeric features, each filled and standardized."""
+    parameters = constant_array([[each.fill, each.center, each.scale] for each in scalings], "array<double>")
+    numbers = array_of([each.column for each in scalings], "double")
+    return F.zip_with(numbers, parameters, lambda number, own: _standardize(finite(number), own[0], own[1], own[2]))
+
+
 def standard_scores(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
     """One expression per column that fills and standardizes it as learned from ``frame``.
 
     A column that is constant or empty in ``frame`` carries no information and is 0 on any table.
     """
-    varying = {scaling.column: scaling for scaling in fit_scalings(frame, columns) if scaling.deviation}
-    return [(varying[name].standardized() if name in varying else F.lit(0.0)).alias(name) for name in columns]
+    scores = {
+        each.column: _standardize(measured(each.column), F.lit(each.fill), F.lit(each.center), F.lit(each.scale))
+        for each in fit_scalings(frame, columns)
+        if each.deviation
+    }
+    return [scores.get(name, F.lit(0.0)).alias(name) for name in columns]
+
+
+def _standardize(number: Column, fill: Column, center: Column, scale: Column) -> Column:
+    return (F.coalesce(number, fill) - center) / scale

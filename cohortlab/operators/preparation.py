@@ -9,11 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import constant_array, quoted
+from cohortlab.functions.codes import CODES, VectorLayout
+from cohortlab.functions.columns import quoted
 from cohortlab.functions.text import clean
 from cohortlab.operators.categories import commonest, count_values
-from cohortlab.operators.encoding import BROADCAST_BYTES, Indicators, ValueShares, Vocabulary
-from cohortlab.operators.numeric import Scaling, fit_scalings, measured
+from cohortlab.operators.frequency import BROADCAST_BYTES, ValueShares
+from cohortlab.operators.numeric import Scaling, fit_scalings, measured, standardized
+from cohortlab.operators.one_hot import Indicators, find_slots
+from cohortlab.operators.vocabulary import Vocabulary
 from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.schema import CARDINALITY_LIMIT, SURVEY_ROLES, Roles
@@ -65,8 +68,8 @@ class Preparation:
         )
         few = vocabulary.low_cardinality(cardinality_limit)
         many = [name for name in vocabulary.columns if name not in few]
-        indicators = [Indicators.of(name, values, max_indicators) for name, values in few.items()]
-        return cls(scalings, indicators, ValueShares.of(vocabulary, many, broadcast_bytes))
+        indicators = [Indicators.from_values(name, values, max_indicators) for name, values in few.items()]
+        return cls(scalings, indicators, ValueShares.from_vocabulary(vocabulary, many, broadcast_bytes))
 
     @property
     def spark(self) -> SparkSession:
@@ -76,13 +79,13 @@ class Preparation:
     def features(self) -> list[Feature]:
         """The features in vector order."""
         numeric = [
-            Feature(of.column, "numeric", of.column, fill_number=of.fill, center=of.center, scale=of.scale)
-            for of in self.scalings
+            Feature(each.column, "numeric", each.column, fill_number=each.fill, center=each.center, scale=each.scale)
+            for each in self.scalings
         ]
         one_hot = [
-            Feature(f"{of.column}_{slot}", "one_hot", of.column, category=slot, fill_text=of.fill)
-            for of in self.indicators
-            for slot in of.slots
+            Feature(f"{encoding.column}_{slot}", "one_hot", encoding.column, category=slot, fill_text=encoding.fill)
+            for encoding in self.indicators
+            for slot in encoding.slots
         ]
         shares = [Feature(name, "frequency", name, fill_text=fill) for name, fill in self.shares.fills.items()]
         return numeric + one_hot + shares
@@ -96,29 +99,26 @@ class Preparation:
             "fill_number double, fill_text string, center double, scale double",
         )
 
+    @property
+    def layout(self) -> VectorLayout:
+        slots = [len(encoding.slots) for encoding in self.indicators]
+        return VectorLayout(len(self.scalings), slots, len(self.shares.fills))
+
+    def encode(self, records: DataFrame) -> DataFrame:
+        """Add ``codes``, the compact form of the vector. A value never seen in fitting drops no record."""
+        outputs = {name: f"_share_{index}" for index, name in enumerate(self.shares.fills)}
+        # The first two blocks are packed before the joins, which then carry one array instead of many fields.
+        packed = records.withColumn(CODES, F.concat(standardized(self.scalings), find_slots(self.indicators)))
+        codes = F.concat(CODES, F.array(*outputs.values()))
+        return self.shares.look_up(packed, outputs).withColumn(CODES, codes).drop(*outputs.values())
+
     def transform(self, records: DataFrame) -> DataFrame:
         """Add ``features``, an array of doubles, and ``unseen``, the number of values never seen in fitting.
 
-        An unseen value gives all-zero indicators or a share of 0; it never drops a record.
+        Such a value gives all-zero indicators or a share of 0.
         """
-        share_columns = {name: f"_share_{index}" for index, name in enumerate(self.shares.fills)}
-        hot_columns = {f"_hot_{index}": of for index, of in enumerate(self.indicators)}
-        first_blocks = F.concat(
-            F.array(*(of.standardized() for of in self.scalings)).cast("array<double>"),
-            *(F.expr(f"coalesce({name}, array_repeat(0d, {len(of.slots)}))") for name, of in hot_columns.items()),
-        )
-        # The first two blocks are packed before the joins, which then copy one array instead of many fields.
-        packed = (
-            records.withColumns({name: of.vector() for name, of in hot_columns.items()})
-            .withColumns({FEATURES_COLUMN: first_blocks, UNSEEN_COLUMN: count_nulls(list(hot_columns))})
-            .drop(*hot_columns)
-        )
-        shares = list(share_columns.values())
-        finished = {
-            FEATURES_COLUMN: F.concat(FEATURES_COLUMN, F.array(*map(F.zeroifnull, shares))),
-            UNSEEN_COLUMN: F.col(UNSEEN_COLUMN) + count_nulls(shares),
-        }
-        return self.shares.look_up(packed, share_columns).withColumns(finished).drop(*shares)
+        outputs = {FEATURES_COLUMN: self.layout.vector(), UNSEEN_COLUMN: self.layout.unseen()}
+        return self.encode(records).withColumns(outputs).drop(CODES)
 
     def save(self, path: str) -> None:
         """Store everything that ``load`` needs, and the readable dictionary, under ``path``."""
@@ -148,7 +148,7 @@ class Preparation:
         )
 
 
-def count_nulls(columns: Sequence[str]) -> Column:
+def _count_nulls(columns: Sequence[str]) -> Column:
     """How many of the row's ``columns`` are null."""
     return F.expr(" + ".join(["0", *(f"int({quoted(name)} is null)" for name in columns)]))
 
@@ -162,11 +162,12 @@ def impute(records: DataFrame, roles: Roles = SURVEY_ROLES) -> DataFrame:
     scalings, mode_rows = run_together(
         records.sparkSession, lambda: fit_scalings(records, roles.numeric), modes.collect
     )
-    fills = {of.column: of.fill for of in scalings} | {name: mode for name, mode in mode_rows if mode is not None}
+    fills = {scaling.column: scaling.fill for scaling in scalings}
+    fills |= {name: mode for name, mode in mode_rows if mode is not None}
     with_gaps = records.withColumns(
         {name: measured(name) for name in roles.numeric} | {name: clean(quoted(name)) for name in roles.categorical}
     )
     return with_gaps.withColumns(
         {name: F.coalesce(quoted(name), F.lit(fill)) for name, fill in fills.items()}
-        | {"cells_filled": count_nulls(list(fills))}
+        | {"cells_filled": _count_nulls(list(fills))}
     )

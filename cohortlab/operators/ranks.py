@@ -49,7 +49,8 @@ class Histograms:
         """Count finite doubles on a logarithmic scale; small whole numbers get a cell each."""
         value = F.col("value")
         whole = F.floor(F.greatest(F.least(value, F.lit(PARTS)), F.lit(-PARTS)))
-        magnitude = F.floor(F.log2(F.abs(value)) * 16)
+        size = F.abs(value)
+        magnitude = F.zeroifnull(F.when((size < 1) | (size > PARTS), F.floor(F.log2(size) * 16)))
         return cls(frame, series, _count_cells(frame, series, [whole, magnitude]))
 
     @classmethod

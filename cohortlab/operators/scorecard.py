@@ -56,7 +56,9 @@ class Scorecard:
         return cls(intercept, dict(numeric), {name: dict(effects) for name, effects in categorical.items()})
 
     def log_odds(self) -> Column:
-        numbers = [F.ifnull(measured(name) * of.per_unit, F.lit(of.if_missing)) for name, of in self.numeric.items()]
+        numbers = [
+            F.ifnull(measured(name) * term.per_unit, F.lit(term.if_missing)) for name, term in self.numeric.items()
+        ]
         categories = [
             F.zeroifnull(F.try_element_at(constant_map(effects, "string", "double"), strip(quoted(name))))
             for name, effects in self.categorical.items()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import kmeans
 from cohortlab.operators.kmeans import POINT
+from cohortlab.operators.matrix import RowMatrix
 from cohortlab.runtime.bounded import collect_at_most, small_table
-from cohortlab.runtime.workspace import cached
 
 MAX_PROFILES = 1_000
 
@@ -63,19 +63,20 @@ class TargetProfiles:
         tolerance: float = kmeans.TOLERANCE,
         max_iterations: int = kmeans.MAX_ITERATIONS,
     ) -> DataFrame:
-        """Run k-means from these centers: each final ``center`` with its ``records``, ``inertia`` and ``iterations``."""
-        rows = []
-        if self.centers:
-            with cached(records.select(F.array(*coordinates).alias(POINT))) as points:
-                start = np.array(list(self.centers.values()), dtype=float)
-                (result,) = kmeans.lloyd(kmeans.tally_of(points), [start], tolerance, max_iterations)
-                moved = TargetProfiles(dict(zip(self.centers, result.centers.tolist(), strict=True)))
-                assigned = moved.assign(points, [F.get(POINT, index) for index in range(len(coordinates))], [])
-                totals = assigned.groupBy("center_id").agg(F.count("*"), F.sum("squared_distance"))
-                held = {center_id: measures for center_id, *measures in totals.collect()}
-            rows = [(*center, *held.get(center[0], (0, 0.0)), result.iterations) for center in moved.centers.items()]
-        return small_table(
-            records.sparkSession,
-            rows,
-            "center_id bigint, center array<double>, records bigint, inertia double, iterations int",
-        )
+        """Run k-means from these centers and assign once more.
+
+        One row per center with its final place, its ``records``, their ``inertia`` and the ``iterations`` run.
+        """
+        columns = "center_id bigint, center array<double>, records bigint, inertia double, iterations int"
+        if not self.centers:
+            return small_table(records.sparkSession, [], columns)
+        with RowMatrix.packed(records.select(F.array(*coordinates).alias(POINT))) as matrix:
+            start = np.array(list(self.centers.values()), dtype=float)
+            (result,) = kmeans.lloyd(kmeans.tally_of(matrix), [start], tolerance, max_iterations)
+
+        moved = dict(zip(self.centers, result.centers.tolist(), strict=True))
+        assigned = TargetProfiles(moved).assign(records, coordinates, keep=[])
+        totals = assigned.groupBy("center_id").agg(F.count("*"), F.sum("squared_distance")).collect()
+        held = dict.fromkeys(moved, (0, 0.0)) | {center_id: measures for center_id, *measures in totals}
+        rows = [(center_id, center, *held[center_id], result.iterations) for center_id, center in moved.items()]
+        return small_table(records.sparkSession, rows, columns)

@@ -8,21 +8,21 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from cohortlab.functions.codes import VectorLayout
+
 PROBABILITY = "probability"
 
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` cached records with ``features``, ``income_label`` and ``weight``.
+    """``rows`` cached records with ``codes``, ``income_label`` and ``weight``.
 
-    The vectors are ``width`` long and begin with ``standardized`` standardized numbers. ``sharing`` is
-    the number of fits that use the cluster at the same time.
+    ``sharing`` is the number of fits that use the cluster at the same time.
     """
 
     frame: DataFrame
     rows: int
-    width: int
-    standardized: int
+    layout: VectorLayout
     sharing: int = 1
 
 
@@ -33,8 +33,8 @@ class Classifier(Protocol):
     def importances(self) -> Sequence[float] | None:
         """Each feature's share of the impurity reduction; ``None`` for a model without trees."""
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1."""
+    def score(self, encoded: DataFrame, layout: VectorLayout) -> DataFrame:
+        """Add the ``probability`` of class 1 to records with ``codes``."""
 
     def save(self, path: str) -> dict:
         """Write any bulky parts under ``path`` and return the parameters that ``load`` needs."""

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.preparation import FEATURES_COLUMN
+from cohortlab.functions.codes import VectorLayout
 from cohortlab.operators.training import PROBABILITY, Examples
 from cohortlab.runtime.concurrency import map_together
 from cohortlab.runtime.partitions import tasks_for_vectors
@@ -35,15 +35,14 @@ TREES_PER_FIT = 50
 _SHARED_PARAMETERS = {"featuresCol": TREE_INPUT, "labelCol": TARGET, "weightCol": WEIGHT, "maxBins": 128}
 
 
-def _tree_input(standardized: int) -> Column:
+def _tree_input(layout: VectorLayout) -> Column:
     """The feature vector with its numbers put on a grid that widens towards the tails.
 
     MLlib looks for splits at quantiles. In a money field that is nearly always 0 these all fall just
     above 0, which hides the large amounts. On the grid there are few enough values for it to try all.
     """
-    numbers = F.transform(F.slice(FEATURES_COLUMN, 1, standardized), lambda z: F.rint(F.asinh(z) * STEPS_PER_DEVIATION))
-    rest = F.slice(FEATURES_COLUMN, standardized + 1, F.size(FEATURES_COLUMN))
-    return array_to_vector(F.concat(numbers, rest))
+    numbers, _, _ = layout.blocks()
+    return array_to_vector(layout.vector(F.transform(numbers, lambda z: F.rint(F.asinh(z) * STEPS_PER_DEVIATION))))
 
 
 def _training_table(examples: Examples) -> DataFrame:
@@ -52,9 +51,11 @@ def _training_table(examples: Examples) -> DataFrame:
     MLlib reads its input several times and sends that input's lineage along with each of its thousands of stages.
     """
     # Declaring the width and both classes saves scans, and keeps two probabilities where a class is absent.
+    of_known_width = {"ml_attr": {"num_attrs": examples.layout.width}}
+    of_two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     dense = examples.frame.select(
-        _tree_input(examples.standardized).alias("dense", metadata={"ml_attr": {"num_attrs": examples.width}}),
-        F.col(TARGET).cast("double").alias(TARGET, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+        _tree_input(examples.layout).alias("dense", metadata=of_known_width),
+        F.col(TARGET).cast("double").alias(TARGET, metadata=of_two_classes),
         WEIGHT,
     )
     return materialize(VectorAssembler(inputCols=["dense"], outputCol=TREE_INPUT).transform(dense).drop("dense"))
@@ -65,7 +66,6 @@ class TreeClassifier:
     """One or more MLlib ensembles, each with a say in proportion to its number of trees."""
 
     parts: Sequence[TreeModel]
-    standardized: int
 
     @property
     def _sizes(self) -> list[int]:
@@ -76,8 +76,8 @@ class TreeClassifier:
         shares = [part.featureImportances.toArray() for part in self.parts]
         return np.average(shares, axis=0, weights=self._sizes).tolist()
 
-    def score(self, vectors: DataFrame) -> DataFrame:
-        scored = vectors.withColumn(TREE_INPUT, _tree_input(self.standardized))
+    def score(self, encoded: DataFrame, layout: VectorLayout) -> DataFrame:
+        scored = encoded.withColumn(TREE_INPUT, _tree_input(layout))
         outputs = [f"_part_{index}" for index in range(len(self.parts))]
         for part, output in zip(self.parts, outputs, strict=True):
             scored = part.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(output).transform(scored)
@@ -87,7 +87,7 @@ class TreeClassifier:
     def save(self, path: str) -> dict:
         for index, part in enumerate(self.parts):
             part.write().overwrite().save(f"{path}/trees_{index}")
-        return {"parts": [type(part).__name__ for part in self.parts], "standardized": self.standardized}
+        return {"parts": [type(part).__name__ for part in self.parts]}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, parameters: dict) -> TreeClassifier:
@@ -95,7 +95,7 @@ class TreeClassifier:
             MODEL_TYPES[kind].read().session(spark).load(f"{path}/trees_{index}")
             for index, kind in enumerate(parameters["parts"])
         ]
-        return cls(parts, parameters["standardized"])
+        return cls(parts)
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ class Forest:
                 **_SHARED_PARAMETERS,
             ).fit(table)
 
-        return TreeClassifier(map_together(spark, grow, range(fits)), examples.standardized)
+        return TreeClassifier(map_together(spark, grow, range(fits)))
 
 
 @dataclass(frozen=True)
@@ -154,4 +154,4 @@ class Boosting:
             seed=self.seed,
             **_SHARED_PARAMETERS,
         ).fit(_training_table(examples))
-        return TreeClassifier([model], examples.standardized)
+        return TreeClassifier([model])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.relational import latest_per_key
 from cohortlab.runtime.concurrency import run_together
+from cohortlab.runtime.partitions import spread
 from cohortlab.schema import SURVEY_FIELDS
 from cohortlab.sources.upsert_table import UpsertTable
 
@@ -34,7 +35,8 @@ def merge_corrections(persons: DataFrame, arrivals: DataFrame, output_dir: str)
     def upsert() -> None:
         if not table.exists():
             no_version = [F.lit(None).cast(changes.schema[name].dataType).alias(name) for name in VERSION_ORDER]
-            table.create(persons.select("person_id", *no_version, *RECORD_COLUMNS, F.lit(True).alias("in_first_load")))
+            first_load = spread(persons, "person_id").select("person_id", *no_version, *RECORD_COLUMNS)
+            table.create(first_load.withColumn("in_first_load", F.lit(True)))
         table.upsert(changes)
 
     unidentified = UpsertTable(spark, f"{output_dir}/unidentified", "arrival_id", lambda rows: rows.distinct())

@@ -38,7 +38,7 @@ def load_extracts(lines: DataFrame, layouts: DataFrame, output_dir: str) -> Extr
     loaded = partner_files.loaded_answers(checked)
     inferred = infer_columns(loaded, {layout.layout_id: layout.column_names for layout in known})
 
-    typed = {f"layout_{layout}": partner_files.typed_records(loaded, layout, of) for layout, of in inferred.items()}
+    typed = {f"layout_{layout}": partner_files.typed_records(loaded, layout, inferred[layout]) for layout in inferred}
     stored = write_tables(spark, {**typed, "quarantine": quarantined(checked)}, output_dir)
     report = small_table(
         spark,

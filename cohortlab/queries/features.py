@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.operators import encoding
+from cohortlab.operators import one_hot
+from cohortlab.operators.frequency import frequency_encode
 from cohortlab.operators.numeric import standard_scores
 from cohortlab.operators.preparation import FEATURES_COLUMN, UNSEEN_COLUMN, Preparation, impute
 from cohortlab.operators.relational import without_replays
@@ -40,27 +41,27 @@ def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The indicators that are 1 for each person; ``indicators`` lists the feature and value of each."""
     persons = read_table(spark, data_dir, "persons")
-    block = encoding.IndicatorBlock.learn(persons, CATEGORICAL_FEATURES)
-    write_table(block.legend(spark), f"{output_dir or new_folder(spark, 'one-hot')}/indicators")
-    return persons.select("person_id", *block.sparse_encoding())
+    encodings = one_hot.learn_indicators(persons, CATEGORICAL_FEATURES)
+    write_table(one_hot.legend(spark, encodings), f"{output_dir or new_folder(spark, 'one-hot')}/indicators")
+    return persons.select("person_id", *one_hot.sparse_indicators(encodings))
 
 
 def pool_rare_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical feature capped at twenty slots, its rarest values pooled in the last."""
     persons = read_table(spark, data_dir, "persons")
-    return encoding.pool_rare_values(persons, CATEGORICAL_FEATURES).withColumnRenamed("n", "persons")
+    return one_hot.pool_rare_values(persons, CATEGORICAL_FEATURES).withColumnRenamed("n", "persons")
 
 
 def frequency_encode_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons' high-cardinality categories, districts included, as shares of these same persons."""
     persons = read_table(spark, data_dir, "persons").select("person_id", *SHARE_COLUMNS)
-    return encoding.frequency_encode(persons, SHARE_COLUMNS)
+    return frequency_encode(persons, SHARE_COLUMNS)
 
 
 def frequency_encode_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals' high-cardinality categories as shares of the stored persons, whatever the batch."""
     arrivals = without_replays(read_table(spark, data_dir, "arrivals"), "arrival_id", list(SHARE_COLUMNS))
-    return encoding.frequency_encode(arrivals, SHARE_COLUMNS, learned_from=read_table(spark, data_dir, "persons"))
+    return frequency_encode(arrivals, SHARE_COLUMNS, learned_from=read_table(spark, data_dir, "persons"))
 
 
 def fit_feature_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

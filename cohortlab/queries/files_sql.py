@@ -29,7 +29,9 @@ _POSITIONS = {name: position for position, name in enumerate(SURVEY_FIELDS, star
 
 PARSED_LINES = f"""
 split AS (
-    SELECT *, list_transform(regexp_extract_all(line || ',', '(([^,"]|"[^"]*")*),', 1), lambda f: {stripped("f")}) AS raw
+    SELECT *,
+           list_transform(regexp_extract_all(line || ',', '(([^,"]|"[^"]*")*),', 1),
+                          lambda f: {stripped("f")}) AS raw
     FROM survey_lines),
 unquoted AS (
     SELECT *, list_transform(raw, lambda f: if(f LIKE '"%"', {_UNQUOTED}, f)) AS fields,
@@ -49,7 +51,9 @@ records AS (SELECT * FROM parsed WHERE reason IS NULL)
 INGEST_SURVEY_FILES = f"WITH {PARSED_LINES} SELECT {', '.join(SURVEY_FIELDS)}, income_label FROM records"
 
 _HAS_JUNK = " OR ".join(
-    f"answers[{at}] IS NOT NULL AND {name} IS NULL" for name, at in _POSITIONS.items() if SURVEY_FIELDS[name] != "string"
+    f"answers[{at}] IS NOT NULL AND {name} IS NULL"
+    for name, at in _POSITIONS.items()
+    if SURVEY_FIELDS[name] != "string"
 )
 
 VALIDATE_SURVEY_LINES = f"""

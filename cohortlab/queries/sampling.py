@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators import splits, target
+from cohortlab.runtime.partitions import spread
 from cohortlab.runtime.workspace import new_folder
 from cohortlab.schema import FEATURES, TARGET
 from cohortlab.sources.artifacts import write_table
@@ -38,5 +39,6 @@ def fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each classed person's survey weight times a class-balancing one; their features go to ``features``."""
     weighted = target.with_training_weights(target.classed(read_table(spark, data_dir, "persons")))
-    write_table(weighted.select("person_id", *FEATURES), f"{output_dir or new_folder(spark, 'weights')}/features")
+    features = spread(weighted, "person_id").select("person_id", *FEATURES)
+    write_table(features, f"{output_dir or new_folder(spark, 'weights')}/features")
     return weighted.select("person_id", TARGET, "row_weight", "class_weight", "training_weight")

@@ -12,7 +12,6 @@ from cohortlab.functions.text import clean
 from cohortlab.operators.numeric import standard_scores
 from cohortlab.operators.scorecard import Scorecard
 from cohortlab.operators.target_profiles import TargetProfiles
-from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.workspace import new_folder
 from cohortlab.schema import LABEL, NUMERIC_FEATURES, TARGET
 from cohortlab.sources.tables import TABLE_SCHEMAS, read_table, table_path
@@ -35,9 +34,7 @@ def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each person's current record up to date from the arrivals, and show its main fields."""
     output_dir = output_dir or new_folder(spark, "stream-latest")
     intake.start_latest_records(_feed(spark, data_dir, "arrivals"), output_dir).awaitTermination()
-    table = intake.latest_records(spark, output_dir)
-    current = table.read() if table.exists() else small_table(spark, [], f"{TABLE_SCHEMAS['arrivals']}, versions bigint")
-    return current.select(
+    return intake.latest_records(spark, output_dir).select(
         "person_id",
         "arrival_id",
         "versions",

@@ -14,6 +14,7 @@ START_UP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression quadruples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -27,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="cohortlab-")
         if context.getCheckpointDir() is None:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import constant_map
-from cohortlab.functions.text import strip
 from cohortlab.runtime.bounded import collect_at_most
 from cohortlab.sources import delimited
 from cohortlab.sources.delimited import LINE_ID, REASON
@@ -48,8 +47,7 @@ def check(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def loaded_answers(checked: DataFrame) -> DataFrame:
     """``line_id``, ``layout_id`` and the cleaned ``answers`` of the loadable lines."""
-    answers = F.transform(F.transform("fields", strip), delimited.answer)
-    return checked.where(F.isnull(REASON)).select(LINE_ID, "layout_id", answers.alias("answers"))
+    return checked.where(F.isnull(REASON)).select(LINE_ID, "layout_id", delimited.answers("fields").alias("answers"))
 
 
 def typed_records(loaded: DataFrame, layout_id: int, columns: Sequence[InferredColumn]) -> DataFrame:

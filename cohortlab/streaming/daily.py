@@ -20,7 +20,7 @@ from cohortlab.operators.score_log import MODEL, valid_scores, with_truth
 from cohortlab.operators.target_profiles import TargetProfiles
 from cohortlab.schema import LABEL, SURVEY_ROLES, TARGET, Roles
 from cohortlab.sources.folders import read_if_written
-from cohortlab.streaming.feeds import in_batches, start
+from cohortlab.streaming.feeds import first_copies, in_batches, start
 
 DAY = "day"
 
@@ -92,7 +92,9 @@ def _summarize_columns(tallies: DataFrame) -> DataFrame:
         F.when(F.count("given") == 0, F.count_distinct("value")).alias("distinct_values"),
     )
     squares = F.aggregate(
-        "batches", F.lit(0.0), lambda total, of: total + of["given"] * (of["variance"] + (of["mean"] - F.col("mean")) ** 2)
+        "batches",
+        F.lit(0.0),
+        lambda total, batch: total + batch["given"] * (batch["variance"] + (batch["mean"] - F.col("mean")) ** 2),
     )
     return merged.select(
         DAY,
@@ -130,7 +132,7 @@ def start_column_profile(
     """Keep ``COLUMN_PROFILE`` current: gaps, moments and cardinality of each feature by day of receipt."""
     messages = arrivals.select("arrival_id", F.to_date("received_at").alias(DAY), *map(quoted, roles.features))
     return COLUMN_PROFILE.keep_current(
-        messages.dropDuplicates(["arrival_id"]), lambda batch: _tally_columns(batch, roles), output_dir, interval
+        first_copies(messages, "arrival_id"), lambda batch: _tally_columns(batch, roles), output_dir, interval
     )
 
 
@@ -142,7 +144,7 @@ def start_model_metrics(
     def tally(batch: DataFrame) -> DataFrame:
         return metrics.confusion_counts(with_truth(batch, persons, hot_keys(batch, "person_id")), [MODEL, DAY])
 
-    entries = valid_scores(score_log).withColumn(DAY, F.to_date("scored_at")).dropDuplicates(["score_id"])
+    entries = first_copies(valid_scores(score_log).withColumn(DAY, F.to_date("scored_at")), "score_id")
     return MODEL_METRICS.keep_current(entries, tally, output_dir, interval)
 
 
@@ -165,4 +167,4 @@ def start_segment_sizes(
     keep = ["arrival_id", F.to_date("recorded_at").alias(DAY), income_class(LABEL).alias(TARGET)]
     placed = profiles.assign(arrivals.where(F.isnotnull("recorded_at")), coordinates, keep)
     with_center = placed.where(F.lit(bool(profiles.centers)))
-    return SEGMENT_SIZES.keep_current(with_center.dropDuplicates(["arrival_id"]), tally, output_dir, interval)
+    return SEGMENT_SIZES.keep_current(first_copies(with_center, "arrival_id"), tally, output_dir, interval)

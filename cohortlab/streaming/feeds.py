@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -53,6 +55,21 @@ def _watchable(spark: SparkSession, path: str) -> str:
     return re.sub(r"(.)\Z", r"[\1]", path) if folders.is_file(spark, path) else path
 
 
+def first_copies(messages: DataFrame, key: str) -> DataFrame:
+    """Each message of a stream once, however late its replays come. ``key`` is a non-null whole number.
+
+    Streaming deduplication combines nothing before its shuffle, so a flood of one message would all go to one
+    task. Copies within each Arrow batch are therefore dropped first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates([key])
+
+
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start, or resume from ``output_dir/checkpoint``.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlab.operators.relational import latest_per_key
 from cohortlab.operators.scorecard import Scorecard
 from cohortlab.plans.corrections import VERSION_ORDER
+from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.runtime.partitions import spread
 from cohortlab.schema import TARGET
@@ -16,8 +17,9 @@ from cohortlab.sources.artifacts import write_table, write_tables
 from cohortlab.sources.delimited import quarantined
 from cohortlab.sources.folders import read_if_written
 from cohortlab.sources.survey_files import SURVEY_FORMAT, FileFormat
+from cohortlab.sources.tables import TABLE_SCHEMAS
 from cohortlab.sources.upsert_table import UpsertTable
-from cohortlab.streaming.feeds import in_batches, start
+from cohortlab.streaming.feeds import first_copies, in_batches, start
 
 FILE_COUNTS = ("lines", "blank", "quarantined", "loaded", "classed", "positives")
 
@@ -63,16 +65,20 @@ def start_latest_records(arrivals: DataFrame, output_dir: str, interval: str | N
         versions = batch.where(F.isnotnull("person_id")).withColumn("versions", F.lit(1).cast("bigint"))
         run_together(
             batch.sparkSession,
-            lambda: latest_records(batch.sparkSession, output_dir).upsert(versions, version=number),
+            lambda: _current_table(batch.sparkSession, output_dir).upsert(versions, version=number),
             lambda: write_table(batch.where(F.isnull("person_id")), f"{output_dir}/unidentified/batch={number}"),
         )
 
-    return start(in_batches(arrivals.dropDuplicates(["arrival_id"]), upsert), output_dir, interval)
+    return start(in_batches(first_copies(arrivals, "arrival_id"), upsert), output_dir, interval)
 
 
-def latest_records(spark: SparkSession, output_dir: str) -> UpsertTable:
-    """The table of each person's winning arrival, in full, and the number of their ``versions``."""
+def latest_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each person's winning arrival so far, in full, and the number of their ``versions``."""
+    table = _current_table(spark, output_dir)
+    return table.read() if table.exists() else small_table(spark, [], f"{TABLE_SCHEMAS['arrivals']}, versions bigint")
 
+
+def _current_table(spark: SparkSession, output_dir: str) -> UpsertTable:
     def merge(versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, ["person_id"], VERSION_ORDER, versions=F.sum("versions"))
 
@@ -83,7 +89,7 @@ def start_scoring(
     arrivals: DataFrame, scorecard: Scorecard, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each arrival's score to ``scores`` exactly once. Scoring comes first, to shuffle narrow rows."""
-    scored = scorecard.score(arrivals, ["arrival_id", "person_id"]).dropDuplicates(["arrival_id"])
+    scored = first_copies(scorecard.score(arrivals, ["arrival_id", "person_id"]), "arrival_id")
     return start(scored.writeStream.format("parquet").option("path", f"{output_dir}/scores"), output_dir, interval)
 
 

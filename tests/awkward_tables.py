@@ -18,6 +18,7 @@ GAPS = [None, "", "?", " ? ", "\t", "\u3000 "]
 WORDS = ["a", "A", " a", "a\xa0", "\xe9", "\xe9", "NA", "N/A", "it's", 'say "so", then', "b\\", "\uff5e", "\U0001f600"]
 LABELS = ["- 50000.", "- 50000", "\t- 50000.\xa0", "50000+.", "50000+ .", "5.0000+", "-50000.", "?.", ".", "?", None]
 WEIGHTS = [1.5, 20.25, 300.0, 0.0, -1.0, math.nan, math.inf, None]
+ODD_NUMBERS = ["12k", "+7", "1.5", "1e3", ".5", "1e999", "2147483648", "007", "0x1F", "1d", '"4"', "\u0663"]
 
 
 def answers(pick: random.Random, number: int) -> dict:
@@ -78,8 +79,8 @@ def score_log(pick: random.Random) -> list[dict]:
     for n in range(900):
         model = pick.choice(list(makers))
         person = 1 if model == "probe" else pick.choice([None, 9999, *[pick.randint(1, PERSONS)] * 8])
-        at = START + timedelta(days=pick.randint(0, 4))
-        rows.append({"score_id": n, "person_id": person, "model_name": model, "score": makers[model](), "scored_at": at})
+        at, score = START + timedelta(days=pick.randint(0, 4)), makers[model]()
+        rows.append({"score_id": n, "person_id": person, "model_name": model, "score": score, "scored_at": at})
     return rows + pick.choices(rows, k=100)
 
 
@@ -91,7 +92,7 @@ def segment_members(pick: random.Random) -> list[dict]:
 def survey_line(pick: random.Random, number: int) -> str:
     def written(name: str, value) -> str:
         if SURVEY_FIELDS[name] != "string" and pick.random() < 0.04:
-            return pick.choice(["12k", "+7", "1.5", "1e3", ".5", "1e999", "2147483648", "007", "0x1F", "1d", '"4"', "\u0663"])
+            return pick.choice(ODD_NUMBERS)
         if value is None:
             return pick.choice(["", "NA", "None", "NaN", "null", "?", '""', '" ? "'])
         text = str(value)
@@ -100,7 +101,8 @@ def survey_line(pick: random.Random, number: int) -> str:
     record = answers(pick, number)
     fields = [written(name, record[name]) for name in SURVEY_FIELDS]
     line = pick.choice([", ", ","]).join(fields)
-    damaged = ["", " \t\xa0\r", line + ",", line + line, '"' + line, ",".join(fields[:7]), ", ".join(SURVEY_FIELDS), ","]
+    cut_off, header = ",".join(fields[:7]), ", ".join(SURVEY_FIELDS)
+    damaged = ["", " \t\xa0\r", line + ",", line + line, '"' + line, cut_off, header, ","]
     return pick.choice(damaged) if pick.random() < 0.2 else line + pick.choice(["", "\r"])
 
 
@@ -115,7 +117,8 @@ PARTNER_LAYOUTS = [
 def partner_line(pick: random.Random) -> tuple[int | None, str]:
     age = pick.randint(18, 80)
     label = "50000+." if age > 60 else pick.choice(["- 50000.", " - 50000", "?"])
-    first = f"{age}|{pick.choice(['a', ' b ', '?', '7'])}|NA|{10**25 + age}|{pick.choice(['2.5', '-1', 'heavy', ''])}|{label}"
+    word, weight = pick.choice(["a", " b ", "?", "7"]), pick.choice(["2.5", "-1", "heavy", ""])
+    first = f"{age}|{word}|NA|{10**25 + age}|{weight}|{label}"
     second = f"{label}\t{pick.choice(['1e3', '.5', '+2'])}\t{pick.choice(['70+', '30'])}\t{age}"
     sound = [(1, first), (2, second), (3, f"{age}.*-{age}")]
     odd = [(1, first + "|"), (1, str(age)), (2, "\t\t"), (None, first), (8, first), (None, " ")]

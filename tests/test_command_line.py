@@ -5,6 +5,7 @@ import pytest
 from cohortlab.cli import main
 from cohortlab.operators.income_model import IncomeModel
 from cohortlab.operators.segment_model import SegmentModel
+from cohortlab.plans.analysis import STEPS
 from cohortlab.queries import files
 from tests import brute_force
 from tests.support import read_rows, tuples
@@ -27,7 +28,7 @@ def table(spark, results):
 
 
 def test_every_step_gets_its_folder(results, table):
-    assert {path.name for path in results.iterdir()} == {"ingest", "inspection", "eda", "classification", "segmentation"}
+    assert {path.name for path in results.iterdir()} == {"ingest", "inspection", *STEPS}
     panels = {"class_counts": 2, "age_histogram": 100, "correlation": 100, "top_education": 10}
     assert {name: len(table(f"eda/{name}")) for name in panels} == panels
 
@@ -51,7 +52,8 @@ def test_the_best_model_is_kept_with_its_reports(spark, results, table):
     assert sorted(table("classification/best_confusion_matrix").n) == sorted([best.tp, best.fp, best.fn, best.tn])
     assert len(table("classification/best_features")) == (0 if best.model == "Logistic Regression" else 20)
     model = IncomeModel.load(spark, str(results / "classification/best_model"))
-    rescored = dict(model.score(spark.read.parquet(str(results / "ingest/records"))).select("line_id", "probability").collect())
+    records = spark.read.parquet(str(results / "ingest/records"))
+    rescored = dict(model.score(records).select("line_id", "probability").collect())
     tested = table("classification/test_scores").query("model == @best.model")
     assert tested.line_id.map(rescored).tolist() == pytest.approx(tested.score.tolist())
 
@@ -63,14 +65,16 @@ def test_segments_are_described_and_their_model_is_kept(spark, results, table):
     sizes = {"segment_counts": 9, "numeric_means": 3 * 12, "modes": 3 * 10, "age_histograms": 3 * 40}
     assert {name: len(table(f"segmentation/{name}")) for name in sizes} == sizes
     model = SegmentModel.load(spark, str(results / "segmentation/model"))
-    placed = dict(model.assign(spark.read.parquet(str(results / "ingest/records"))).select("line_id", "segment").collect())
+    records = spark.read.parquet(str(results / "ingest/records"))
+    placed = dict(model.assign(records).select("line_id", "segment").collect())
     assert members.line_id.map(placed).tolist() == members.segment.tolist()
 
 
 def test_segmentation_job_sums_up_to_its_input(spark, awkward_dir, tmp_path):
     found = files.segmentation_job(spark, awkward_dir, str(tmp_path)).toPandas().set_index("segment").sort_index()
     records, members = (spark.read.parquet(str(tmp_path / name)).toPandas() for name in ("records", "members"))
-    groups = records.dropna(subset="income_label").merge(members[["line_id", "segment"]], how="outer").groupby("segment")
+    classed = records.dropna(subset="income_label")
+    groups = classed.merge(members[["line_id", "segment"]], how="outer").groupby("segment")
     assert found.index.tolist() == [0, 1, 2, 3] and found["size"].sum() == records.income_label.count()
     assert found.positives.tolist() == groups.income_label.sum().tolist()
     assert found.mean_age.tolist() == pytest.approx(groups.age.mean().tolist())

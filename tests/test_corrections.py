@@ -26,7 +26,8 @@ def test_arrivals_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path
         merged = merge_corrections(persons, arrivals.where(batch), str(tmp_path))
     assert_same_table(merged, run_sql(MERGE_CORRECTIONS, awkward_dir))
     set_aside = UpsertTable(spark, str(tmp_path / "unidentified"), "arrival_id", lambda rows: rows.distinct()).read()
-    assert tuples(set_aside.select("arrival_id")) == tuples(arrivals.where("person_id is null").select("arrival_id").distinct())
+    without_person = arrivals.where("person_id is null").select("arrival_id").distinct()
+    assert tuples(set_aside.select("arrival_id")) == tuples(without_person)
 
 
 def test_small_changes_leave_the_snapshot_alone_until_they_add_up(spark, table):

@@ -36,7 +36,8 @@ def as_lines(spark, texts):
 
 def test_each_line_is_loaded_quarantined_or_skipped(spark, tmp_path):
     records = ingest(as_lines(spark, [*LOADED, *QUARANTINED, *BLANK]), str(tmp_path), SHORT_FORMAT)
-    assert [tuple(row) for row in records.orderBy("line_id").select(*SHORT_FORMAT.fields, TARGET).collect()] == [*LOADED.values()]
+    in_order = records.orderBy("line_id").select(*SHORT_FORMAT.fields, TARGET)
+    assert [tuple(row) for row in in_order.collect()] == [*LOADED.values()]
     assert dict(spark.read.parquet(str(tmp_path / "quarantine")).select("line", "reason").collect()) == QUARANTINED
 
 
@@ -64,7 +65,8 @@ def test_text_files_give_the_same_records_as_the_table_of_their_lines(spark, awk
         name, opener = (row["file_name"], open) if row["file_name"] != "f1" else ("f1.gz", gzip.open)
         with opener(tmp_path / "survey_files" / name, "ab") as file:
             file.write(row["line"].encode() + b"\n")
-    assert tuples(files.ingest_survey_files(spark, str(tmp_path))) == tuples(files.ingest_survey_files(spark, awkward_dir))
+    from_text = files.ingest_survey_files(spark, str(tmp_path))
+    assert tuples(from_text) == tuples(files.ingest_survey_files(spark, awkward_dir))
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
@@ -111,7 +113,8 @@ def test_partner_tables_hold_every_value_in_its_inferred_type(spark, awkward_dir
     report = files.load_partner_files(spark, awkward_dir, str(tmp_path)).orderBy("position").collect()
     tables = {layout: spark.read.parquet(str(tmp_path / f"layout_{layout}")).toArrow() for layout in (1, 2, 3)}
     for layout, table in tables.items():
-        assert [column.null_count for column in table.columns[1:]] == [row.missing for row in report if row.layout_id == layout]
+        missing = [row.missing for row in report if row.layout_id == layout]
+        assert [column.null_count for column in table.columns[1:]] == missing
     assert all(row["big"] in (None, Decimal(10**25 + row["age (yrs.)"])) for row in tables[1].to_pylist())
     assert tables[2].column_names == ["line_id", "label", "a`b", "A`B_3", "line_id_4"]
     reasons = spark.read.parquet(str(tmp_path / "quarantine")).select("layout_id", "reason").distinct()

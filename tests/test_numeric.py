@@ -33,7 +33,8 @@ def test_quartiles_are_exact_for_any_distribution(spark, hard_columns):
     described = profile.describe_numeric(spark.createDataFrame(hard_columns), list(hard_columns))
     for row in described.collect():
         values = hard_columns[row.column_name]
-        assert [row.q25, row.q50, row.q75] == pytest.approx(values.quantile([0.25, 0.5, 0.75]).tolist(), rel=1e-15, abs=0)
+        quartiles = values.quantile([0.25, 0.5, 0.75]).tolist()
+        assert [row.q25, row.q50, row.q75] == pytest.approx(quartiles, rel=1e-15, abs=0)
         assert (row.n, row.minimum, row.maximum) == (len(values), values.min(), values.max())
         assert [row.mean, row.std] == pytest.approx([values.mean(), values.std()], rel=1e-6)
 
@@ -54,7 +55,8 @@ def test_approximate_quartiles_agree_with_the_exact_counts_and_extremes(spark, a
 
 
 def test_scaling_is_learned_after_filling_with_the_mean_of_the_middle_two(spark):
-    frame = spark.createDataFrame([(x, 7.7, None) for x in (1.0, 2.0, 3.0, 40.0, None, math.nan)], "x double, c double, e int")
+    rows = [(x, 7.7, None) for x in (1.0, 2.0, 3.0, 40.0, None, math.nan)]
+    frame = spark.createDataFrame(rows, "x double, c double, e int")
     varying, constant = fit_scalings(frame, ["x", "c", "e"])
     filled = np.array([1, 2, 3, 40, 2.5, 2.5])
     assert (varying.fill, varying.center, varying.scale) == pytest.approx((2.5, filled.mean(), filled.std()))
@@ -100,5 +102,6 @@ def test_sketched_cardinality_is_exact_for_few_values(spark, awkward_dir):
 
 def test_sketched_cardinality_is_close_for_many_values(spark):
     frame = spark.range(300_000).selectExpr("id", "string(id div 3) as text", "(id div 2) / 7 as number")
-    estimates = dict(profile.approximate_cardinality(frame, frame.columns).select("column_name", "distinct_estimate").collect())
+    sketched = profile.approximate_cardinality(frame, frame.columns)
+    estimates = dict(sketched.select("column_name", "distinct_estimate").collect())
     assert estimates == pytest.approx({"id": 300_000, "text": 100_000, "number": 150_000}, rel=0.05)

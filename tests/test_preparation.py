@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.encoding import ValueShares
+from cohortlab.operators.frequency import ValueShares
 from cohortlab.operators.preparation import Preparation, impute
 from cohortlab.queries import features, files
 from cohortlab.schema import FEATURES, Roles
@@ -37,8 +37,7 @@ def test_shares_too_large_to_broadcast_give_the_same_codes(spark):
     known = frame.where("id < 2000")
     broadcast, joined = ValueShares.learn(known, [*outputs]), ValueShares.learn(known, [*outputs], broadcast_bytes=1000)
     assert (list(broadcast.oversized), list(joined.oversized)) == ([], ["a", "b"])
-    columns = ["id", *outputs.values()]
-    assert tuples(joined.look_up(frame, outputs).select(columns)) == tuples(broadcast.look_up(frame, outputs).select(columns))
+    assert tuples(joined.look_up(frame, outputs)) == tuples(broadcast.look_up(frame, outputs))
 
 
 def test_rare_values_share_an_indicator_and_unseen_ones_have_none(spark):
@@ -55,6 +54,19 @@ def test_rare_values_share_an_indicator_and_unseen_ones_have_none(spark):
     }
 
 
+def test_a_very_long_category_is_told_from_its_near_copy(spark):
+    seen = spark.createDataFrame([("x" * 70_000 + ending,) for ending in "ab"], "kind string")
+    encoded = Preparation.fit(seen, Roles(categorical=("kind",))).transform(seen)
+    assert {row.kind[-1]: row.features for row in encoded.collect()} == {"a": [1, 0], "b": [0, 1]}
+
+
+def test_codes_expand_to_the_same_vectors_in_spark_and_in_numpy(spark, awkward_dir):
+    preparation = Preparation.fit(read_table(spark, awkward_dir, "persons"))
+    encoded = preparation.encode(read_table(spark, awkward_dir, "arrivals"))
+    codes, vectors = zip(*encoded.select("codes", preparation.layout.vector()).collect(), strict=True)
+    assert preparation.layout.expand(np.array(codes)).tolist() == list(vectors)
+
+
 def test_filling_twice_changes_nothing(spark, awkward_dir):
     once = features.impute_missing_values(spark, awkward_dir).select("person_id", *FEATURES).checkpoint()
     assert tuples(impute(once)) == tuples(once.withColumn("cells_filled", F.lit(0)))

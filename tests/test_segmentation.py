@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cohortlab.functions.codes import CODES, VectorLayout
 from cohortlab.operators import kmeans
 from cohortlab.operators.matrix import RowMatrix
 from cohortlab.operators.pca import Components
@@ -30,7 +31,8 @@ def standardized(spark, data_dir):
 
 
 def as_points(spark, points, segments=None):
-    rows = [(n, list(map(float, point)), None if segments is None else [int(segments[n])]) for n, point in enumerate(points)]
+    segments = [0] * len(points) if segments is None else segments
+    rows = [(n, list(map(float, point)), [int(segments[n])]) for n, point in enumerate(points)]
     return spark.createDataFrame(rows, "id bigint, point array<double>, segments array<bigint>")
 
 
@@ -48,8 +50,8 @@ def test_explained_variance_equals_that_of_a_singular_value_decomposition(spark,
 
 
 def test_a_share_that_is_only_reached_needs_one_more_component(spark):
-    cross = as_points(spark, [[1, 0], [-1, 0], [0, 1], [0, -1]]).select("point")
-    assert [Components.fit(cross, 2, share).count for share in (0.49, 0.5)] == [1, 2]
+    cross = as_points(spark, [[1, 0], [-1, 0], [0, 1], [0, -1]]).withColumnRenamed("point", CODES)
+    assert [Components.fit(cross, VectorLayout(numbers=2), share).count for share in (0.49, 0.5)] == [1, 2]
 
 
 def test_projection_is_centered_signed_and_written(spark, small_dir, coordinates, tmp_path):
@@ -63,7 +65,8 @@ def test_projection_is_centered_signed_and_written(spark, small_dir, coordinates
 def test_scatter_grid_counts_every_member_in_its_cell(spark, small_dir, coordinates):
     plane = coordinates[:, :2]
     cells = np.minimum(50 * (plane - plane.min(axis=0)) // np.ptp(plane, axis=0), 49)
-    cell_of = dict(zip(sorted(row["person_id"] for row in read_rows(small_dir, "persons")), cells.tolist(), strict=True))
+    ids = sorted(row["person_id"] for row in read_rows(small_dir, "persons"))
+    cell_of = dict(zip(ids, cells.tolist(), strict=True))
     members = {row["person_id"]: row["segment_id"] for row in read_rows(small_dir, "segment_members")}
     expected = Counter((of, *cell_of[person]) for person, of in members.items() if of is not None and person in cell_of)
     assert {row[:3]: row.members for row in segmentation.segment_scatter_grid(spark, small_dir).collect()} == expected
@@ -109,7 +112,7 @@ def test_clustering_does_not_depend_on_partitioning(spark):
 
 
 def test_no_segment_stays_empty_while_a_distinct_point_is_left(spark):
-    points = spark.range(60_000).selectExpr("id", "array(case when id < 2 then id / 100 else id % 2 * 2 - 1 end) as point")
+    points = spark.range(60_000).selectExpr("id", "array(if(id < 2, id / 100, id % 2 * 2 - 1)) as point")
     clustering = kmeans.fit_kmeans(points, "id", [4, 5])
     assert clustering[4].sizes.tolist() == [29_999, 29_999, 1, 1]
     assert clustering[5].sizes.tolist() == [29_999, 29_999, 1, 1, 0]
@@ -143,8 +146,8 @@ def test_refined_centers_equal_plain_kmeans_from_the_same_start(spark, request,
 def test_silhouette_of_few_members_is_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     points = standardized(spark, data_dir)
-    rows = read_rows(data_dir, "segment_members")
-    members = {r["person_id"]: r["segment_id"] for r in rows if r["segment_id"] is not None and r["person_id"] in points.index}
+    rows = [row for row in read_rows(data_dir, "segment_members") if row["segment_id"] is not None]
+    members = {row["person_id"]: row["segment_id"] for row in rows if row["person_id"] in points.index}
     exact = brute_force.silhouette(points.loc[list(members)].to_numpy(), np.array(list(members.values())))
     expected = (len(members), len(set(members.values())), pytest.approx(exact, abs=1e-6))
     assert tuples(segmentation.segment_silhouette(spark, data_dir)) == [expected]

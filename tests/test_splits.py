@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def test_sample_is_the_records_with_the_lowest_draws(spark):
 
 @pytest.mark.parametrize(
     "operator",
-    [splits.stratified_split, splits.stratified_folds, lambda frame, key, **seed: splits.fixed_size_sample(frame, key, 90, **seed)],
+    [splits.stratified_split, splits.stratified_folds, partial(splits.fixed_size_sample, size=90)],
 )
 def test_choice_depends_on_the_seed_but_not_on_the_layout(spark, operator):
     frame = records(spark, 900, 100)

@@ -67,7 +67,8 @@ def test_a_running_stream_picks_up_text_files_as_they_land(spark, tmp_path):
 
     # Made-up lines: a short one, a blank one and one with an open quote.
     land("a.data", '30, Clerk\n\n31, "Open\n')
-    query = intake.start_ingest(feeds.text_feed(spark, str(landing), files_per_batch=1), output_dir, interval="1 second")
+    lines = feeds.text_feed(spark, str(landing), files_per_batch=1)
+    query = intake.start_ingest(lines, output_dir, interval="1 second")
     try:
         query.processAllAvailable()
         land("b.data", "," * 41 + "50000+.\n")
