@@ -38,10 +38,11 @@ CHARTED_FEATURES = (
     "capital_losses",
 )
 
+# The standard recommendation for each marketing tier.
 TIER_ADVICE = {
-    "premium": "Lead with luxury goods, investment services and career programs.",
-    "mid": "Lead with quality at a fair price and with ways to build skills.",
-    "value": "Lead with deals, essentials and low-priced products.",
+    "premium": "Premium targeting - offer luxury goods, investment services, career development programs",
+    "mid": "Mid-tier targeting - offer quality products with value proposition, skill-building opportunities",
+    "value": "Value-focused marketing - target with deals, essentials, budget-friendly products",
 }
 
 

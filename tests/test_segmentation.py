@@ -153,13 +153,14 @@ def test_silhouette_of_few_members_is_exact(spark, request, tables):
     assert tuples(segmentation.segment_silhouette(spark, data_dir)) == [expected]
 
 
-def test_sampled_silhouette_still_sees_a_segment_of_one(spark):
+@pytest.mark.parametrize(("max_error", "tolerance"), [(0.1, 0.02), (0.001, 1e-6)], ids=["pilot only", "everyone"])
+def test_sampled_silhouette_still_sees_a_segment_of_one(spark, max_error, tolerance):
     random = np.random.default_rng(6)
     segments = np.append(random.integers(0, 2, 4000), 2)
     points = random.normal(size=(len(segments), 2)) + np.array([[-6, 0], [6, 0], [-5, 0]])[segments]
-    (row,) = silhouettes(as_points(spark, points, segments), "id", probes=2000).collect()
+    (row,) = silhouettes(as_points(spark, points, segments), "id", max_error).collect()
     assert (row.members, row.segments) == (4001, 3)
-    assert row.silhouette == pytest.approx(brute_force.silhouette(points, segments), abs=0.02)
+    assert row.silhouette == pytest.approx(brute_force.silhouette(points, segments), abs=tolerance)
 
 
 def test_silhouette_copes_with_more_segments_than_a_task_holds(spark):
