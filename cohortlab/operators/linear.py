@@ -1,7 +1,7 @@
 """L2-regularized logistic regression by Newton's method.
 
 Survey weights in the thousands make the penalty slight, and the indicators of a feature are collinear.
-On such data MLlib's L-BFGS needs hundreds of passes over the records; Newton's method needs about a dozen.
+On such data MLlib's L-BFGS needs hundreds of passes over the records; Newton's method needs about fifteen.
 A pass costs the square of the vector length per record, which the cardinality limit keeps small.
 """
 
@@ -24,7 +24,10 @@ from cohortlab.operators.training import PROBABILITY, Examples
 from cohortlab.schema import TARGET, WEIGHT
 
 # Fitting stops when a further step would lower the objective by less than this share of it.
-TOLERANCE = 1e-7
+TOLERANCE = 1e-6
+
+# Added to the Hessian's diagonal, in proportion, so that it stays invertible however large the weights.
+DAMPING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -83,8 +86,8 @@ class Logistic:
                 step /= 2
                 continue
             best, lowest = trial, objective
-            gradient = totals[1] + penalized * best
-            step = np.linalg.solve(totals[2:] + np.diag(penalized + 1e-12), gradient)
+            gradient, hessian = totals[1] + penalized * best, totals[2:] + np.diag(penalized)
+            step = np.linalg.solve(hessian + DAMPING * np.diag(1 + hessian.diagonal()), gradient)
             if gradient @ step / 2 <= TOLERANCE * (objective + 1e-3):
                 break
         return best

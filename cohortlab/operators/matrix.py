@@ -7,16 +7,15 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlab.functions.vectors import Kernel, from_matrix, to_matrix
-from cohortlab.runtime.workspace import cached
+from cohortlab.runtime.workspace import cached, materialize
 
-# The most partial sums that one task, or the application itself, adds up.
+# About the most partial sums that one task, or the application itself, adds up.
 FAN_IN = 128
 
 
@@ -25,6 +24,7 @@ class RowMatrix:
     """A table whose only column holds equally long arrays of doubles, or packed batches of them."""
 
     rows: DataFrame
+    known_partitions: int | None = None
     fan_in: int = FAN_IN
 
     @classmethod
@@ -32,11 +32,7 @@ class RowMatrix:
     def packed(cls, rows: DataFrame) -> Iterator[RowMatrix]:
         """Cache the rows for many passes, each batch as one binary value that no pass has to convert again."""
         with cached(rows.mapInArrow(_pack, "batch binary")) as batches:
-            yield cls(batches)
-
-    @cached_property
-    def partitions(self) -> int:
-        return self.rows.rdd.getNumPartitions()
+            yield cls(batches, batches.rdd.getNumPartitions())
 
     def sum(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
         """The sum of ``kernel`` over all batches of rows, where every result has the given ``shape``.
@@ -44,7 +40,11 @@ class RowMatrix:
         Each task gives one partial sum, and these are added in a tree, so what is collected is bounded
         whatever the number of tasks.
         """
-        partials, count = _sum_in_tasks(self.rows, kernel), self.partitions
+        partials, count = _sum_in_tasks(self.rows, kernel), self.known_partitions
+        if count is None:
+            # Asking an uncached plan for its partitions would run its shuffles an extra time.
+            partials = materialize(partials)
+            count = partials.rdd.getNumPartitions()
         while count > self.fan_in:
             count = math.ceil(count / self.fan_in)
             partials = _sum_in_tasks(partials.repartition(count), lambda sums: sums.sum(axis=0))
@@ -61,10 +61,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        if pa.types.is_list(batch[0].type):
-            yield from [to_matrix(batch[0])] if len(batch) else []
-        else:
+        if not pa.types.is_list(batch[0].type):
             yield from (np.load(io.BytesIO(packed.as_py())) for packed in batch[0])
+        elif len(batch):
+            yield to_matrix(batch[0])
 
 
 def _sum_in_tasks(rows: DataFrame, kernel: Kernel) -> DataFrame:

@@ -61,10 +61,13 @@ def test_the_full_roc_curve_encloses_the_auc(spark, scores, exact_auc):
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(exact_auc[name])
 
 
-def test_thinned_curves_are_exact_points_close_to_all_others(spark, medium_dir):
-    thinned = evaluation.chart_sized_curves(spark, medium_dir).toPandas().sort_values("point_no")
-    exact = evaluation.precision_recall_curve(spark, medium_dir).where("flagged > 0").toPandas()
-    assert set(exact.model_name) - set(thinned.model_name) <= {"uptime_probe"}
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_thinned_curves_are_exact_points_close_to_all_others(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    thinned = evaluation.chart_sized_curves(spark, data_dir).toPandas().sort_values("point_no")
+    exact = evaluation.precision_recall_curve(spark, data_dir).where("flagged > 0").toPandas()
+    totals = exact.groupby("model_name")[["flagged", "tp"]].max()
+    assert set(thinned.model_name) == set(totals.query("0 < tp < flagged").index)
     for name, kept in thinned.groupby("model_name"):
         whole = exact[exact.model_name == name].set_index("threshold").sort_index(ascending=False)
         false_alarms = whole.flagged - whole.tp

@@ -16,9 +16,14 @@ from tests.awkward_tables import CENTERS
 from tests.support import read_rows, tuples, write_data_dir
 
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def vectors(spark, small_dir) -> np.ndarray:
-    return brute_force.matrix_by_key(features.feature_matrix(spark, small_dir), "person_id", "features")
+def vectors(spark, data_dir) -> np.ndarray:
+    return brute_force.matrix_by_key(features.feature_matrix(spark, data_dir), "person_id", "features")
 
 
 @pytest.fixture(scope="module")
@@ -41,9 +46,9 @@ def test_partial_sums_of_many_tasks_are_added_in_a_tree(spark):
     assert RowMatrix(rows, fan_in=3).sum(lambda batch: batch.sum(axis=0), (2,)).tolist() == [4950, 100]
 
 
-def test_explained_variance_equals_that_of_a_singular_value_decomposition(spark, small_dir, vectors, coordinates):
+def test_explained_variance_equals_that_of_a_singular_value_decomposition(spark, data_dir, vectors, coordinates):
     variances = brute_force.principal_coordinates(vectors)[1]
-    found = segmentation.pca_explained_variance(spark, small_dir).toPandas().sort_values("component")
+    found = segmentation.pca_explained_variance(spark, data_dir).toPandas().sort_values("component")
     assert found.variance.to_numpy() == pytest.approx(variances[: coordinates.shape[1]])
     assert found.ratio.to_numpy() == pytest.approx(found.variance.to_numpy() / variances.sum())
     assert found.cumulative.iloc[-2] <= 0.95 < found.cumulative.iloc[-1]
@@ -54,26 +59,26 @@ def test_a_share_that_is_only_reached_needs_one_more_component(spark):
     assert [Components.fit(cross, VectorLayout(numbers=2), share).count for share in (0.49, 0.5)] == [1, 2]
 
 
-def test_projection_is_centered_signed_and_written(spark, small_dir, coordinates, tmp_path):
-    found = segmentation.pca_projection(spark, small_dir, str(tmp_path)).toPandas().sort_values("person_id")
+def test_projection_is_centered_signed_and_written(spark, data_dir, coordinates, tmp_path):
+    found = segmentation.pca_projection(spark, data_dir, str(tmp_path)).toPandas().sort_values("person_id")
     written = brute_force.matrix_by_key(spark.read.parquet(str(tmp_path / "coordinates")), "person_id", "point")
     np.testing.assert_allclose(written, coordinates, atol=1e-7)
     np.testing.assert_allclose(found[["pc1", "pc2"]], coordinates[:, :2], atol=1e-9)
     np.testing.assert_allclose(found.squared_length, (coordinates**2).sum(axis=1))
 
 
-def test_scatter_grid_counts_every_member_in_its_cell(spark, small_dir, coordinates):
+def test_scatter_grid_counts_every_member_in_its_cell(spark, data_dir, coordinates):
     plane = coordinates[:, :2]
     cells = np.minimum(50 * (plane - plane.min(axis=0)) // np.ptp(plane, axis=0), 49)
-    ids = sorted(row["person_id"] for row in read_rows(small_dir, "persons"))
+    ids = sorted(row["person_id"] for row in read_rows(data_dir, "persons"))
     cell_of = dict(zip(ids, cells.tolist(), strict=True))
-    members = {row["person_id"]: row["segment_id"] for row in read_rows(small_dir, "segment_members")}
+    members = {row["person_id"]: row["segment_id"] for row in read_rows(data_dir, "segment_members")}
     expected = Counter((of, *cell_of[person]) for person, of in members.items() if of is not None and person in cell_of)
-    assert {row[:3]: row.members for row in segmentation.segment_scatter_grid(spark, small_dir).collect()} == expected
+    assert {row[:3]: row.members for row in segmentation.segment_scatter_grid(spark, data_dir).collect()} == expected
 
 
-def test_segments_are_as_tight_as_the_best_of_ten_plain_starts(spark, small_dir, coordinates, tmp_path):
-    found = segmentation.kmeans_segments(spark, small_dir, str(tmp_path)).toPandas().sort_values("person_id")
+def test_segments_are_as_tight_as_the_best_of_ten_plain_starts(spark, data_dir, coordinates, tmp_path):
+    found = segmentation.kmeans_segments(spark, data_dir, str(tmp_path)).toPandas().sort_values("person_id")
     segments = found.segment.to_numpy()
     means = np.array([coordinates[segments == segment].mean(axis=0) for segment in range(4)])
     distances = brute_force.squared_distances(coordinates, means)
@@ -83,8 +88,8 @@ def test_segments_are_as_tight_as_the_best_of_ten_plain_starts(spark, small_dir,
     assert dict(spark.read.parquet(str(tmp_path / "sizes")).select("segment", "size").collect()) == Counter(segments)
 
 
-def test_sweep_measures_the_centers_it_writes(spark, small_dir, coordinates, tmp_path):
-    sweep = segmentation.segment_count_sweep(spark, small_dir, str(tmp_path)).toPandas().sort_values("k")
+def test_sweep_measures_the_centers_it_writes(spark, data_dir, coordinates, tmp_path):
+    sweep = segmentation.segment_count_sweep(spark, data_dir, str(tmp_path)).toPandas().sort_values("k")
     written = spark.read.parquet(str(tmp_path / "centers")).toPandas().sort_values("segment")
     assert sweep.k.tolist() == list(range(2, 11)) and set(sweep.persons) == {len(coordinates)}
     assert sweep.index[sweep.is_best].tolist() == [sweep.silhouette.idxmax()]
@@ -95,11 +100,11 @@ def test_sweep_measures_the_centers_it_writes(spark, small_dir, coordinates, tmp
         assert row.silhouette == pytest.approx(brute_force.silhouette(coordinates, distances.argmin(axis=1)), abs=1e-6)
 
 
-def test_arrivals_join_the_nearest_segment_of_the_persons(spark, small_dir, vectors, coordinates):
-    placed = segmentation.segment_new_records(spark, small_dir).toPandas().sort_values("record_id")
+def test_arrivals_join_the_nearest_segment_of_the_persons(spark, data_dir, vectors, coordinates):
+    placed = segmentation.segment_new_records(spark, data_dir).toPandas().sort_values("record_id")
     stored, arrived = (placed[placed.origin == origin].segment.to_numpy() for origin in ("persons", "arrivals"))
     axes = np.linalg.lstsq(vectors - vectors.mean(axis=0), coordinates, rcond=1e-9)[0]
-    new = brute_force.matrix_by_key(features.transform_new_records(spark, small_dir), "arrival_id", "features")
+    new = brute_force.matrix_by_key(features.transform_new_records(spark, data_dir), "arrival_id", "features")
     means = np.array([coordinates[stored == segment].mean(axis=0) for segment in range(4)])
     nearest = brute_force.squared_distances((new - vectors.mean(axis=0)) @ axes, means).argmin(axis=1)
     assert (nearest == arrived).mean() >= 0.99
@@ -125,9 +130,7 @@ def test_identical_persons_have_no_components_and_one_segment(spark, awkward_dir
     assert tuples(segmentation.kmeans_segments(spark, data_dir)) == [(n, 0, 0.0) for n in range(7)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_refined_centers_equal_plain_kmeans_from_the_same_start(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_refined_centers_equal_plain_kmeans_from_the_same_start(spark, data_dir):
     given = {row["center_id"]: row["center"] for row in read_rows(data_dir, "segment_centers")}
     usable = [2, 4, 5, 7] if given.keys() == CENTERS.keys() else sorted(given)
     points = standardized(spark, data_dir).to_numpy()
@@ -142,9 +145,7 @@ def test_refined_centers_equal_plain_kmeans_from_the_same_start(spark, request,
     np.testing.assert_allclose(found.inertia, np.bincount(nearest, distances.min(axis=1), len(usable)))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_silhouette_of_few_members_is_exact(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_silhouette_of_few_members_is_exact(spark, data_dir):
     points = standardized(spark, data_dir)
     rows = [row for row in read_rows(data_dir, "segment_members") if row["segment_id"] is not None]
     members = {row["person_id"]: row["segment_id"] for row in rows if row["person_id"] in points.index}
