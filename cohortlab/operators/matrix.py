@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,15 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlab.functions.vectors import Kernel, from_matrix, to_matrix
+from cohortlab.runtime.session import set_where_unset
 from cohortlab.runtime.workspace import cached, materialize
 
 # About the most partial sums that one task, or the application itself, adds up.
 FAN_IN = 128
 
+# Packed batches that are sent one by one reuse their buffers, and Python works on one while the next is on its way.
+PACKED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 @dataclass(frozen=True)
 class RowMatrix:
-    """A table whose only column holds equally long arrays of doubles, or packed batches of them."""
+    """A table whose only column holds equally long arrays of doubles, or the packed form of such a table."""
 
     rows: DataFrame
     known_partitions: int | None = None
@@ -31,7 +34,8 @@ class RowMatrix:
     @contextmanager
     def packed(cls, rows: DataFrame) -> Iterator[RowMatrix]:
         """Cache the rows for many passes, each batch as one binary value that no pass has to convert again."""
-        with cached(rows.mapInArrow(_pack, "batch binary")) as batches:
+        set_where_unset(rows.sparkSession, PACKED_SETTINGS)
+        with cached(rows.mapInArrow(_pack, "doubles binary, rows bigint")) as batches:
             yield cls(batches, batches.rdd.getNumPartitions())
 
     def sum(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
@@ -54,15 +58,15 @@ class RowMatrix:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for matrix in _matrices(batches):
-        packed = io.BytesIO()
-        np.save(packed, matrix)
-        yield pa.record_batch({"batch": [packed.getvalue()]})
+        yield pa.record_batch({"doubles": [matrix.tobytes()], "rows": [len(matrix)]})
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The matrices in batches of either form, as views of Arrow's memory."""
     for batch in batches:
-        if not pa.types.is_list(batch[0].type):
-            yield from (np.load(io.BytesIO(packed.as_py())) for packed in batch[0])
+        if batch.num_columns > 1:
+            for doubles, rows in zip(batch["doubles"], batch["rows"].to_pylist(), strict=True):
+                yield np.frombuffer(doubles.as_buffer()).reshape(rows, -1)
         elif len(batch):
             yield to_matrix(batch[0])
 
