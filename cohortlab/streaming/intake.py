@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlab.operators.relational import latest_per_key
+from cohortlab.operators.relational import latest_per_key, union_all
 from cohortlab.operators.scorecard import Scorecard
 from cohortlab.plans.corrections import VERSION_ORDER
 from cohortlab.runtime.bounded import small_table
@@ -42,13 +42,21 @@ def start_ingest(
 
 def _count_by_file(lines: DataFrame, records: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Counts taken from what was written; the lines that went to neither table were blank."""
-    fates = [lines.withColumn("fate", F.lit("read")), quarantine.withColumn("fate", F.lit("quarantined"))]
-    stacked = records.select("file_name", TARGET, F.lit("loaded").alias("fate"))
-    for more in fates:
-        stacked = stacked.unionByName(more.select("file_name", "fate"), allowMissingColumns=True)
-    read, refused, loaded = (F.count_if(F.col("fate") == fate) for fate in ("read", "quarantined", "loaded"))
-    counts = [read, read - refused - loaded, refused, loaded, F.count(TARGET), F.count_if(F.col(TARGET) == 1)]
-    return stacked.groupBy("file_name").agg(*counts).toDF("file_name", *FILE_COUNTS)
+
+    def rows_of(table: str, frame: DataFrame) -> DataFrame:
+        income = F.col(TARGET) if TARGET in frame.columns else F.lit(None)
+        return frame.select("file_name", F.lit(table).alias("table"), income.alias(TARGET))
+
+    stacked = union_all([rows_of("records", records), rows_of("quarantine", quarantine), rows_of("lines", lines)])
+    loaded, refused, read = (F.count_if(F.col("table") == table) for table in ("records", "quarantine", "lines"))
+    return stacked.groupBy("file_name").agg(
+        read.alias("lines"),
+        (read - refused - loaded).alias("blank"),
+        refused.alias("quarantined"),
+        loaded.alias("loaded"),
+        F.count(TARGET).alias("classed"),
+        F.count_if(F.col(TARGET) == 1).alias("positives"),
+    )
 
 
 def file_counts(spark: SparkSession, output_dir: str) -> DataFrame:
