@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import constant_array
+from cohortlab.functions.columns import constant_map
 from cohortlab.runtime.workspace import materialize
 
-HOT_KEY_SHARE = 0.01
+MAX_HOT_KEY_SHARE = 0.01
+# The smallest share that Spark's frequent-items sketch accepts.
+SMALLEST_SKETCH_SHARE = 1e-4
+SALTS_PER_TASK = 4
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -56,19 +60,30 @@ def mark_best(frame: DataFrame, measure: str, tie_breakers: Sequence[Column | st
     return ranked.withColumn("is_best", is_best).drop("_standing", "_best")
 
 
-def hot_keys(frame: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list[int]:
-    """At most ``1 / share`` ids, among them every id that has more than ``share`` of the rows."""
-    return frame.select(key).dropna().freqItems([key], share).collect()[0][0]
+def hot_keys(frame: DataFrame, key: str) -> dict[int, int]:
+    """The ids with more rows than an average shuffle task, or than 1% of all, and how many salts each deserves.
+
+    A sketch of bounded size names the candidates, and one aggregation counts them.
+    """
+    tasks = shuffle_partitions(frame)
+    share = min(MAX_HOT_KEY_SHARE, 1 / tasks)
+    ids = frame.select(key).dropna()
+    candidates = ids.freqItems([key], max(share, SMALLEST_SKETCH_SHARE)).first()[0]
+    counts = dict(ids.groupBy(F.when(F.col(key).isin(candidates), F.col(key))).count().collect())
+    total = sum(counts.values())
+    counts.pop(None, None)
+    return {value: math.ceil(SALTS_PER_TASK * tasks * n / total) for value, n in counts.items() if n > share * total}
 
 
-def join_spreading(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int], spread_by: str) -> DataFrame:
-    """Inner join on the id ``key``, with the facts of the ``hot`` ids dealt out over all tasks.
+def join_spreading(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Mapping[int, int], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join on the id ``key``, with the facts of the ``hot`` ids dealt out over many tasks.
 
     A hot id's facts are salted by ``spread_by`` and its lookup row is repeated once per salt. All
-    other ids have one salt, so the lookup side grows by a bounded number of rows.
+    other ids have one salt, so the lookup side grows by a few rows per task.
     """
-    salts = 4 * shuffle_partitions(facts)
-    is_hot = F.array_contains(constant_array(hot, "bigint"), F.col(key))
-    salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), salts)).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    salts = F.when(F.col(key).isin(list(hot)), constant_map(hot, "bigint", "int")[F.col(key)]).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def valid_scores(log: DataFrame) -> DataFrame:
     return log.where(F.isnotnull("person_id") & F.col(SCORE).between(0, 1))
 
 
-def with_truth(entries: DataFrame, persons: DataFrame, hot: Sequence[int], carry: Sequence[str] = ()) -> DataFrame:
+def with_truth(entries: DataFrame, persons: DataFrame, hot: Mapping[int, int], carry: Sequence[str] = ()) -> DataFrame:
     """The entries whose person has a class, with that class and the person's ``carry`` columns."""
     truth = classed(persons).select("person_id", TARGET, *carry)
     return join_spreading(entries, truth, "person_id", hot, spread_by="score_id")
