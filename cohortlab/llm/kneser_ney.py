@@ -29,8 +29,6 @@ DISCOUNT = 0.75
 # The chance of one particular unseen stem, and of one particular ending after a stem.
 NOVELTY = {STEM: 1e-6, WORD: 1e-2, PAIR: 1.0}
 MIN_DOCUMENTS = 2
-# An expression gets its own split if a G-test rejects the inherited one at p = 0.001 and the odds differ threefold.
-MIN_EVIDENCE = 10.83
 MIN_ODDS_RATIO = 3.0
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"
 
@@ -124,20 +122,26 @@ def _hashes(strings: pa.Array) -> np.ndarray:
 
 
 def _count_grams(labelled: DataFrame) -> DataFrame:
-    """Per expression: the ``documents`` it is in, the ``positive`` ones among them, and its Kneser-Ney count ``n``."""
-    names = ["order", "key", "context", "shorter", "occurrences", "documents", "positive"]
+    """Per expression: the ``documents`` it is in, the ``positive`` ones among them, and its Kneser-Ney count ``n``.
+
+    A stem has the documents of all its words, so a family of rare words can be telling where none is alone.
+    """
+    names = ["order", "key", "context", "shorter", "n", "documents", "positive"]
     partial = labelled.mapInArrow(_partial_counts, ", ".join(f"`{name}` bigint" for name in names))
-    counts = store(partial.groupBy(*names[:4]).agg(*(F.sum(name).alias(name) for name in names[4:])), "grams")
-    longer = counts.groupBy((F.col("order") - 1).alias("order"), F.col("shorter").alias("key"))
-    continued = counts.join(longer.agg(F.count("*").alias("continuations")), ["order", "key"], "left")
-    return continued.select(*names[:4], "documents", "positive", F.coalesce("continuations", "occurrences").alias("n"))
+    n, *sums = (F.sum(name).alias(name) for name in names[4:])
+    counts = store(partial.groupBy(*names[:4]).agg(n, *sums), "grams")
+    pairs, words = (counts.where(F.col("order") == order) for order in (PAIR, WORD))
+    lower, continuations = F.col("shorter").alias("key"), F.count("*").alias("n")
+    stems = words.groupBy(lower).agg(continuations, *sums).withColumn("order", F.lit(STEM))
+    words = words.drop("n").join(pairs.groupBy(lower).agg(continuations), "key")
+    return pairs.unionByName(words).unionByName(stems, allowMissingColumns=True).fillna(0)
 
 
 def _partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         tokens = Tokens.of(part["text"])
         texts, labels = owners(tokens.per_text), part["label"].to_numpy().astype(np.int64)
-        for order in ORDERS:
+        for order in (WORD, PAIR):
             keys, contexts, shorter = tokens.grams(order)
             by_key = np.argsort(keys, kind="stable")
             heads, occurrences = runs(keys[by_key])
@@ -172,10 +176,15 @@ def _of_order(table: pa.Table, order: int) -> dict[str, np.ndarray]:
 
 
 def _positive_share(positive: np.ndarray, documents: np.ndarray, inherited: np.ndarray) -> np.ndarray:
+    """Each expression's own split if its odds differ clearly from the inherited ones, else those.
+
+    Among n expressions, chance alone yields G-statistics of up to about 2 ln n, so it takes more than that.
+    """
     own = (positive + inherited) / (documents + 1)
     evidence = 2 * (positive * np.log(own / inherited) + (documents - positive) * np.log((1 - own) / (1 - inherited)))
     log_odds_ratio = np.log(own / (1 - own)) - np.log(inherited / (1 - inherited))
-    return np.where((evidence >= MIN_EVIDENCE) & (np.abs(log_odds_ratio) >= np.log(MIN_ODDS_RATIO)), own, inherited)
+    is_telling = (evidence > 2 * np.log(len(own) + 1)) & (np.abs(log_odds_ratio) >= np.log(MIN_ODDS_RATIO))
+    return np.where(is_telling, own, inherited)
 
 
 def _level(grams: dict[str, np.ndarray], weights: np.ndarray, contexts: dict[str, np.ndarray]) -> Level:

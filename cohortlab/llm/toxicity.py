@@ -35,7 +35,11 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_DOCUMENTS_PER_CLASS, max_grams: int = MAX_GRAMS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_per_class: int = MAX_DOCUMENTS_PER_CLASS,
+        max_grams: int = MAX_GRAMS,
     ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_per_class`` toxic and as many ordinary ids, drawn by hash.
 

@@ -40,7 +40,8 @@ def test_held_out_documents_are_told_apart_and_their_labels_are_never_read(spark
     held_out = {doc_id: predicted for doc_id, is_held_out, _, predicted in scores if is_held_out}
     assert set(held_out) == {row[0] for row in scores if zlib.crc32(str(row[0]).encode()) % 3 == 1}
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, _, score, predicted in scores)
-    flagged = [[held_out[row["doc_id"]] for row in labels if row["doc_id"] in held_out and row["toxic"] == label] for label in (0, 1)]
+    judged = [row for row in labels if row["doc_id"] in held_out]
+    flagged = [[held_out[row["doc_id"]] for row in judged if row["toxic"] == label] for label in (0, 1)]
     assert np.mean(flagged[0]) <= 0.02 and np.mean(flagged[1]) >= 0.8
 
     flipped = [row | {"toxic": 1 - row["toxic"]} if row["doc_id"] in held_out else row for row in labels]
@@ -50,7 +51,8 @@ def test_held_out_documents_are_told_apart_and_their_labels_are_never_read(spark
 
 
 def test_scores_follow_the_text_whatever_its_length(spark, model):
-    toxic, clean = [rude(900, 20), rude(901, 50_000)], [prose(902, 20), prose(903, 50_000), "harmless tulip garden path"]
+    toxic = [rude(900, 20), rude(901, 50_000)]
+    clean = [prose(902, 20), prose(903, 50_000), "harmless tulip garden path"]
     rows = [(1, text) for text in toxic * 2] + [(0, text) for text in clean] + [(None, text) for text in ODD_TEXTS]
     found = model.score(documents(spark, rows)).collect()
     assert len(found) == len(rows)
