@@ -22,7 +22,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left join a stored table with one narrow row per bigint ``key``: broadcast if small, else with hot keys salted."""
+    """Left join a stored table with one narrow row per bigint ``key``: broadcast if small, else salted."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), key, "left")
     return join_spreading(facts, lookup, key, hot_keys(facts, key), spread_by, "left")
@@ -41,7 +41,7 @@ def same_document(docs: DataFrame, notes: DataFrame, *more: str) -> Column:
 
 
 def without_repeats(docs: DataFrame, repeated: DataFrame, *more: str) -> DataFrame:
-    """``docs`` with a single row for each (doc_id, content_key) of the stored table ``repeated``; no other row moves."""
+    """``docs`` with one row for each (doc_id, content_key) of the stored table ``repeated``; no other row moves."""
     if repeated.isEmpty():
         return docs
     listed, is_listed = broadcast_if_small(repeated), same_document(docs, repeated, *more)

@@ -86,7 +86,7 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
 
 
 def _verified_spans(text: Column, rule: SecretRule, order: int) -> Column:
-    """Spark reports no positions of matches, but the lengths of the matches and the gaps between them add up to them."""
+    """Spark reports no positions of matches, so they are added up from the lengths of the matches and the gaps."""
 
     def lengths(pieces: Column) -> Column:
         return F.transform(pieces, lambda piece: F.length(piece))

@@ -1,4 +1,4 @@
-"""Maximal repeats of a batch of short strings, from an enhanced suffix array (Abouelhoda, Kurtz and Ohlebusch, 2004)."""
+"""Maximal repeats of short strings, from an enhanced suffix array (Abouelhoda, Kurtz and Ohlebusch, 2004)."""
 
 from __future__ import annotations
 

@@ -62,4 +62,5 @@ def run_sql(sql: str, data_dir: str, table: str) -> pa.Table:
 
 
 def keeps_extra_columns(result: DataFrame, source: DataFrame) -> bool:
-    return result.columns == source.columns and all(row[name] == "mine" for row in result.take(3) for name in CLASHING_NAMES)
+    values = {row[name] for row in result.take(3) for name in CLASHING_NAMES}
+    return result.columns == source.columns and values == {"mine"}

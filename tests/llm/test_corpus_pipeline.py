@@ -24,7 +24,8 @@ def test_the_decisions_of_every_stage_take_effect(spark):
 
     assert sorted(row.doc_id for row in good) == sorted(row[0] for row in clean + copies)
     assert sorted(row.doc_id for row in distinct) == list(range(41))
-    assert {row.doc_id: row.text for row in redacted} == {row[0]: row[1] for row in clean} | {1: prose(1, 300) + " [ASSIGN]"}
+    expected = {row[0]: row[1] for row in clean} | {1: prose(1, 300) + " [ASSIGN]"}
+    assert {row.doc_id: row.text for row in redacted} == expected
     assert all(row.n_chars == len(row.text) for row in redacted)
     words = Counter()
     for row in mixed:

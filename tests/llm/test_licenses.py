@@ -30,11 +30,12 @@ def test_entire_texts_match_in_any_dress_but_not_with_other_terms(spark):
     # The copyright holders are made up for the test.
     mit = textwrap.fill(WORDINGS["MIT"].upper().replace("SUBLICENSE", "sub-licence").replace('"', "“"), 40)
     bsd = textwrap.indent(WORDINGS["BSD-3-Clause"].replace("1.", "a)").replace("HOLDER", "OWNER"), " * ")
+    two_notices = f"{prose(1, 50_000)}\n\n{WORDINGS['GPL-2.0']}\n\n// SPDX-License-Identifier: MIT"
     cases = [
         (f"The MIT Licence\r\n\r\nCopyright (c) 2031 Ann Example\r\n{mit}", ["MIT"], "permissive", True),
         (f" * © 2030 Example & Co. All rights reserved.\n{bsd}", ["BSD-3-Clause"], "permissive", True),
         (mit.replace("WITHOUT", "WITH"), [], None, False),
-        (f"{prose(1, 50_000)}\n\n{WORDINGS['GPL-2.0']}\n\n// SPDX-License-Identifier: MIT", ["GPL-2.0", "MIT"], "copyleft", False),
+        (two_notices, ["GPL-2.0", "MIT"], "copyleft", False),
         ("All rights reserved.\nSome words.\nreleased under GPLv3", ["GPL-3.0"], "copyleft", False),
         ("It was never released under the MIT License.", [], None, False),
         *((text, [], None, False) for text in ODD_TEXTS),
@@ -44,7 +45,8 @@ def test_entire_texts_match_in_any_dress_but_not_with_other_terms(spark):
 
 
 def test_own_catalogue_with_ties_nulls_and_repeated_rows(spark):
-    entries = [("A", "permissive", "Use it."), ("B", "house", "USE IT"), ("C", None, ""), (None, None, "x"), ("D", None, None)]
+    entries = [("A", "permissive", "Use it."), ("B", "house", "USE IT")]
+    entries += [("C", None, ""), (None, None, "x"), ("D", None, None)]
     known = small_table(spark, entries * 2, "license string, category string, text string")
     found = scan_licenses(documents(spark, [(1, "use it!"), (1, "use it!"), (1, "x"), (None, "")]), known)
     expected = [(1, ["A", "B"], "house", True), (1, [], None, False), (None, [], None, False)]

@@ -68,7 +68,8 @@ def test_a_full_memory_of_words_changes_no_id(tokenizer_file, monkeypatch):
 
 
 def test_sequences_give_back_every_row_under_all_three_limits(spark, tokenizer_file, encoder):
-    rows = [(at, prose(at, at % 9)) for at in range(150)] + [(7, "again")] * 80 + [(None, text) for text in ODD_TEXTS[:7]]
+    rows = [(at, prose(at, at % 9)) for at in range(150)] + [(7, "again")] * 80
+    rows += [(None, text) for text in ODD_TEXTS[:7]]
     capacity = Capacity(tokens=128, documents=9, attention=2000)
     pieces, reordered = (tokens.tokenize(documents(spark, rows, parts), tokenizer_file, 128, 1) for parts in (1, 3))
     placements = packing.pack(pieces, capacity, pieces_per_shard=60)

@@ -63,10 +63,12 @@ def test_report_equals_a_full_scan(spark, medium_dir, tmp_path):
 
 def test_redaction_keeps_rows_and_columns(spark):
     pairs = [(f"é😀 {text} end", f"é😀 [{kind.upper()}] end") for kind, text in FORMATS.items()]
-    pairs += [(f"token={HEX} x {ACCESS}{HEX[10:]}{HEX}", "[ASSIGN] x [ACCESS][HEX]"), (None, None), ("", ""), ("a token", "a token")]
+    pairs += [(f"token={HEX} x {ACCESS}{HEX[10:]}{HEX}", "[ASSIGN] x [ACCESS][HEX]")]
+    pairs += [(None, None), ("", ""), ("a token", "a token")]
     docs = documents(spark, [(doc_id, text) for text, _ in pairs for doc_id in (1, 1, None)])
     result = secret_scan.redact_secrets(docs)
-    assert_same_rows(tuples(result.select("doc_id", "text")), [(doc_id, text) for _, text in pairs for doc_id in (1, 1, None)])
+    expected = [(doc_id, text) for _, text in pairs for doc_id in (1, 1, None)]
+    assert_same_rows(tuples(result.select("doc_id", "text")), expected)
     assert keeps_extra_columns(result, docs)
 
 
@@ -84,7 +86,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_only_patterns_with_mandatory_trigrams_use_the_index():
     assert trigrams.required_trigrams("AKIA[A-Z0-9]+") == trigrams.Query(frozenset({"aki", "kia"}))
-    assert [rule.kind for rule in secret_scan.RULES if not trigrams.required_trigrams(rule.pattern).is_selective] == ["hex"]
+    scanning = [rule.kind for rule in secret_scan.RULES if not trigrams.required_trigrams(rule.pattern).is_selective]
+    assert scanning == ["hex"]
     assert not any(trigrams.required_trigrams(pattern).is_selective for pattern in ("abc|de", "(abc)?d", "a.c", "äöü"))
     with pytest.raises(ValueError, match="empty"):
         trigrams.required_trigrams("(abc)*")
@@ -94,4 +97,5 @@ def test_only_patterns_with_mandatory_trigrams_use_the_index():
 @settings(deadline=None, database=None, max_examples=40)
 @given(data=st.data())
 def test_no_match_escapes_its_query(pattern, data):
-    assert holds(trigrams.required_trigrams(pattern), data.draw(st.from_regex(pattern, alphabet=st.characters(codec="ascii"))))
+    text = data.draw(st.from_regex(pattern, alphabet=st.characters(codec="ascii")))
+    assert holds(trigrams.required_trigrams(pattern), text)

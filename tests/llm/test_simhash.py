@@ -59,7 +59,8 @@ def test_links_connect_exactly_what_all_close_pairs_would(spark, distance, max_v
 
 
 def test_components_of_a_chain_and_a_hub_in_small_shares(spark):
-    links = [(at, at + 1) for at in range(200)] + [(1000, 1001 + at) for at in range(150)] + [(-5, -6), (-6, -5), (-9, -9)]
+    links = [(at, at + 1) for at in range(200)] + [(1000, 1001 + at) for at in range(150)]
+    links += [(-5, -6), (-6, -5), (-9, -9)]
     random.Random(0).shuffle(links)
     found = defaultdict(set)
     for node, component in connected_components(small_table(spark, links, "a bigint, b bigint"), 40).collect():
