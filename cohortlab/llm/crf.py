@@ -15,7 +15,7 @@ import numpy as np
 
 from cohortlab.llm.arrays import offsets_of, owners, ranges
 
-REACH = 2
+REACH = 3
 WINDOW = range(-REACH, REACH + 1)
 TRAINING_STEPS = 60
 LEARNING_RATE = 0.3

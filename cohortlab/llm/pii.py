@@ -133,8 +133,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            may_match = pc.match_substring_regex(part["text"], "[0-9@]")
-            exact = [pattern_spans(text) if text else [] for text in pc.if_else(may_match, part["text"], "").to_pylist()]
+            may_match = pc.if_else(pc.match_substring_regex(part["text"], "[0-9@]"), part["text"], "")
+            exact = [pattern_spans(text) if text else [] for text in may_match.to_pylist()]
             added = list(map(_outside, tagger.tag(part["text"]), exact))
             part = part.append_column("pattern_spans", pa.array(exact, SPANS))
             yield part.append_column("tagged_spans", pa.array(added, SPANS))

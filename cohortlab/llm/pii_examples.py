@@ -40,7 +40,8 @@ PERSONAL = (
     "<national_id|###-##-####>",
     "SSN: <national_id|#########>",
     "passport <national_id|^########>",
-    "Mr. <name|*>",
+    "Mr. <name|*> ~",
+    "Mrs. <name|*>,",
     "Dr. <name|* *>",
     "Ms <name|* *>",
     "my name is <name|* *>",
@@ -59,6 +60,10 @@ HARMLESS = (
     "#",
     "## ~",
     "### *",
+    "## * *",
+    "#### ~ * *",
+    "#### * * *",
+    "* " * 11 + "*",
     "(###)",
     "(####)",
     "#####",
@@ -87,11 +92,11 @@ HARMLESS = (
     '~ = "' + "%" * 40 + '"',
     "^^^^#^^^##^^^^^#^^^^",
 )
-FILLER = "a the of and to we it was from with about report please message later today their office école über".split()
+FILLER = "a the of and to we it was from with about report please message later today their office école".split()
 ENDINGS = ("",) * 12 + (",", ",", ".", ".", ":", "!!", "***", "###", " |")
 
 
-def starter_examples(spark: SparkSession, n_lines: int = 1500, seed: int = 42) -> DataFrame:
+def starter_examples(spark: SparkSession, n_lines: int = 3000, seed: int = 42) -> DataFrame:
     """(text, spans) with spans as (kind, start, end) in code points."""
     chance = random.Random(seed)
     return small_table(spark, (_line(chance) for _ in range(n_lines)), EXAMPLE_COLUMNS)

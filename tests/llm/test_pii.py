@@ -14,6 +14,7 @@ from cohortlab.runtime.bounded import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, write_documents
 
 # Every name, address and number here is made up for the test.
+FRAGMENTS = [*"a@.-+ _(0é", "1.2", "256", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+123456"]
 
 
 def digits(found):
@@ -33,8 +34,12 @@ PLAIN_PATTERNS = [
 
 
 def plain_spans(text):
-    found = ((kind, match, is_valid) for kind, pattern, is_valid in PLAIN_PATTERNS for match in re.finditer(pattern, text))
-    return [(kind, *match.span()) for kind, match, is_valid in found if is_valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, is_valid in PLAIN_PATTERNS
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -43,14 +48,15 @@ def tagger(spark):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@.-+ _(0é", "1.2", "256", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+123456"]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 def test_the_linear_patterns_equal_the_plain_ones(parts):
     assert pii.pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
 
 def test_report_keeps_pattern_spans_and_leaves_clean_documents_alone(spark, medium_dir, tmp_path):
     rows = sample_rows(medium_dir)
-    found = {row.doc_id: row for row in queries.personal_data_findings(spark, write_documents(tmp_path, rows)).collect()}
+    report = queries.personal_data_findings(spark, write_documents(tmp_path, rows))
+    found = {row.doc_id: row for row in report.collect()}
     assert len(found) == len(rows)
     for doc_id, text, *_ in rows:
         row, spans = found[doc_id], plain_spans(text or "")
@@ -70,12 +76,16 @@ def test_the_tagger_finds_the_spans_of_unseen_lines(spark, tagger):
 
 def test_redaction_of_hand_written_and_odd_texts(spark, tagger):
     long = prose(1, 30_000).replace("\n", " ")
+    harmless = ["In 1999 the New York office sold 1,200 units of version 2.1.", "a" * 200_000 + " @"]
     pairs = [
         ("😀 Ask Dr. Émile Varga, or write to emile@example.org.", "😀 Ask Dr. [NAME], or write to [EMAIL]."),
-        ("She lives at 41 Quince Street and\nanswers on (555) 010-4477.", "She lives at [ADDRESS] and\nanswers on [PHONE]."),
+        (
+            "She lives at 41 Quince Street and\nanswers on (555) 010-4477.",
+            "She lives at [ADDRESS] and\nanswers on [PHONE].",
+        ),
         ("His number 078-05-1120 was sent from 10.0.0.7", "His number [NATIONAL_ID] was sent from [IP]"),
         (f"{long} 555-010-4477", f"{long} [PHONE]"),
-        *((text, text) for text in ("In 1999 the New York office sold 1,200 units of version 2.1.", "a" * 200_000 + " @")),
+        *((text, text) for text in harmless),
         *((text, text or "") for text in ODD_TEXTS),
     ]
     docs = documents(spark, [(doc_id, text) for text, _ in pairs for doc_id in (1, 1, None)])
