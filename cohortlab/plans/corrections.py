@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.relational import latest_per_key
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.runtime.partitions import spread
 from cohortlab.schema import SURVEY_FIELDS
@@ -25,25 +24,21 @@ def merge_corrections(persons: DataFrame, arrivals: DataFrame, output_dir: str)
     current record with its ``action``: ``kept``, ``updated`` or ``inserted``.
     """
     spark = persons.sparkSession
-    table = UpsertTable(spark, f"{output_dir}/persons", "person_id", _current_versions)
+    table = UpsertTable(spark, f"{output_dir}/persons", "person_id", VERSION_ORDER, summed=["in_first_load"])
     changes = (
         arrivals.where(F.isnotnull("person_id"))
         .select("person_id", *VERSION_ORDER, *RECORD_COLUMNS)
-        .withColumn("in_first_load", F.lit(False))
+        .withColumn("in_first_load", F.lit(0).cast("bigint"))
     )
 
     def upsert() -> None:
         if not table.exists():
             no_version = [F.lit(None).cast(changes.schema[name].dataType).alias(name) for name in VERSION_ORDER]
             first_load = spread(persons, "person_id").select("person_id", *no_version, *RECORD_COLUMNS)
-            table.create(first_load.withColumn("in_first_load", F.lit(True)))
+            table.create(first_load.withColumn("in_first_load", F.lit(1).cast("bigint")))
         table.upsert(changes)
 
-    unidentified = UpsertTable(spark, f"{output_dir}/unidentified", "arrival_id", lambda rows: rows.distinct())
+    unidentified = UpsertTable(spark, f"{output_dir}/unidentified", "arrival_id", ["arrival_id"])
     run_together(spark, upsert, lambda: unidentified.upsert(arrivals.where(F.isnull("person_id"))))
-    action = F.when(F.isnull("arrival_id"), "kept").when(F.col("in_first_load"), "updated").otherwise("inserted")
+    action = F.when(F.isnull("arrival_id"), "kept").when(F.col("in_first_load") > 0, "updated").otherwise("inserted")
     return table.read().select("person_id", action.alias("action"), "arrival_id", *RECORD_COLUMNS)
-
-
-def _current_versions(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["person_id"], VERSION_ORDER, in_first_load=F.max("in_first_load"))

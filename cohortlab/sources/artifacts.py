@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import map_together
+from cohortlab.runtime.session import set_where_unset
 
 # A table, or a function that builds it where building already runs Spark jobs.
 PendingTable = DataFrame | Callable[[], DataFrame]
 
+# A task that meets only a few partitions writes them side by side instead of sorting its rows first.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as Parquet and return the stored copy, so that later steps do not recompute it."""
+    if partition_by:
+        set_where_unset(frame.sparkSession, PARTITIONED_WRITE_SETTINGS)
     frame.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -33,7 +39,8 @@ def write_tables(spark: SparkSession, tables: Mapping[str, PendingTable], output
 
 def write_document(spark: SparkSession, document: Any, path: str) -> None:
     """Store a few model parameters as one line of JSON, on any file system that Spark can write to."""
-    small_table(spark, [(json.dumps(document),)], "value string").write.mode("overwrite").text(path)
+    writer = small_table(spark, [(json.dumps(document),)], "value string").write.mode("overwrite")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").text(path)
 
 
 def read_document(spark: SparkSession, path: str) -> Any:

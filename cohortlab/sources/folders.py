@@ -27,10 +27,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def _completion_markers(spark: SparkSession, path: str):
+    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
+    return file_system.globStatus(markers) or []
+
+
 def completed_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path`` that Spark finished writing."""
-    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+    return [marker.getPath().getParent().getName() for marker in _completion_markers(spark, path)]
+
+
+def newest_completed(spark: SparkSession, path: str) -> str | None:
+    """The last of ``completed_folders``, if there is any."""
+    markers = _completion_markers(spark, path)
+    return markers[len(markers) - 1].getPath().getParent().getName() if markers else None
 
 
 def read_if_written(spark: SparkSession, path: str, columns: str) -> DataFrame:

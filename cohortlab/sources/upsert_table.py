@@ -2,93 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlab.operators.relational import latest_per_key, union_all
+from cohortlab.runtime.bounded import small_table
 from cohortlab.sources import folders
+from cohortlab.sources.artifacts import read_document, write_document, write_table
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+BUCKET = "key_bucket"
+BUCKETS = 16
 
-# Pending changes are folded into a new snapshot once they reach either limit.
-MAX_PENDING_FOLDERS = 32
+# A bucket is rewritten once its changes reach this share of it. Until then, many small ones are only joined into one.
 MAX_PENDING_SHARE = 0.25
+MAX_PENDING_PARTS = 16
+
+
+class Part(NamedTuple):
+    """The rows that one version wrote for one bucket."""
+
+    folder: str
+    size: int
+
+
+class State(NamedTuple):
+    """A version of the table: for each bucket its base, followed by the changes written since."""
+
+    version: int
+    columns: str
+    buckets: list[list[Part]]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Numbered folders under ``path``: the newest full snapshot and the changes written since.
+    """Rows under ``path`` in hash buckets of their non-null ``key``.
 
-    ``merge`` reduces any rows to one per key and must not depend on how they are ordered or batched.
-    A folder counts only once Spark has completed it and is never changed afterwards, so a job that
-    stops halfway leaves the table as it was. There must be one writer at a time.
+    A key's current row is its last by ``order``, nulls first, with the ``summed`` columns added up over all its
+    rows. Each version writes a new folder and then notes the live parts in ``log``. Nothing is changed
+    afterwards, so a job that stops halfway leaves the table as it was. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     key: str
-    merge: Callable[[DataFrame], DataFrame]
+    order: Sequence[str]
+    summed: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return folders.newest_completed(self.spark, f"{self.path}/log") is not None
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, which already hold each key once."""
         if self.exists():
             raise FileExistsError(f"There already is a table at {self.path}")
-        self._write(rows, 0, SNAPSHOT)
+        self._commit(rows, 0, [[]] * BUCKETS)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply ``changes`` as the next version, or as ``version`` unless the table already has that one."""
-        live = self._live_folders()
-        newest = int(live[-1].partition("-")[0]) if live else -1
-        version = newest + 1 if version is None else version
-        if version <= newest:
+        state = self._state() if self.exists() else State(-1, "", [[]] * BUCKETS)
+        version = state.version + 1 if version is None else version
+        if version <= state.version:
             return
-        if not live:
-            self._write(self.merge(changes), version, SNAPSHOT)
-        elif self._needs_snapshot(live):
-            pending = self._read(live[1:]).unionByName(changes)
-            self._write(self._apply(self._read(live[:1]), pending), version, SNAPSHOT)
-        else:
-            self._write(self.merge(changes), version, CHANGES)
+        kept = [_left_alone(parts) for parts in state.buckets]
+        if due := [part for parts, own in zip(state.buckets, kept, strict=True) for part in parts[len(own) :]]:
+            changes = changes.unionByName(self._read(state, due))
+        self._commit(self._merge(changes), version, kept)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_folders()
-        if not live:
+        """The current row of every key. Each base is read in full once, and is joined only if it has changes."""
+        if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
-        snapshot = self._read(live[:1])
-        return self._apply(snapshot, self._read(live[1:])) if live[1:] else snapshot
+        state = self._state()
+        settled = self._read(state, (parts[0] for parts in state.buckets if len(parts) == 1))
+        if not (changed := [parts for parts in state.buckets if len(parts) > 1]):
+            return settled
+        bases = self._read(state, (parts[0] for parts in changed))
+        changes = self._read(state, (part for parts in changed for part in parts[1:]))
+        if any(len(parts) > 2 for parts in changed):
+            changes = self._merge(changes)
+        inserted = changes.join(bases.select(self.key), self.key, "left_anti")
+        return union_all([settled, self._updated(bases, changes), inserted])
 
     def superseded(self) -> list[str]:
-        """The folders that the table no longer needs, for its owner to archive or delete."""
-        completed = folders.completed_folders(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in completed[: _last_snapshot(completed)]]
-
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only the rows of changed keys are merged; the rest of the snapshot passes through."""
-        changed = changes.select(self.key).distinct()
-        contested = snapshot.join(changed, self.key, "left_semi").unionByName(changes)
-        return snapshot.join(changed, self.key, "left_anti").unionByName(self.merge(contested))
-
-    def _needs_snapshot(self, live: list[str]) -> bool:
-        snapshot, *pending = (folders.size_in_bytes(self.spark, f"{self.path}/{name}") for name in live)
-        return len(pending) >= MAX_PENDING_FOLDERS or sum(pending) > MAX_PENDING_SHARE * snapshot
-
-    def _live_folders(self) -> list[str]:
-        completed = folders.completed_folders(self.spark, self.path)
-        return completed[_last_snapshot(completed) :]
-
-    def _read(self, names: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:010d}-{kind}"
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
-
-
-def _last_snapshot(names: list[str]) -> int:
-    return max((index for index, name in enumerate(names) if name.endswith(SNAPSHOT)), default=0)
+        """The versions' folders that the table no longer needs, for its owner to archive or delete."""
+        live = {part.folder.partition("/")[0] for parts in self._state().buckets for part in parts}
+        versions = folders.completed_folders(self.spark, f"{self.path}/log")
+        return [f"{self.path}/{name}" for name in versions if name not in live]
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.order, **{name: F.sum(name) for name in self.summed})
+
+    def _updated(self, bases: DataFrame, changes: DataFrame) -> DataFrame:
+        old, new = F.col("old"), F.col("new")
+        pairs = bases.select(self.key, F.struct(*bases.columns).alias("old")).join(
+            changes.select(self.key, F.struct(*bases.columns).alias("new")), self.key, "left"
+        )
+        old_order, new_order = (F.struct(*(row[name] for name in self.order)) for row in (old, new))
+        winner = F.when(new.isNotNull() & (new_order >= old_order), new).otherwise(old).alias("winner")
+        sums = [(old[name] + F.zeroifnull(new[name])).alias(name) for name in self.summed]
+        columns = (name if name in self.summed else f"winner.{name}" for name in bases.columns)
+        return pairs.select(winner, *sums).select(*columns)
+
+    def _state(self) -> State:
+        name = folders.newest_completed(self.spark, f"{self.path}/log")
+        columns, buckets = read_document(self.spark, f"{self.path}/log/{name}")
+        return State(int(name), columns, [[Part(*part) for part in parts] for parts in buckets])
+
+    def _read(self, state: State, parts: Iterable[Part]) -> DataFrame:
+        if paths := [f"{self.path}/{part.folder}" for part in parts]:
+            return self.spark.read.schema(state.columns).parquet(*paths)
+        return small_table(self.spark, [], state.columns)
+
+    def _commit(self, rows: DataFrame, version: int, kept: list[list[Part]]) -> None:
+        name = f"{version:010d}"
+        write_table(rows.withColumn(BUCKET, F.pmod(F.hash(self.key), len(kept))), f"{self.path}/{name}", [BUCKET])
+        buckets = [list(parts) for parts in kept]
+        for number, parts in enumerate(buckets):
+            folder = f"{name}/{BUCKET}={number}"
+            if folders.exists(self.spark, f"{self.path}/{folder}"):
+                parts.append(Part(folder, folders.size_in_bytes(self.spark, f"{self.path}/{folder}")))
+        columns = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
+        write_document(self.spark, [columns, buckets], f"{self.path}/log/{name}")
+
+
+def _left_alone(parts: list[Part]) -> list[Part]:
+    """The leading parts of a bucket that the next version does not rewrite."""
+    if parts and sum(part.size for part in parts[1:]) > MAX_PENDING_SHARE * parts[0].size:
+        return []
+    return parts[:1] if len(parts) > MAX_PENDING_PARTS else parts

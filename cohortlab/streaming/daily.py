@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,39 +18,51 @@ from cohortlab.operators.categories import answered, count_values, name_at_posit
 from cohortlab.operators.numeric import measured
 from cohortlab.operators.relational import hot_keys
 from cohortlab.operators.score_log import MODEL, valid_scores, with_truth
+from cohortlab.operators.target import classed
 from cohortlab.operators.target_profiles import TargetProfiles
+from cohortlab.runtime.concurrency import run_together
+from cohortlab.runtime.workspace import materialize
 from cohortlab.schema import LABEL, SURVEY_ROLES, TARGET, Roles
-from cohortlab.sources.folders import read_if_written
+from cohortlab.sources.artifacts import write_table
+from cohortlab.sources.folders import exists, read_if_written
 from cohortlab.streaming.feeds import first_copies, in_batches, start
 
 DAY = "day"
+TALLIES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class DailyTable:
-    """A table with a ``day`` column, derived by ``summarize`` from the tallies of all batches so far.
+    """A table partitioned by ``day``, derived by ``summarize`` from running tallies that ``fold`` adds up.
 
-    Each batch stores its own tallies and then rebuilds the months it touched. Both writes replace
-    partitions, so a batch that is repeated after a stop changes nothing, and old months are left alone.
+    A batch folds its own tallies into those of the days it touches and rewrites only these days. Each day's
+    tallies have two slots: a batch reads the one that an earlier batch wrote last and replaces the other. So
+    repeating a batch after a stop changes nothing, and neither work nor storage grows with the number of batches.
     """
 
     name: str
     columns: str
-    summarize: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame] = lambda tallies: tallies
 
     def keep_current(
         self, messages: DataFrame, tally: Callable[[DataFrame], DataFrame], output_dir: str, interval: str | None
     ) -> StreamingQuery:
         """``messages`` is a stream without replays that has ``day``; ``tally`` aggregates one batch of it."""
-        month = F.trunc(DAY, "month")
 
         def refresh(batch: DataFrame, number: int) -> None:
-            tallies = tally(batch).withColumns({"month": month, "batch": F.lit(number)})
-            _replace_partitions(tallies, f"{output_dir}/tallies", ["month", "batch"])
-            touched = batch.agg(F.collect_set(month)).collect()[0][0]
-            so_far = batch.sparkSession.read.schema(tallies.schema).parquet(f"{output_dir}/tallies")
-            summary = self.summarize(so_far.where(F.col("month").isin(touched))).withColumn("month", month)
-            _replace_partitions(summary, f"{output_dir}/{self.name}", ["month"])
+            own, days = tally(batch), batch.agg(F.collect_set(DAY)).first()[0]
+            earlier, slots = _earlier_tallies(own, f"{output_dir}/tallies", days, number)
+            folded = materialize(self.fold(own.unionByName(earlier)))
+            in_few_files = folded.coalesce(1 + folded.count() // TALLIES_PER_TASK)
+            free_slot = F.col(DAY).isin([day for day, slot in slots.items() if slot == 0]).cast("int")
+            stamped = in_few_files.withColumns({"batch": F.lit(number).cast("bigint"), "slot": free_slot})
+            summary = self.summarize(folded).repartition(DAY)
+            run_together(
+                batch.sparkSession,
+                lambda: _replace_partitions(stamped, f"{output_dir}/tallies", [DAY, "slot"]),
+                lambda: _replace_partitions(summary, f"{output_dir}/{self.name}", [DAY]),
+            )
 
         return start(in_batches(messages, refresh), output_dir, interval)
 
@@ -57,6 +70,19 @@ class DailyTable:
         return read_if_written(spark, f"{output_dir}/{self.name}", self.columns)
 
 
+def _earlier_tallies(like: DataFrame, path: str, days: list[date], number: int) -> tuple[DataFrame, dict[date, int]]:
+    """The tallies of ``days`` as they stood before batch ``number``, and their slots. No other day is even listed."""
+    spark = like.sparkSession
+    known = [folder for day in days if exists(spark, folder := f"{path}/{DAY}={day}")]
+    if not known:
+        return like.limit(0), {}
+    schema = like.withColumns({"batch": F.lit(0).cast("bigint"), "slot": F.lit(0)}).schema
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*known).where(F.col("batch") < number)
+    slots = dict(stored.groupBy(DAY).agg(F.max_by("slot", "batch")).collect())
+    newest = F.col(DAY).isin([day for day, slot in slots.items() if slot == 1]).cast("int")
+    return stored.where(F.col("slot") == newest).select(*like.columns), slots
+
+
 def _replace_partitions(frame: DataFrame, path: str, partition_by: list[str]) -> None:
     frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
@@ -81,42 +107,41 @@ def _tally_columns(batch: DataFrame, roles: Roles) -> DataFrame:
     return count_values(batch, roles.categorical, [DAY]).unionByName(moments, allowMissingColumns=True)
 
 
+def _fold_columns(tallies: DataFrame) -> DataFrame:
+    """Add an earlier and a new tally. The variance of both is that within them plus that between their two means."""
+    given = F.sum("given")
+    between = (F.max("mean") - F.min("mean")) ** 2 * ratio(F.min("given"), given) * ratio(F.max("given"), given)
+    return tallies.groupBy(DAY, "column_name", "value").agg(
+        F.sum("n").alias("n"),
+        given.alias("given"),
+        ratio(F.sum(F.col("given") * F.col("mean")), given).alias("mean"),
+        (ratio(F.sum(F.col("given") * F.col("variance")), given) + between).alias("variance"),
+    )
+
+
 def _summarize_columns(tallies: DataFrame) -> DataFrame:
-    """A numeric feature has one tally per batch; its variance is that within plus that between the batches."""
-    batches = F.collect_list(F.when(F.col("given") > 0, F.struct("given", "mean", "variance")))
-    merged = tallies.groupBy(DAY, "column_name").agg(
+    """A numeric feature has one tally a day, a categorical one has one for each value."""
+    return tallies.groupBy(DAY, "column_name").agg(
         F.sum("n").alias("records"),
-        F.ifnull(F.sum("given"), answered()).alias("given"),
-        ratio(F.sum(F.col("given") * F.col("mean")), F.sum("given")).alias("mean"),
-        batches.alias("batches"),
-        F.when(F.count("given") == 0, F.count_distinct("value")).alias("distinct_values"),
-    )
-    squares = F.aggregate(
-        "batches",
-        F.lit(0.0),
-        lambda total, batch: total + batch["given"] * (batch["variance"] + (batch["mean"] - F.col("mean")) ** 2),
-    )
-    return merged.select(
-        DAY,
-        "column_name",
-        "records",
-        (F.col("records") - F.col("given")).alias("missing"),
-        "mean",
-        F.when(F.isnotnull("mean"), F.sqrt(ratio(squares, "given"))).alias("std"),
-        "distinct_values",
+        (F.sum("n") - F.ifnull(F.sum("given"), answered())).alias("missing"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.max("variance")).alias("std"),
+        F.when(F.count("given") == 0, F.count("value")).alias("distinct_values"),
     )
 
 
 COLUMN_PROFILE = DailyTable(
     "column_profile",
     "day date, column_name string, records bigint, missing bigint, mean double, std double, distinct_values bigint",
+    _fold_columns,
     _summarize_columns,
 )
 
 MODEL_METRICS = DailyTable(
     "model_metrics",
     "model_name string, day date, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, f1 double",
-    lambda tallies: metrics.with_rates(_add_up(tallies, [MODEL, DAY], list(metrics.CELLS))),
+    lambda tallies: _add_up(tallies, [MODEL, DAY], list(metrics.CELLS)),
+    metrics.with_rates,
 )
 
 SEGMENT_SIZES = DailyTable(
@@ -140,9 +165,10 @@ def start_model_metrics(
     score_log: DataFrame, persons: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``MODEL_METRICS`` current: each model's confusion counts, accuracy and F1 by day of scoring."""
+    truth = write_table(classed(persons).select("person_id", TARGET), f"{output_dir}/classes")
 
     def tally(batch: DataFrame) -> DataFrame:
-        return metrics.confusion_counts(with_truth(batch, persons, hot_keys(batch, "person_id")), [MODEL, DAY])
+        return metrics.confusion_counts(with_truth(batch, truth, hot_keys(batch, "person_id")), [MODEL, DAY])
 
     entries = first_copies(valid_scores(score_log).withColumn(DAY, F.to_date("scored_at")), "score_id")
     return MODEL_METRICS.keep_current(entries, tally, output_dir, interval)

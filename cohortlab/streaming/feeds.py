@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cohortlab.runtime.session import WIDE_TABLE_SETTINGS, set_where_unset
@@ -59,15 +60,15 @@ def first_copies(messages: DataFrame, key: str) -> DataFrame:
     """Each message of a stream once, however late its replays come. ``key`` is a non-null whole number.
 
     Streaming deduplication combines nothing before its shuffle, so a flood of one message would all go to one
-    task. Copies within each Arrow batch are therefore dropped first.
+    task. Copies within each Arrow batch are therefore dropped first; only the keys go to Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    def is_first(keys: pa.Array) -> pa.Array:
+        flags = np.zeros(len(keys), bool)
+        flags[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(flags)
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates([key])
+    return messages.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key)).dropDuplicates([key])
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:

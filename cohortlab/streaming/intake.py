@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlab.operators.relational import latest_per_key, union_all
+from cohortlab.operators.relational import union_all
 from cohortlab.operators.scorecard import Scorecard
 from cohortlab.plans.corrections import VERSION_ORDER
 from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.runtime.partitions import spread
+from cohortlab.runtime.workspace import cached
 from cohortlab.schema import TARGET
 from cohortlab.sources.artifacts import write_table, write_tables
 from cohortlab.sources.delimited import quarantined
@@ -30,10 +31,10 @@ def start_ingest(
     """Append to ``records``, ``quarantine`` and ``file_counts``. A repeated batch replaces its own partition."""
 
     def append(batch: DataFrame, number: int) -> None:
-        checked = file_format.check(spread(batch))
         records, quarantine = f"records/batch={number}", f"quarantine/batch={number}"
-        tables = {records: file_format.records(checked), quarantine: quarantined(checked)}
-        stored = write_tables(batch.sparkSession, tables, output_dir)
+        with cached(file_format.check(spread(batch))) as checked:
+            tables = {records: file_format.records(checked), quarantine: quarantined(checked)}
+            stored = write_tables(batch.sparkSession, tables, output_dir)
         counts = _count_by_file(batch, stored[records], stored[quarantine])
         write_table(counts, f"{output_dir}/file_counts/batch={number}")
 
@@ -87,10 +88,7 @@ def latest_records(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _current_table(spark: SparkSession, output_dir: str) -> UpsertTable:
-    def merge(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, ["person_id"], VERSION_ORDER, versions=F.sum("versions"))
-
-    return UpsertTable(spark, f"{output_dir}/current", "person_id", merge)
+    return UpsertTable(spark, f"{output_dir}/current", "person_id", VERSION_ORDER, summed=["versions"])
 
 
 def start_scoring(

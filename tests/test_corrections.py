@@ -3,9 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.relational import latest_per_key
 from cohortlab.plans.corrections import merge_corrections
 from cohortlab.queries.files_sql import MERGE_CORRECTIONS
+from cohortlab.sources import upsert_table
 from cohortlab.sources.tables import read_table
 from cohortlab.sources.upsert_table import UpsertTable
 from tests.support import assert_same_table, run_sql, tuples
@@ -13,7 +13,7 @@ from tests.support import assert_same_table, run_sql, tuples
 
 @pytest.fixture
 def table(spark, tmp_path) -> UpsertTable:
-    return UpsertTable(spark, str(tmp_path), "id", lambda rows: latest_per_key(rows, ["id"], ["version"]))
+    return UpsertTable(spark, str(tmp_path), "id", ["version"])
 
 
 def versions(spark, ids: range, version: int):
@@ -25,7 +25,7 @@ def test_arrivals_may_come_in_any_batches_and_twice(spark, awkward_dir, tmp_path
     for batch in ("arrival_id >= 70", "arrival_id < 30", "arrival_id between 20 and 80", "arrival_id < 30"):
         merged = merge_corrections(persons, arrivals.where(batch), str(tmp_path))
     assert_same_table(merged, run_sql(MERGE_CORRECTIONS, awkward_dir))
-    set_aside = UpsertTable(spark, str(tmp_path / "unidentified"), "arrival_id", lambda rows: rows.distinct()).read()
+    set_aside = UpsertTable(spark, str(tmp_path / "unidentified"), "arrival_id", ["arrival_id"]).read()
     without_person = arrivals.where("person_id is null").select("arrival_id").distinct()
     assert tuples(set_aside.select("arrival_id")) == tuples(without_person)
 
@@ -42,6 +42,22 @@ def test_small_changes_leave_the_snapshot_alone_until_they_add_up(spark, table):
     assert dict(table.read().groupBy("version").count().collect()) == before == {1: 29_995, 2: 5}
 
 
+def test_many_small_batches_rewrite_only_the_bucket_that_they_fill(spark, table, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_PENDING_PARTS", 2)
+    everyone = versions(spark, range(100_000), 0)
+    one_bucket = everyone.where(F.pmod(F.hash("id"), upsert_table.BUCKETS) == 3).withColumn("version", F.lit(9))
+    table.create(everyone)
+    for batch in range(1, 6):
+        table.upsert(versions(spark, range(batch, 40), batch))
+    table.upsert(one_bucket)
+    table.upsert(versions(spark, range(100_000, 100_001), 1))
+
+    written = [spark.read.parquet(f"{table.path}/{version:010d}").count() for version in range(1, 8)]
+    assert max(written[:5]) < 40 and one_bucket.count() < written[6] < one_bucket.count() + 42
+    expected = {key: min(key, 5) * (key < 40) for key in range(100_000)} | dict(one_bucket.collect()) | {100_000: 1}
+    assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     table.upsert(versions(spark, range(10), 1))
     failing = versions(spark, range(10), 2).withColumn("version", F.raise_error(F.lit("disk lost")).cast("int"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from cohortlab.queries import streams, streams_sql
+from cohortlab.schema import Roles
 from cohortlab.sources.tables import TABLE_SCHEMAS
-from cohortlab.streaming import feeds, intake
+from cohortlab.streaming import daily, feeds, intake
 from tests.support import assert_same_table, read_rows, run_sql, tuples, write_rows
 
 FEEDS = {
@@ -50,6 +52,25 @@ def test_restarts_neither_lose_nor_double_anything(spark, awkward_dir, tmp_path,
     assert_same_table(query(spark, str(data_dir), str(output_dir)), expected)
 
 
+def test_small_batches_rewrite_only_their_days_and_fold_their_tallies(spark, awkward_dir, tmp_path):
+    landing, output_dir, template = tmp_path / "landing", tmp_path / "output", read_rows(awkward_dir, "arrivals")[0]
+
+    def land_and_run(*arrivals: tuple[int, int]) -> None:
+        for age, day in arrivals:
+            row = template | {"arrival_id": age, "age": age, "received_at": datetime(2025, 3, day)}
+            write_rows(landing / f"{age}.parquet", "arrivals", [row])
+        feed = feeds.parquet_feed(spark, str(landing), TABLE_SCHEMAS["arrivals"], files_per_batch=1)
+        daily.start_column_profile(feed, str(output_dir), Roles(("age",), ("sex",))).awaitTermination()
+
+    land_and_run((30, 1))
+    first_day = set(output_dir.glob("*/day=2025-03-01/**/*.parquet"))
+    land_and_run((10, 2), (20, 2), (60, 2), (70, 2))
+    assert len(first_day) == 2 and set(output_dir.glob("*/day=2025-03-01/**/*.parquet")) == first_day
+    assert len(list(output_dir.glob("tallies/day=2025-03-02/*/*.parquet"))) == 2
+    ages = daily.COLUMN_PROFILE.read(spark, str(output_dir)).where("column_name = 'age'")
+    assert tuples(ages.select("records", "mean", "std")) == [(1, 30, 0), (4, 40, pytest.approx(650**0.5))]
+
+
 def test_arrivals_without_a_person_are_set_aside_once(spark, awkward_dir, tmp_path):
     streams.stream_latest_records(spark, awkward_dir, str(tmp_path))
     expected = {row["arrival_id"] for row in read_rows(awkward_dir, "arrivals") if row["person_id"] is None}
