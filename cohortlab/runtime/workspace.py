@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import threading
 import uuid
@@ -21,8 +23,8 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder. A cluster without it is
-    an error, because no machine's own disk can stand in for shared storage.
+    A single-machine session without the setting gets a temporary folder, which goes when the program
+    ends. A cluster without it is an error, because no machine's own disk can stand in for shared storage.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -32,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="cohortlab-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not in_use or posixpath.normpath(urlsplit(folder).path) not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
