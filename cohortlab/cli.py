@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from cohortlab.operators.linear import Logistic
 from cohortlab.operators.trees import Boosting, Forest
-from cohortlab.plans.analysis import STEPS, analyze
+from cohortlab.plans.pipeline import STEPS, run_pipeline
 from cohortlab.plans.settings import Settings
 from cohortlab.queries import catalog
 from cohortlab.runtime.session import build_session
+from cohortlab.schema import Roles
 from cohortlab.sources.artifacts import write_table
 from cohortlab.sources.delimited import read_text_lines
 from cohortlab.sources.survey_files import FileFormat
@@ -41,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    _add_analysis_options(command("analyze", _analyze))
+    _add_pipeline_options(command("analyze", _analyze))
 
     query = command("query", _query)
     query.add_argument("name", choices=list(catalog()), metavar="name", help="see the command 'list'")
@@ -57,17 +59,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_analysis_options(parser: argparse.ArgumentParser) -> None:
+def _add_pipeline_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("input", help="a headerless delimited file, or a folder or glob of them")
     parser.add_argument("output_dir", help="folder for the results; a rerun replaces them")
     parser.add_argument("--steps", nargs="*", choices=STEPS, default=STEPS, help="what to do after the inspection")
     parser.add_argument("--separator", default=",", help="the character between fields")
     parser.add_argument("--columns", nargs="+", help="field names, with 'label' among them; types are then inferred")
+    parser.add_argument("--drop", nargs="+", default=[], help="features to leave out of charts, models and segments")
+    parser.add_argument("--forest-rows", type=int, help="fit each forest tree on at most this many drawn records")
     parser.add_argument("--segment-sample", type=int, help="segment only this many records, for a quick trial")
     for flag, default, meaning in [
         ("--seed", Settings.seed, "seed of the split, the folds, the trees and k-means"),
         ("--test-size", Settings.test_size, "share of the classed records that is held out"),
         ("--folds", Settings.folds, "cross-validation folds"),
+        ("--cardinality-limit", Roles.cardinality_limit, "most values that a one-hot encoded feature may have"),
+        ("--max-indicators", Roles.max_indicators, "most indicators for one feature; rarer values share the last"),
         ("--forest-trees", Forest.trees, "trees of the random forest"),
         ("--forest-depth", Forest.max_depth, "their greatest depth"),
         ("--boosting-trees", Boosting.trees, "boosting steps"),
@@ -87,12 +93,13 @@ def _analyze(options: argparse.Namespace) -> None:
         file_format = FileFormat.infer(lines, options.columns, options.separator)
     else:
         file_format = FileFormat(separator=options.separator)
-    forest = Forest(options.forest_trees, options.forest_depth, seed=options.seed)
+    forest = Forest(options.forest_trees, options.forest_depth, options.forest_rows, options.seed)
     boosting = Boosting(
         options.boosting_trees, options.boosting_depth, options.boosting_rate, options.boosting_subsample, options.seed
     )
+    roles = file_format.roles.without(options.drop)
     settings = Settings(
-        roles=file_format.roles,
+        roles=replace(roles, cardinality_limit=options.cardinality_limit, max_indicators=options.max_indicators),
         seed=options.seed,
         test_size=options.test_size,
         folds=options.folds,
@@ -101,7 +108,7 @@ def _analyze(options: argparse.Namespace) -> None:
         segments=options.segments,
         segment_sample=options.segment_sample,
     )
-    for step, result in analyze(lines, options.output_dir, options.steps, settings, file_format).items():
+    for step, result in run_pipeline(lines, options.output_dir, options.steps, settings, file_format).items():
         _show(step, result)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import constant_array
 
-CODES = "codes"
+CODES = "_codes"
 
 # The slot of a value that has no indicator.
 NO_SLOT = -1
@@ -35,7 +35,7 @@ class VectorLayout:
         return self.numbers + sum(self.indicators) + self.shares
 
     def blocks(self) -> tuple[Column, Column, Column]:
-        """The numbers, slots and shares in the column ``codes``."""
+        """The numbers, slots and shares in the column ``CODES``."""
         slots = len(self.indicators)
         return (
             F.slice(CODES, 1, self.numbers),
@@ -44,7 +44,7 @@ class VectorLayout:
         )
 
     def vector(self, numbers: Column | None = None) -> Column:
-        """The full vector of the column ``codes``, optionally with other ``numbers`` in front."""
+        """The full vector of the column ``CODES``, optionally with other ``numbers`` in front."""
         own_numbers, slots, shares = self.blocks()
         # For each feature, the indicators of no slot and of slots 0, 1, 2 and so on.
         patterns = [np.eye(count + 1, count, k=-1).tolist() for count in self.indicators]
@@ -56,7 +56,7 @@ class VectorLayout:
         return F.concat(own_numbers if numbers is None else numbers, F.flatten(indicators), shares)
 
     def unseen(self) -> Column:
-        """How many values in the column ``codes`` have neither an indicator nor a share."""
+        """How many values in the column ``CODES`` have neither an indicator nor a share."""
         _, slots, shares = self.blocks()
         known = F.size(F.array_remove(slots, float(NO_SLOT))) + F.size(F.array_remove(shares, 0.0))
         return len(self.indicators) + self.shares - known

@@ -9,13 +9,15 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import constant_map, field, quoted
 from cohortlab.operators.categories import as_category
 from cohortlab.operators.vocabulary import Category, Vocabulary, row_bytes
 from cohortlab.runtime.concurrency import map_together
+from cohortlab.runtime.workspace import new_folder
+from cohortlab.sources.artifacts import write_table
 
 # The most that is broadcast for one column.
 BROADCAST_BYTES = 16 * 2**20
@@ -65,8 +67,10 @@ class ValueShares:
         oversized = [name for name, values in known.items() if values.size_in_bytes > broadcast_bytes]
         return cls(table, fills, oversized, broadcast_bytes)
 
-    def look_up(self, records: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-        """Add each column's share under its name in ``outputs``; 0 for a value that was never seen.
+    def look_up(
+        self, records: DataFrame, outputs: Mapping[str, str], keep: Sequence[Column | str] = ("*",)
+    ) -> DataFrame:
+        """The columns ``keep``, and each column's share under its name in ``outputs``; 0 for a value never seen.
 
         Of an oversized column only the values that pay for their bytes with their share are broadcast.
         Shares sum to 1, so these fit ``broadcast_bytes``, and every hot value is among them. Only the
@@ -74,9 +78,8 @@ class ValueShares:
         """
         lookups = [_Lookup(name, f"_key_{index}", outputs[name]) for index, name in enumerate(self.fills)]
         value_type = self.table.schema["value"].dataType
-        encoded = records.withColumns(
-            {key: F.ifnull(as_category(field(name), value_type), F.lit(self.fills[name])) for name, key, _ in lookups}
-        )
+        filled = [F.ifnull(as_category(field(name), value_type), F.lit(fill)) for name, fill in self.fills.items()]
+        encoded = records.select(*keep, *(value.alias(own.key) for value, own in zip(filled, lookups, strict=True)))
         for name, key, output in lookups:
             shares = self._shares_of(name)
             if name in self.oversized:
@@ -91,10 +94,13 @@ class ValueShares:
         return self.table.where(F.col("column_name") == column).select("value", "share")
 
     def _join_rare_values(self, encoded: DataFrame, lookups: Sequence[_Lookup]) -> DataFrame:
-        is_open = reduce(or_, (F.isnull(lookup.output) for lookup in lookups))
+        """The records are computed once and stored in two parts, of which only the open one is shuffled."""
+        lacks_a_share = reduce(or_, (F.isnull(lookup.output) for lookup in lookups)).cast("int")
+        folder = new_folder(encoded.sparkSession, "rare-values")
+        parts, is_open = write_table(encoded.withColumn("_open", lacks_a_share), folder, ["_open"]), F.col("_open") == 1
         # A record may be open for one column and hold the hot value of another; its rare value spreads it out.
         scattered = F.xxhash64(*(lookup.key for lookup in lookups))
-        rest = encoded.where(is_open)
+        rest = parts.where(is_open)
         for name, key, output in lookups:
             route = F.when(F.isnull(output), F.xxhash64(key)).otherwise(scattered)
             matches = (F.col(key) == F.col("_value")) & (route == F.xxhash64("_value"))
@@ -103,7 +109,7 @@ class ValueShares:
                 .withColumn(output, F.coalesce(output, "_share"))
                 .drop("_value", "_share")
             )
-        return encoded.where(~is_open).unionByName(rest)
+        return parts.where(~is_open).unionByName(rest).drop("_open")
 
 
 def frequency_encode(

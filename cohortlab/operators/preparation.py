@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from cohortlab.operators.one_hot import Indicators, find_slots
 from cohortlab.operators.vocabulary import Vocabulary
 from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import run_together
-from cohortlab.schema import CARDINALITY_LIMIT, SURVEY_ROLES, Roles
+from cohortlab.schema import SURVEY_ROLES, Roles
 from cohortlab.sources.artifacts import read_document, write_document, write_table
 
 FEATURES_COLUMN = "features"
@@ -49,26 +50,20 @@ class Preparation:
 
     @classmethod
     def fit(
-        cls,
-        records: DataFrame,
-        roles: Roles = SURVEY_ROLES,
-        cardinality_limit: int = CARDINALITY_LIMIT,
-        max_indicators: int = CARDINALITY_LIMIT,
-        broadcast_bytes: int = BROADCAST_BYTES,
+        cls, records: DataFrame, roles: Roles = SURVEY_ROLES, broadcast_bytes: int = BROADCAST_BYTES
     ) -> Preparation:
         """Learn from all ``records``, unweighted, in one scan of the numbers and one of the text.
 
-        Categorical features with at most ``cardinality_limit`` values get up to ``max_indicators``
-        indicators, the others a share. Features without any value are dropped.
+        Features without any value are dropped.
         """
         scalings, vocabulary = run_together(
             records.sparkSession,
             lambda: fit_scalings(records, roles.numeric),
-            lambda: Vocabulary.learn(records, roles.categorical, leaders=cardinality_limit),
+            lambda: Vocabulary.learn(records, roles.categorical, leaders=roles.cardinality_limit),
         )
-        few = vocabulary.low_cardinality(cardinality_limit)
+        few = vocabulary.low_cardinality(roles.cardinality_limit)
         many = [name for name in vocabulary.columns if name not in few]
-        indicators = [Indicators.from_values(name, values, max_indicators) for name, values in few.items()]
+        indicators = [Indicators.from_values(name, values, roles.max_indicators) for name, values in few.items()]
         return cls(scalings, indicators, ValueShares.from_vocabulary(vocabulary, many, broadcast_bytes))
 
     @property
@@ -104,21 +99,27 @@ class Preparation:
         slots = [len(encoding.slots) for encoding in self.indicators]
         return VectorLayout(len(self.scalings), slots, len(self.shares.fills))
 
-    def encode(self, records: DataFrame) -> DataFrame:
-        """Add ``codes``, the compact form of the vector. A value never seen in fitting drops no record."""
+    def column_kinds(self) -> DataFrame:
+        """Each used column's ``kind`` (numeric, one_hot or frequency) and its ``width`` in the vector."""
+        widths = Counter((feature.column_name, feature.kind) for feature in self.features)
+        rows = [(*column, width) for column, width in widths.items()]
+        return small_table(self.spark, rows, "column_name string, kind string, width int")
+
+    def encode(self, records: DataFrame, keep: Sequence[Column | str] = ("*",)) -> DataFrame:
+        """The columns ``keep`` and ``CODES``, the compact form of the vector. An unseen value drops no record."""
         outputs = {name: f"_share_{index}" for index, name in enumerate(self.shares.fills)}
         # The first two blocks are packed before the joins, which then carry one array instead of many fields.
-        packed = records.withColumn(CODES, F.concat(standardized(self.scalings), find_slots(self.indicators)))
+        packed = F.concat(standardized(self.scalings), find_slots(self.indicators)).alias(CODES)
         codes = F.concat(CODES, F.array(*outputs.values()))
-        return self.shares.look_up(packed, outputs).withColumn(CODES, codes).drop(*outputs.values())
+        return self.shares.look_up(records, outputs, [*keep, packed]).withColumn(CODES, codes).drop(*outputs.values())
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        """Add ``features``, an array of doubles, and ``unseen``, the number of values never seen in fitting.
+    def transform(self, records: DataFrame, keep: Sequence[Column | str] = ("*",)) -> DataFrame:
+        """The columns ``keep``, ``features`` (an array of doubles) and ``unseen``, the values never seen in fitting.
 
         Such a value gives all-zero indicators or a share of 0.
         """
         outputs = {FEATURES_COLUMN: self.layout.vector(), UNSEEN_COLUMN: self.layout.unseen()}
-        return self.encode(records).withColumns(outputs).drop(CODES)
+        return self.encode(records, keep).withColumns(outputs).drop(CODES)
 
     def save(self, path: str) -> None:
         """Store everything that ``load`` needs, and the readable dictionary, under ``path``."""

@@ -38,11 +38,11 @@ CHARTED_FEATURES = (
     "capital_losses",
 )
 
-# The standard recommendation for each marketing tier.
+# How to spend a campaign's budget on each tier, unless the caller has advice of its own.
 TIER_ADVICE = {
-    "premium": "Premium targeting - offer luxury goods, investment services, career development programs",
-    "mid": "Mid-tier targeting - offer quality products with value proposition, skill-building opportunities",
-    "value": "Value-focused marketing - target with deals, essentials, budget-friendly products",
+    "premium": "High earners are common enough here to address the whole segment.",
+    "mid": "Rank the members by their income score and address only the top of the list.",
+    "value": "High earners are too rare to search for; keep to channels with a low cost per contact.",
 }
 
 
@@ -188,6 +188,11 @@ def inertia(records: DataFrame, by: str, coordinates: Sequence[Column]) -> DataF
     return with_totals(groups, total_inertia=F.sum("inertia"))
 
 
+def plane() -> list[Column]:
+    """A point's first two coordinates, ``pc1`` and ``pc2``; null where it has fewer."""
+    return [F.get(POINT, 0).alias("pc1"), F.get(POINT, 1).alias("pc2")]
+
+
 def on_grid(points: DataFrame, cells: int = 50) -> DataFrame:
     """Add ``cell_x`` and ``cell_y``: equal cells over the range of the points' first two coordinates.
 

@@ -46,6 +46,11 @@ def stratified_split(
     records: DataFrame, key: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``side`` to classed records: ``ceil(n * test_size)`` are ``test``, in the classes' proportion."""
+    return records.withColumn(SIDE, side_of(records, key, test_size, seed))
+
+
+def side_of(records: DataFrame, key: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> Column:
+    """The side of ``stratified_split`` as an expression, for records that may have a column of that name."""
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie strictly between 0 and 1, not {test_size}.")
 
@@ -59,8 +64,7 @@ def stratified_split(
             [tested_positives, positives - tested_positives],
         ]
 
-    part = _deal(records, draw(key, "split", seed), quotas)
-    return records.withColumn(SIDE, F.when(part == 0, TEST).otherwise(TRAIN))
+    return F.when(_deal(records, draw(key, "split", seed), quotas) == 0, TEST).otherwise(TRAIN)
 
 
 def on_side(split: DataFrame, side: str) -> DataFrame:
@@ -79,6 +83,11 @@ def split_summary(split: DataFrame) -> DataFrame:
 
 def stratified_folds(records: DataFrame, key: str, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold`` to classed records. Fold sizes differ by at most one, per class and in total."""
+    return records.withColumn(FOLD, fold_of(records, key, folds, seed))
+
+
+def fold_of(records: DataFrame, key: str, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Column:
+    """The fold of ``stratified_folds`` as an expression; null for a record without a class."""
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}.")
 
@@ -90,7 +99,7 @@ def stratified_folds(records: DataFrame, key: str, folds: int = FOLDS, seed: int
         first, both = dealt(negatives), dealt(negatives + positives)
         return [first, [total - taken for total, taken in zip(both, first, strict=True)]]
 
-    return records.withColumn(FOLD, _deal(records, draw(key, "folds", seed), quotas))
+    return F.when(F.isnotnull(TARGET), _deal(records, draw(key, "folds", seed), quotas))
 
 
 def fixed_size_sample(

@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame
 
 from cohortlab.functions.codes import VectorLayout
 
+KEY = "_example_key"
 PROBABILITY = "probability"
 
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` cached records with ``codes``, ``income_label`` and ``weight``.
-
-    ``sharing`` is the number of fits that use the cluster at the same time.
-    """
+    """``rows`` cached records with a unique ``KEY``, their codes, ``income_label`` and ``weight``."""
 
     frame: DataFrame
     rows: int
     layout: VectorLayout
-    sharing: int = 1
 
 
 class Classifier(Protocol):
@@ -34,7 +31,7 @@ class Classifier(Protocol):
         """Each feature's share of the impurity reduction; ``None`` for a model without trees."""
 
     def score(self, encoded: DataFrame, layout: VectorLayout) -> DataFrame:
-        """Add the ``probability`` of class 1 to records with ``codes``."""
+        """Add the ``probability`` of class 1 to encoded records."""
 
     def save(self, path: str) -> dict:
         """Write any bulky parts under ``path`` and return the parameters that ``load`` needs."""

@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.codes import VectorLayout
-from cohortlab.operators.training import PROBABILITY, Examples
+from cohortlab.functions.columns import constant_array
+from cohortlab.functions.vectors import to_matrix
+from cohortlab.operators.splits import unit_draw
+from cohortlab.operators.training import KEY, PROBABILITY, Examples
 from cohortlab.runtime.concurrency import map_together
-from cohortlab.runtime.partitions import tasks_for_vectors
+from cohortlab.runtime.partitions import MAX_VECTORS_PER_TASK, tasks_for_vectors
 from cohortlab.runtime.workspace import materialize
 from cohortlab.schema import DEFAULT_SEED, TARGET, WEIGHT
 
@@ -29,36 +32,69 @@ TreeModel = GBTClassificationModel | RandomForestClassificationModel
 MODEL_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)}
 
 TREE_INPUT = "_tree_input"
-STEPS_PER_DEVIATION = 16
-TREES_PER_FIT = 50
+TREES_PER_FIT = 40
+MAX_BINS = 128
 
-_SHARED_PARAMETERS = {"featuresCol": TREE_INPUT, "labelCol": TARGET, "weightCol": WEIGHT, "maxBins": 128}
+# Like MLlib's own, the candidate thresholds are found on a sample; the trees then learn from all records.
+THRESHOLD_SAMPLE = 50_000
 
+_SHARED_PARAMETERS = {"featuresCol": TREE_INPUT, "labelCol": TARGET, "weightCol": WEIGHT, "maxBins": MAX_BINS}
 
-def _tree_input(layout: VectorLayout) -> Column:
-    """The feature vector with its numbers put on a grid that widens towards the tails.
+# For each numeric feature the values at which trees may split it; none if they may split it anywhere.
+Thresholds = Sequence[Sequence[float]]
 
-    MLlib looks for splits at quantiles. In a money field that is nearly always 0 these all fall just
-    above 0, which hides the large amounts. On the grid there are few enough values for it to try all.
+
+def _find_thresholds(examples: Examples) -> Thresholds:
+    """Candidate splits for the features that have more values than MLlib has bins.
+
+    MLlib would put them all at quantiles of the records. In a money field that is nearly always 0 these fall
+    just above 0, which hides the large amounts. So half of them go to quantiles of the distinct values.
+    Both depend on ranks alone, so no outlier can move them.
     """
-    numbers, _, _ = layout.blocks()
-    return array_to_vector(layout.vector(F.transform(numbers, lambda z: F.rint(F.asinh(z) * STEPS_PER_DEVIATION))))
+    drawn = examples.frame.where(unit_draw(KEY, "thresholds", DEFAULT_SEED) * examples.rows <= THRESHOLD_SAMPLE)
+    numbers = to_matrix(drawn.select(examples.layout.blocks()[0]).toArrow()[0])
+    shares = np.arange(1, MAX_BINS // 2) / (MAX_BINS // 2)
+
+    def by_rank(values: np.ndarray) -> list[float]:
+        distinct = np.unique(values)
+        if len(distinct) <= MAX_BINS:
+            return []
+        return np.union1d(*(np.quantile(among, shares, method="lower") for among in (values, distinct))).tolist()
+
+    return [by_rank(values) for values in numbers.T]
+
+
+def _tree_input(layout: VectorLayout, thresholds: Thresholds) -> Column:
+    """The feature vector, in which a number that has thresholds is given as how many of them it exceeds."""
+    strides = constant_array([MAX_BINS >> halving for halving in range(1, MAX_BINS.bit_length())], "int")
 
+    def located(number: Column, own: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(own, passed + stride - 1) < number, passed + stride).otherwise(passed)
 
-def _training_table(examples: Examples) -> DataFrame:
-    """The examples as sparse MLlib vectors, checkpointed.
+        return F.when(F.size(own) == 0, number).otherwise(F.aggregate(strides, F.lit(0), advance))
 
-    MLlib reads its input several times and sends that input's lineage along with each of its thousands of stages.
+    numbers = F.zip_with(layout.blocks()[0], constant_array(thresholds, "array<double>"), located)
+    return array_to_vector(layout.vector(numbers))
+
+
+def _training_table(examples: Examples, thresholds: Thresholds, tasks: int) -> DataFrame:
+    """The examples as sparse MLlib vectors, partitioned and ordered by their key, and checkpointed.
+
+    MLlib draws its random numbers partition by partition, so this layout gives the same trees on any cluster.
+    It also sends its input's lineage along with each of its thousands of stages, hence the checkpoint.
     """
     # Declaring the width and both classes saves scans, and keeps two probabilities where a class is absent.
     of_known_width = {"ml_attr": {"num_attrs": examples.layout.width}}
     of_two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     dense = examples.frame.select(
-        _tree_input(examples.layout).alias("dense", metadata=of_known_width),
+        KEY,
+        _tree_input(examples.layout, thresholds).alias("dense", metadata=of_known_width),
         F.col(TARGET).cast("double").alias(TARGET, metadata=of_two_classes),
         WEIGHT,
     )
-    return materialize(VectorAssembler(inputCols=["dense"], outputCol=TREE_INPUT).transform(dense).drop("dense"))
+    sparse = VectorAssembler(inputCols=["dense"], outputCol=TREE_INPUT).transform(dense).drop("dense")
+    return materialize(sparse.repartition(tasks, KEY).sortWithinPartitions(KEY).drop(KEY))
 
 
 @dataclass(frozen=True)
@@ -66,6 +102,7 @@ class TreeClassifier:
     """One or more MLlib ensembles, each with a say in proportion to its number of trees."""
 
     parts: Sequence[TreeModel]
+    thresholds: Thresholds
 
     @property
     def _sizes(self) -> list[int]:
@@ -77,7 +114,7 @@ class TreeClassifier:
         return np.average(shares, axis=0, weights=self._sizes).tolist()
 
     def score(self, encoded: DataFrame, layout: VectorLayout) -> DataFrame:
-        scored = encoded.withColumn(TREE_INPUT, _tree_input(layout))
+        scored = encoded.withColumn(TREE_INPUT, _tree_input(layout, self.thresholds))
         outputs = [f"_part_{index}" for index in range(len(self.parts))]
         for part, output in zip(self.parts, outputs, strict=True):
             scored = part.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(output).transform(scored)
@@ -87,7 +124,7 @@ class TreeClassifier:
     def save(self, path: str) -> dict:
         for index, part in enumerate(self.parts):
             part.write().overwrite().save(f"{path}/trees_{index}")
-        return {"parts": [type(part).__name__ for part in self.parts]}
+        return {"parts": [type(part).__name__ for part in self.parts], "thresholds": self.thresholds}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, parameters: dict) -> TreeClassifier:
@@ -95,16 +132,20 @@ class TreeClassifier:
             MODEL_TYPES[kind].read().session(spark).load(f"{path}/trees_{index}")
             for index, kind in enumerate(parameters["parts"])
         ]
-        return cls(parts)
+        return cls(parts, parameters["thresholds"])
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. ``min_leaf_share`` of the total weight bounds a tree's size however large the data."""
+    """A random forest whose trees stop only at ``max_depth`` or at a pure leaf.
+
+    Such trees grow with the data. Where they would outgrow the application's memory, ``rows_per_tree`` bounds
+    the bootstrap sample of labelled records that each is fitted on; by default it is as large as the table.
+    """
 
     trees: int = 300
     max_depth: int = 20
-    min_leaf_share: float = 0.0002
+    rows_per_tree: int | None = None
     seed: int = DEFAULT_SEED
     balanced: bool = True
     name: str = "Random Forest"
@@ -113,16 +154,16 @@ class Forest:
         """Trees are independent, so they are grown in concurrent groups, each from all the examples.
 
         MLlib prepares every level of a fit on one thread; with several fits the executors do not wait for it.
+        Each task sends histograms for all open nodes, so a fit gets as few tasks as memory allows.
         """
-        spark = examples.frame.sparkSession
-        fits = math.ceil(self.trees / TREES_PER_FIT)
-        table = _training_table(examples).coalesce(tasks_for_vectors(spark, examples.rows, examples.sharing * fits))
+        fits, thresholds = math.ceil(self.trees / TREES_PER_FIT), _find_thresholds(examples)
+        table = _training_table(examples, thresholds, math.ceil(examples.rows / MAX_VECTORS_PER_TASK))
 
         def grow(index: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
                 numTrees=len(range(index, self.trees, fits)),
                 maxDepth=self.max_depth,
-                minWeightFractionPerNode=self.min_leaf_share,
+                subsamplingRate=min(1.0, (self.rows_per_tree or examples.rows) / examples.rows),
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 # MLlib adds the partition number to the seed, so the groups' seeds lie far apart.
@@ -130,7 +171,7 @@ class Forest:
                 **_SHARED_PARAMETERS,
             ).fit(table)
 
-        return TreeClassifier(map_together(spark, grow, range(fits)))
+        return TreeClassifier(map_together(table.sparkSession, grow, range(fits)), thresholds)
 
 
 @dataclass(frozen=True)
@@ -146,6 +187,7 @@ class Boosting:
     name: str = "Gradient Boosting"
 
     def fit(self, examples: Examples) -> TreeClassifier:
+        thresholds = _find_thresholds(examples)
         model = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.max_depth,
@@ -153,5 +195,5 @@ class Boosting:
             subsamplingRate=self.subsample,
             seed=self.seed,
             **_SHARED_PARAMETERS,
-        ).fit(_training_table(examples))
-        return TreeClassifier([model])
+        ).fit(_training_table(examples, thresholds, tasks_for_vectors(examples.rows)))
+        return TreeClassifier([model], thresholds)

@@ -15,10 +15,11 @@ from cohortlab.operators.training import Learner
 from cohortlab.operators.validation import holdout_quality
 from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import map_together
+from cohortlab.runtime.workspace import new_folder
 from cohortlab.schema import LABEL, WEIGHT, Roles
 from cohortlab.sources import partner_files
-from cohortlab.sources.artifacts import write_tables
-from cohortlab.sources.delimited import LINE_ID, quarantined
+from cohortlab.sources.artifacts import write_table, write_tables
+from cohortlab.sources.delimited import LINE_ID, REASON, quarantined
 from cohortlab.sources.inference import infer_columns
 
 
@@ -31,15 +32,24 @@ class Extracts:
 
 
 def load_extracts(lines: DataFrame, layouts: DataFrame, output_dir: str) -> Extracts:
-    """Infer each layout's column types, then write ``layout_<id>`` for each, and the ``quarantine``."""
+    """Infer each layout's column types, then write ``layout_<id>`` for each, and the ``quarantine``.
+
+    The lines are split once and staged by layout, so each table reads only its own.
+    """
     spark = lines.sparkSession
     known = partner_files.collect_layouts(layouts)
-    checked = partner_files.check(lines, known)
-    loaded = partner_files.loaded_answers(checked)
-    inferred = infer_columns(loaded, {layout.layout_id: layout.column_names for layout in known})
+    split = partner_files.with_answers(partner_files.check(lines, known))
+    by_table = split.withColumn("table", F.when(F.isnull(REASON), F.col("layout_id")))
+    staged, table = write_table(by_table, new_folder(spark, "extracts"), ["table"]), F.col("table")
+    names = {layout.layout_id: layout.column_names for layout in known}
+    inferred = infer_columns(staged.where(table.isNotNull()), names)
 
-    typed = {f"layout_{layout}": partner_files.typed_records(loaded, layout, inferred[layout]) for layout in inferred}
-    stored = write_tables(spark, {**typed, "quarantine": quarantined(checked)}, output_dir)
+    typed = {
+        f"layout_{layout}": partner_files.typed_records(staged.where(table == layout), columns)
+        for layout, columns in inferred.items()
+    }
+    quarantine = quarantined(staged.where(table.isNull())).select(*lines.columns, REASON)
+    stored = write_tables(spark, {**typed, "quarantine": quarantine}, output_dir)
     report = small_table(
         spark,
         [
@@ -57,7 +67,7 @@ def baseline_models(spark: SparkSession, tables: dict[int, DataFrame], learner:
     """Split, prepare, train and test on each table that has both classes, with roles taken from its types."""
 
     def baseline(layout: int) -> DataFrame | None:
-        table = tables[layout]
+        table = _with_neutral_names(tables[layout])
         if dict(table.dtypes).get(LABEL) != "string":
             return None
         records = classed(with_class(table))
@@ -81,3 +91,9 @@ def baseline_models(spark: SparkSession, tables: dict[int, DataFrame], learner:
         "layout_id bigint, classed bigint, test_rows bigint, test_positives bigint, weighted boolean, auc_roc double",
     )
     return union_all([no_rows, *(row for row in map_together(spark, baseline, tables) if row is not None)])
+
+
+def _with_neutral_names(table: DataFrame) -> DataFrame:
+    """Features named by position, so that none is mistaken for the class, the side or another working column."""
+    fixed = (LINE_ID, LABEL, WEIGHT)
+    return table.toDF(*(name if name in fixed else f"feature_{at}" for at, name in enumerate(table.columns)))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators import one_hot
 from cohortlab.operators.frequency import frequency_encode
 from cohortlab.operators.numeric import standard_scores
-from cohortlab.operators.preparation import FEATURES_COLUMN, UNSEEN_COLUMN, Preparation, impute
+from cohortlab.operators.preparation import UNSEEN_COLUMN, Preparation, impute
 from cohortlab.operators.relational import without_replays
 from cohortlab.runtime.partitions import spread
 from cohortlab.runtime.workspace import new_folder
-from cohortlab.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from cohortlab.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, SURVEY_ROLES
 from cohortlab.sources.artifacts import write_table
 from cohortlab.sources.tables import read_table
 
@@ -26,6 +30,9 @@ SHARE_COLUMNS = {
     "country_of_birth_self": "own_country_share",
 }
 
+# What a model for campaigns should not learn from: protected traits, and the year of the interview.
+SENSITIVE_OR_DATED = ("race", "hispanic_origin", "sex", "survey_year")
+
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person with numeric gaps filled by the median and categorical gaps by the commonest value."""
@@ -74,11 +81,31 @@ def fit_feature_dictionary(spark: SparkSession, data_dir: str, output_dir: str |
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person as one numeric vector."""
     persons = read_table(spark, data_dir, "persons")
-    return Preparation.fit(persons).transform(spread(persons, "person_id")).select("person_id", FEATURES_COLUMN)
+    return Preparation.fit(persons).transform(spread(persons, "person_id"), keep=["person_id"]).drop(UNSEEN_COLUMN)
 
 
 def transform_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival as a vector prepared like the persons', with its number of values they never had."""
     arrivals = without_replays(read_table(spark, data_dir, "arrivals"), "arrival_id", FEATURES)
     preparation = Preparation.fit(read_table(spark, data_dir, "persons"))
-    return preparation.transform(arrivals).select("arrival_id", FEATURES_COLUMN, UNSEEN_COLUMN)
+    return preparation.transform(arrivals, keep=["arrival_id"])
+
+
+def prepare_with_options(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dropped: Collection[str] = SENSITIVE_OR_DATED,
+    cardinality_limit: int = 50,
+    max_indicators: int = 12,
+) -> DataFrame:
+    """Persons and arrivals as vectors under the caller's options; ``column_kinds`` says how each column was encoded."""
+    roles = replace(SURVEY_ROLES.without(dropped), cardinality_limit=cardinality_limit, max_indicators=max_indicators)
+    persons = read_table(spark, data_dir, "persons")
+    preparation = Preparation.fit(persons, roles)
+    write_table(preparation.column_kinds(), f"{output_dir or new_folder(spark, 'features')}/column_kinds")
+
+    stored = spread(persons, "person_id").select(F.lit("persons"), "person_id", *roles.features)
+    arrived = without_replays(read_table(spark, data_dir, "arrivals"), "arrival_id", roles.features)
+    records = stored.union(arrived.select(F.lit("arrivals"), "*")).toDF("origin", "record_id", *roles.features)
+    return preparation.transform(records, keep=["origin", "record_id"]).drop(UNSEEN_COLUMN)

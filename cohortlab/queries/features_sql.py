@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlab.queries.features import SHARE_COLUMNS
+from cohortlab.queries.features import SENSITIVE_OR_DATED, SHARE_COLUMNS
 from cohortlab.queries.shared_sql import ARRIVALS, SCALINGS, cleaned, each, number_cells, standard_cells, text_cells
 from cohortlab.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
@@ -121,3 +121,28 @@ FIT_FEATURE_DICTIONARY = f"WITH {_DICTIONARY} SELECT * FROM dictionary"
 FEATURE_MATRIX = f"SELECT person_id, features FROM ({_vectors('persons', 'person_id')})"
 
 TRANSFORM_NEW_RECORDS = _vectors(ARRIVALS, "arrival_id")
+
+PREPARE_WITH_OPTIONS = f"""
+WITH {_VOCABULARY},
+records AS (
+    SELECT 'persons' AS origin, person_id AS record_id, {", ".join(FEATURES)} FROM persons
+    UNION SELECT 'arrivals', arrival_id, {", ".join(FEATURES)} FROM arrivals),
+slots AS (
+    SELECT field_no, if(cardinality <= 12 OR place <= 11, value, NULL) AS category, list(value) AS held
+    FROM vocabulary WHERE cardinality <= 50 GROUP BY ALL),
+texts AS (
+    SELECT origin, record_id, field_no, column_name, cardinality, coalesce(value, mode) AS value
+    FROM {text_cells("records", "origin, record_id")} NATURAL JOIN modes),
+entries AS (
+    SELECT origin, record_id, 1 AS block, field_no, column_name, NULL AS category,
+           (coalesce(value, fill) - center) / coalesce(deviation, 1) AS entry
+    FROM {number_cells("records", "origin, record_id")} NATURAL JOIN scalings
+    UNION ALL
+    SELECT origin, record_id, 2, field_no, column_name, category, list_contains(held, value)::DOUBLE
+    FROM texts JOIN slots USING (field_no)
+    UNION ALL
+    SELECT origin, record_id, 3, field_no, column_name, NULL, coalesce(filled / vocabulary.records, 0)
+    FROM texts NATURAL LEFT JOIN vocabulary WHERE cardinality > 50)
+SELECT origin, record_id, list(entry ORDER BY block, field_no, category NULLS LAST) AS features
+FROM entries WHERE column_name NOT IN {SENSITIVE_OR_DATED} GROUP BY ALL
+"""

@@ -48,8 +48,7 @@ def pca_projection(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(points, f"{output_dir or new_folder(spark, 'projection')}/coordinates").select(
         KEY,
         F.size(POINT).alias("components"),
-        F.get(POINT, 0).alias("pc1"),
-        F.get(POINT, 1).alias("pc2"),
+        *segments.plane(),
         squared_length(POINT).alias("squared_length"),
     )
 
@@ -107,6 +106,12 @@ def segment_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.grid_counts(_members(spark, data_dir, segments.on_grid(points)), SEGMENT_ID)
 
 
+def segment_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the scatter plots: every member's first two principal coordinates, segment and class."""
+    _, points = Space.fit_and_place(_persons(spark, data_dir), KEY, keep=[TARGET], leading=2)
+    return _members(spark, data_dir, points).select(KEY, SEGMENT_ID, *segments.plane(), TARGET)
+
+
 def segment_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight each segment is: its centroid and sum of squares in standardized numeric features."""
     coordinates = standard_scores(_persons(spark, data_dir), NUMERIC_FEATURES)

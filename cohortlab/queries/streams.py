@@ -16,17 +16,20 @@ from cohortlab.runtime.workspace import new_folder
 from cohortlab.schema import LABEL, NUMERIC_FEATURES, TARGET
 from cohortlab.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from cohortlab.streaming import daily, intake
-from cohortlab.streaming.feeds import parquet_feed
+from cohortlab.streaming.feeds import parquet_feed, text_feed
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_feed(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_ingest_survey_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered lines as they land, and count what became of each file's lines."""
+def stream_ingest_survey_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_files: str | None = None
+) -> DataFrame:
+    """Load delivered lines as they land, in their table or the folder ``text_files``, and count them by file."""
     output_dir = output_dir or new_folder(spark, "stream-ingest")
-    intake.start_ingest(_feed(spark, data_dir, "survey_lines"), output_dir).awaitTermination()
+    lines = text_feed(spark, text_files) if text_files else _feed(spark, data_dir, "survey_lines")
+    intake.start_ingest(lines, output_dir).awaitTermination()
     return intake.file_counts(spark, output_dir)
 
 

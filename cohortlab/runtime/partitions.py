@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 # A task with fewer feature vectors is mostly scheduling; one with more caches over 350 MB of them.
-MIN_VECTORS_PER_TASK = 3_000
+MIN_VECTORS_PER_TASK = 2_500
 MAX_VECTORS_PER_TASK = 250_000
 
 
@@ -20,14 +20,15 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def tasks_for_vectors(spark: SparkSession, rows: int, sharing: int = 1) -> int:
-    """The partition count for vectors that a learner passes over many times, ``sharing`` fits at a time."""
-    cores = spark.sparkContext.defaultParallelism
-    # A fit leaves its cores idle between passes, so fits that share them are each given twice their part.
-    busy_cores = min(cores, math.ceil(2 * cores / sharing), math.ceil(rows / MIN_VECTORS_PER_TASK))
-    return max(1, busy_cores, math.ceil(rows / MAX_VECTORS_PER_TASK))
+def tasks_for_vectors(rows: int) -> int:
+    """The partition count for vectors that a learner passes over many times.
+
+    It follows from the rows alone, so that a seed gives the same model on any cluster. Tasks grow in number
+    and size alike until they are full.
+    """
+    return max(1, math.ceil(math.sqrt(rows / MIN_VECTORS_PER_TASK)), math.ceil(rows / MAX_VECTORS_PER_TASK))
 
 
 def fills_cluster(spark: SparkSession, rows: int) -> bool:
     """Whether one pass over that many vectors has more tasks than there are cores."""
-    return tasks_for_vectors(spark, rows) > spark.sparkContext.defaultParallelism
+    return tasks_for_vectors(rows) > spark.sparkContext.defaultParallelism

@@ -1,9 +1,9 @@
-"""The fields of a survey record and the part each plays in an analysis."""
+"""The fields of a survey record and the part each plays in the jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -70,10 +70,20 @@ NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "decimal", "float", "dou
 
 @dataclass(frozen=True)
 class Roles:
-    """Which columns of a table are numeric features and which are categorical ones."""
+    """Which columns of a table are numeric features and which are categorical ones, and how those are encoded.
+
+    A categorical feature with at most ``cardinality_limit`` values gets up to ``max_indicators`` indicators,
+    the last pooling its rarest values if need be. One with more values is encoded by each value's share.
+    """
 
     numeric: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
+    cardinality_limit: int = CARDINALITY_LIMIT
+    max_indicators: int = CARDINALITY_LIMIT
+
+    def __post_init__(self) -> None:
+        if self.cardinality_limit < 0 or self.max_indicators < 1:
+            raise ValueError("cardinality_limit cannot be negative, and max_indicators must be at least 1.")
 
     @classmethod
     def from_types(cls, types: Iterable[tuple[str, str]], exclude: Iterable[str] = ()) -> Roles:
@@ -92,6 +102,16 @@ class Roles:
     def features(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    def without(self, dropped: Collection[str]) -> Roles:
+        """The same roles with the features ``dropped`` left out."""
+        if unknown := set(dropped) - set(self.features):
+            raise ValueError(f"These are no features, so they cannot be dropped: {sorted(unknown)}.")
+        return replace(
+            self,
+            numeric=tuple(name for name in self.numeric if name not in dropped),
+            categorical=tuple(name for name in self.categorical if name not in dropped),
+        )
+
 
 SURVEY_ROLES = Roles(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 

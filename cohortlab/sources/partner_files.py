@@ -45,28 +45,18 @@ def check(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return delimited.with_evaluated(lines, "fields", F.split("line", shape["pattern"])).withColumn(REASON, reason)
 
 
-def loaded_answers(checked: DataFrame) -> DataFrame:
-    """``line_id``, ``layout_id`` and the cleaned ``answers`` of the loadable lines."""
-    return checked.where(F.isnull(REASON)).select(LINE_ID, "layout_id", delimited.answers("fields").alias("answers"))
+def with_answers(checked: DataFrame) -> DataFrame:
+    """Replace the text and fields of the loadable lines by their cleaned ``answers``; the others keep their text."""
+    is_loadable = F.isnull(REASON)
+    parts = {"answers": F.when(is_loadable, delimited.answers("fields")), "line": F.when(~is_loadable, F.col("line"))}
+    return checked.withColumns(parts).drop("fields")
 
 
-def typed_records(loaded: DataFrame, layout_id: int, columns: Sequence[InferredColumn]) -> DataFrame:
+def typed_records(loaded: DataFrame, columns: Sequence[InferredColumn]) -> DataFrame:
     """One layout's lines as a table with ``line_id`` and the inferred columns."""
-    names = _distinct_names([column.name for column in columns])
+    names = delimited.distinct_names([column.name for column in columns], [LINE_ID])
     values = [
         delimited.typed(F.get("answers", position), column.sql_type).alias(names[position])
         for position, column in enumerate(columns)
     ]
-    return loaded.where(F.col("layout_id") == layout_id).select(LINE_ID, *values)
-
-
-def _distinct_names(names: Sequence[str | None]) -> list[str]:
-    """The names as given, except that a repeated one, which a table cannot hold, gets its position appended."""
-    taken, distinct = {LINE_ID}, []
-    for position, given in enumerate(names, start=1):
-        name = given or "unnamed"
-        while name.lower() in taken:
-            name = f"{name}_{position}"
-        taken.add(name.lower())
-        distinct.append(name)
-    return distinct
+    return loaded.select(LINE_ID, *values)

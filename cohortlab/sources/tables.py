@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.runtime.session import WIDE_TABLE_SETTINGS, set_where_unset
@@ -49,7 +49,7 @@ def existing_input(path: str) -> Iterator[None]:
     """Turn Spark's complaint about a missing ``path`` into a ``FileNotFoundError`` that names it."""
     try:
         yield
-    except AnalysisException as error:
+    except PySparkException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"There is no input at {path}") from None
         raise

@@ -16,6 +16,17 @@ def auc(classes, scores) -> float:
     return float((np.sign(margins).mean() + 1) / 2)
 
 
+def logistic_coefficients(vectors: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The coefficients, without the intercept, that minimize the weighted loss plus half their squares."""
+    inputs, fitted = np.column_stack([vectors, np.ones(len(vectors))]), np.zeros(vectors.shape[1] + 1)
+    penalty = np.diag(np.arange(len(fitted)) < vectors.shape[1])
+    for _ in range(40):
+        probability = np.exp(-np.logaddexp(0, -inputs @ fitted))
+        curvature = penalty + inputs.T * (weights * probability * (1 - probability)) @ inputs
+        fitted -= np.linalg.solve(curvature, penalty @ fitted + inputs.T @ (weights * (probability - classes))) / 2
+    return fitted[:-1]
+
+
 def principal_coordinates(vectors: np.ndarray, share: float = 0.95) -> tuple[np.ndarray, np.ndarray]:
     """The coordinates on the kept components, by singular values, and the variances of all components."""
     centered = vectors - vectors.mean(axis=0)

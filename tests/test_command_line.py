@@ -1,22 +1,28 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from cohortlab.cli import main
 from cohortlab.operators.income_model import IncomeModel
+from cohortlab.operators.linear import Logistic
 from cohortlab.operators.segment_model import SegmentModel
-from cohortlab.plans.analysis import STEPS
+from cohortlab.plans.ingest import ingested_records
+from cohortlab.plans.pipeline import STEPS, headline_figures, run_pipeline
+from cohortlab.plans.settings import Settings
 from cohortlab.queries import files
+from cohortlab.runtime.concurrency import map_together
+from cohortlab.sources.survey_files import FileFormat
 from tests import brute_force
-from tests.support import read_rows, tuples
+from tests.support import assert_same_rows, read_rows, tuples
 
 FEW_TREES = ["--forest-trees", "4", "--forest-depth", "4", "--boosting-trees", "2", "--boosting-depth", "2"]
 
 
 @pytest.fixture(scope="module")
 def results(spark, small_dir, tmp_path_factory):
-    """The output folder of a whole analysis of one text file."""
-    folder = tmp_path_factory.mktemp("analysis")
+    """The output folder of all steps on one text file."""
+    folder = tmp_path_factory.mktemp("pipeline")
     (folder / "input.data").write_bytes("\n".join(row["line"] for row in read_rows(small_dir, "survey_lines")).encode())
     main(["analyze", str(folder / "input.data"), str(folder / "output"), "--folds", "2", "--segments", "3", *FEW_TREES])
     return folder / "output"
@@ -42,7 +48,7 @@ def test_the_comparison_follows_from_the_written_scores(table):
         assert (row.test_rows, row.tp) == (len(own), ((own.score > 0.5) & (own.income_label == 1)).sum())
         assert row.auc_roc == pytest.approx(brute_force.auc(own.income_label, own.score))
         assert row.cv_auc_mean == pytest.approx(folds[folds.model == row.model].auc.mean())
-    assert folds.fold_rows.sum() / 3 + len(scores) / 3 == table("ingest/records").income_label.count()
+    assert folds.fold_rows.sum() / 3 + len(scores) / 3 == table("ingest/lines").income_label.count()
     for name in ("class_reports", "roc_curves", "precision_recall_curves", "chart_curves"):
         assert set(table(f"classification/{name}").model) == set(comparison.model)
 
@@ -52,7 +58,7 @@ def test_the_best_model_is_kept_with_its_reports(spark, results, table):
     assert sorted(table("classification/best_confusion_matrix").n) == sorted([best.tp, best.fp, best.fn, best.tn])
     assert len(table("classification/best_features")) == (0 if best.model == "Logistic Regression" else 20)
     model = IncomeModel.load(spark, str(results / "classification/best_model"))
-    records = spark.read.parquet(str(results / "ingest/records"))
+    records = ingested_records(spark, str(results / "ingest"))
     rescored = dict(model.score(records).select("line_id", "probability").collect())
     tested = table("classification/test_scores").query("model == @best.model")
     assert tested.line_id.map(rescored).tolist() == pytest.approx(tested.score.tolist())
@@ -65,14 +71,16 @@ def test_segments_are_described_and_their_model_is_kept(spark, results, table):
     sizes = {"segment_counts": 9, "numeric_means": 3 * 12, "modes": 3 * 10, "age_histograms": 3 * 40}
     assert {name: len(table(f"segmentation/{name}")) for name in sizes} == sizes
     model = SegmentModel.load(spark, str(results / "segmentation/model"))
-    records = spark.read.parquet(str(results / "ingest/records"))
+    records = ingested_records(spark, str(results / "ingest"))
     placed = dict(model.assign(records).select("line_id", "segment").collect())
     assert members.line_id.map(placed).tolist() == members.segment.tolist()
+    points = dict(model.space.place(records).select("line_id", "point").collect())
+    np.testing.assert_allclose(members[["pc1", "pc2"]], [points[line][:2] for line in members.line_id], atol=1e-9)
 
 
 def test_segmentation_job_sums_up_to_its_input(spark, awkward_dir, tmp_path):
     found = files.segmentation_job(spark, awkward_dir, str(tmp_path)).toPandas().set_index("segment").sort_index()
-    records, members = (spark.read.parquet(str(tmp_path / name)).toPandas() for name in ("records", "members"))
+    records, members = (spark.read.parquet(str(tmp_path / name)).toPandas() for name in ("lines", "members"))
     classed = records.dropna(subset="income_label")
     groups = classed.merge(members[["line_id", "segment"]], how="outer").groupby("segment")
     assert found.index.tolist() == [0, 1, 2, 3] and found["size"].sum() == records.income_label.count()
@@ -84,13 +92,42 @@ def test_segmentation_job_sums_up_to_its_input(spark, awkward_dir, tmp_path):
 
 def test_files_with_their_own_columns_can_be_segmented_on_a_sample(spark, tmp_path):
     # Made-up records.
-    lines = [f"{20 + n % 50};{'abc'[n % 3]};{'50000+.' if n % 50 > 40 else '- 50000.'}" for n in range(200)]
+    lines = [f"{20 + n % 50};{'abc'[n % 3]};{'50000+.' if n % 50 > 40 else '- 50000.'};{n}" for n in range(200)]
     (tmp_path / "input.txt").write_text("\n".join(lines))
-    options = ["--columns", "years (no.)", "it's", "label", "--separator", ";", "--segment-sample", "80"]
+    options = ["--columns", "years (no.)", "it's", "label", "spare", "--separator", ";", "--segment-sample", "80"]
+    options += ["--drop", "spare", "--max-indicators", "2"]
     main(["analyze", str(tmp_path / "input.txt"), str(tmp_path), *options, "--steps", "eda", "segmentation"])
     assert spark.read.parquet(str(tmp_path / "segmentation/members")).count() == 80
     assert {path.name for path in (tmp_path / "eda").iterdir()} == {"class_counts", "correlation"}
     assert not (tmp_path / "classification").exists()
+    used = SegmentModel.load(spark, str(tmp_path / "segmentation/model")).space.preparation.features
+    assert [feature.feature_name for feature in used] == ["years (no.)", "it's_a", "it's_infrequent"]
+
+
+def test_features_named_like_working_columns_give_the_same_results(spark, tmp_path):
+    # Made-up records.
+    values = [(n % 7, n % 3, n % 5, n % 11, n % 2, n % 13, n % 17) for n in range(300)]
+    texts = ["{},x{},{},{},y{},{},".format(*row) + ("50000+." if sum(row) > 27 else "- 50000.") for row in values]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string").checkpoint()
+
+    def figures(names: list[str]) -> list[tuple]:
+        file_format = FileFormat.infer(lines, [*names, "label"])
+        settings = Settings(roles=file_format.roles, folds=2, learners=[Logistic()], candidate_segments=())
+        results = run_pipeline(lines, str(tmp_path / names[0]), STEPS, settings, file_format)
+        assert f"mean_{names[0]}" in results["segmentation"].columns
+        return tuples(headline_figures(results).where("step != 'inspection'"))
+
+    clashing = ["side", "fold", "codes", "point", "segment", "income_label"]
+    assert_same_rows(*map_together(spark, figures, [clashing, list("abcdef")]))
+
+
+def test_the_full_job_reports_the_steps_that_were_chosen(spark, awkward_dir, tmp_path):
+    figures = files.full_pipeline_job(spark, awkward_dir, str(tmp_path), steps=["eda"]).toPandas()
+    assert figures.step.value_counts().to_dict() == {"inspection": 42, "eda": 2}
+    records = ingested_records(spark, str(tmp_path / "ingest")).toPandas()
+    reported = figures.set_index("subject").figure
+    assert reported["class 1"] == records.income_label.sum()
+    assert reported["age"] == pytest.approx(100 * records.age.isna().mean())
 
 
 def test_any_listed_query_can_be_run_by_name(spark, small_dir, tmp_path, capsys):

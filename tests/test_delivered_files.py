@@ -8,12 +8,14 @@ from decimal import Decimal
 
 import pytest
 
-from cohortlab.plans.ingest import ingest
+from cohortlab.operators.profile import first_records
+from cohortlab.plans.ingest import ingest, ingested_records
+from cohortlab.plans.partners import baseline_models
 from cohortlab.queries import files, profiling
 from cohortlab.schema import CATEGORICAL_FEATURES, SURVEY_FIELDS, TARGET, Roles
 from cohortlab.sources.delimited import read_text_lines
 from cohortlab.sources.survey_files import FileFormat
-from tests.support import assert_same_rows, read_rows, tuples
+from tests.support import assert_same_rows, read_rows, settings, tuples
 
 SHORT_FORMAT = FileFormat({"age": "int", "job": "string", "weight": "double", "label": "string"})
 
@@ -65,10 +67,21 @@ def test_text_files_give_the_same_records_as_the_table_of_their_lines(spark, awk
         name, opener = (row["file_name"], open) if row["file_name"] != "f1" else ("f1.gz", gzip.open)
         with opener(tmp_path / "survey_files" / name, "ab") as file:
             file.write(row["line"].encode() + b"\n")
-    from_text = files.ingest_survey_files(spark, str(tmp_path))
+    from_text = files.ingest_survey_files(spark, str(tmp_path), text_files=str(tmp_path / "survey_files"))
     assert tuples(from_text) == tuples(files.ingest_survey_files(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_lines_are_numbered_in_file_order_however_they_are_split(spark, tmp_path, split_bytes):
+    texts = {name: [f"{n}, {name}" for n in range(size)] for name, size in {"a": 7, "b": 0, "c": 400, "d": 90}.items()}
+    for name, lines in texts.items():
+        (tmp_path / f"{name}.data").write_text("\n".join(lines))
+    with settings(spark, files_maxPartitionBytes=split_bytes):
+        numbered = read_text_lines(spark, str(tmp_path))
+        assert dict(numbered.select("line_id", "line").collect()) == dict(enumerate(sum(texts.values(), [])))
+        assert [row.line for row in first_records(numbered, "line_id").collect()] == texts["a"][:5]
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.data"):
         read_text_lines(spark, str(tmp_path / "absent.data"))
@@ -94,7 +107,7 @@ def test_types_of_caller_named_fields_are_inferred(spark):
 def test_inspection_writes_its_reports(spark, small_dir, tmp_path):
     report = files.inspect_survey_files(spark, small_dir, str(tmp_path)).collect()
     stored = {folder.name: spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()}
-    ids = sorted(row.line_id for row in stored["records"].select("line_id").collect())
+    ids = sorted(row.line_id for row in ingested_records(spark, str(tmp_path)).select("line_id").collect())
     shape = (len(ids), 42, sum(row.question_marks for row in report), sum(row.missing > 0 for row in report))
     assert tuples(stored["shape"]) == [shape]
     assert [row.line_id for row in stored["first_records"].collect()] == ids[:5]
@@ -127,3 +140,13 @@ def test_partner_baselines_learn_from_oddly_named_columns(spark, awkward_dir):
     for row in rows:
         assert row.test_rows == -(-row.classed // 5)
         assert row.auc_roc > 0.95
+
+
+def test_partner_features_may_be_named_like_working_columns(spark):
+    features = ["id % 7", "string(id % 3)", "id % 5", "id % 11", "string(id % 2)", "id % 13"]
+    label = f"if({' + '.join(f'int({value})' for value in features)} + id % 17 > 27, '50000+.', '- 50000.')"
+    table = spark.range(600).selectExpr("id", *features, label)
+    names = {1: ["side", "fold", "codes", "point", "segment", TARGET], 2: list("abcdef")}
+    found = baseline_models(spark, {layout: table.toDF("line_id", *own, "label") for layout, own in names.items()})
+    clashing, neutral = tuples(found.drop("layout_id"))
+    assert clashing == neutral and 0.75 < neutral[-1] < 1

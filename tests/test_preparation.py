@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.functions.codes import CODES
 from cohortlab.operators.frequency import ValueShares
 from cohortlab.operators.preparation import Preparation, impute
+from cohortlab.plans.ingest import ingested_records
 from cohortlab.queries import features, files
 from cohortlab.schema import FEATURES, Roles
 from cohortlab.sources.tables import read_table
@@ -42,7 +44,7 @@ def test_shares_too_large_to_broadcast_give_the_same_codes(spark):
 
 def test_rare_values_share_an_indicator_and_unseen_ones_have_none(spark):
     seen = spark.createDataFrame([(value,) for value in "cccbbad"], "kind string")
-    preparation = Preparation.fit(seen, Roles(categorical=("kind",)), max_indicators=3)
+    preparation = Preparation.fit(seen, Roles(categorical=("kind",), max_indicators=3))
     assert [feature.feature_name for feature in preparation.features] == ["kind_b", "kind_c", "kind_infrequent"]
     new = spark.createDataFrame([("a",), (" b",), ("d",), ("?",), ("z",)], "kind string")
     assert {row.kind: (row.features, row.unseen) for row in preparation.transform(new).collect()} == {
@@ -54,6 +56,16 @@ def test_rare_values_share_an_indicator_and_unseen_ones_have_none(spark):
     }
 
 
+def test_the_callers_options_decide_how_each_column_is_encoded(spark, small_dir, tmp_path):
+    dropped = set(FEATURES) - {"age", "education", "country_of_birth_self"}
+    vectors = features.prepare_with_options(spark, small_dir, str(tmp_path), dropped, 25, 4)
+    kinds = [("age", "numeric", 1), ("country_of_birth_self", "frequency", 1), ("education", "one_hot", 4)]
+    assert tuples(spark.read.parquet(str(tmp_path / "column_kinds"))) == kinds
+    assert tuples(vectors.select("origin", F.size("features")).distinct()) == [("arrivals", 6), ("persons", 6)]
+    with pytest.raises(ValueError, match="no features"):
+        features.prepare_with_options(spark, small_dir, dropped=["shoe_size"])
+
+
 def test_a_very_long_category_is_told_from_its_near_copy(spark):
     seen = spark.createDataFrame([("x" * 70_000 + ending,) for ending in "ab"], "kind string")
     encoded = Preparation.fit(seen, Roles(categorical=("kind",))).transform(seen)
@@ -63,7 +75,7 @@ def test_a_very_long_category_is_told_from_its_near_copy(spark):
 def test_codes_expand_to_the_same_vectors_in_spark_and_in_numpy(spark, awkward_dir):
     preparation = Preparation.fit(read_table(spark, awkward_dir, "persons"))
     encoded = preparation.encode(read_table(spark, awkward_dir, "arrivals"))
-    codes, vectors = zip(*encoded.select("codes", preparation.layout.vector()).collect(), strict=True)
+    codes, vectors = zip(*encoded.select(CODES, preparation.layout.vector()).collect(), strict=True)
     assert preparation.layout.expand(np.array(codes)).tolist() == list(vectors)
 
 
@@ -81,8 +93,8 @@ def test_the_legend_names_the_hot_indicators(spark, awkward_dir, tmp_path):
 
 def test_training_sets_are_prepared_from_the_train_side_only(spark, small_dir, tmp_path):
     summary = files.prepare_training_set(spark, small_dir, str(tmp_path)).toPandas()
-    records, unclassed = (spark.read.parquet(str(tmp_path / name)).count() for name in ("records", "unclassed"))
-    assert summary.records.sum() == records - unclassed
+    records, unclassed = ingested_records(spark, str(tmp_path)), spark.read.parquet(str(tmp_path / "unclassed"))
+    assert summary.records.sum() == records.count() - unclassed.count()
     assert summary[summary.side == "test"].records.sum() == -(-summary.records.sum() // 5)
     assert summary.bad_cells.sum() == 0
 

@@ -3,37 +3,27 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators.frequency import ValueShares
 from cohortlab.operators.relational import hot_keys, join_spreading
+from cohortlab.plans.ingest import ingest, parsed_lines
+from cohortlab.plans.partners import load_extracts
 from cohortlab.queries import catalog
 from cohortlab.runtime.bounded import collect_at_most
 from cohortlab.runtime.partitions import spread, tasks_for_vectors
 from cohortlab.runtime.session import set_where_unset
 from cohortlab.runtime.workspace import new_folder, shared_folder
-from cohortlab.sources.tables import TABLE_SCHEMAS
+from cohortlab.sources.tables import TABLE_SCHEMAS, read_table
 from cohortlab.streaming import feeds
-from tests.support import physical_plan, tuples, write_rows
+from tests.support import physical_plan, settings, tuples, write_rows
 
 QUERIES = catalog()
 
 
-@contextmanager
-def settings(spark, **changed):
-    keys = {f"spark.sql.{name.replace('_', '.')}": value for name, value in changed.items()}
-    for key, value in keys.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in keys:
-            spark.conf.unset(key)
-
-
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     facts = spark.range(90_000).selectExpr("id as fact", "if(id % 3 = 0, 7, id) as key")
     lookup = spark.range(0, 90_000).selectExpr("id as key", "id % 2 as detail")
@@ -44,6 +34,48 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     assert max(task_sizes) < 1.6 * sum(task_sizes) / 8
 
 
+def test_what_counts_as_hot_follows_the_number_of_tasks(spark):
+    facts = spark.range(100_000).selectExpr("if(id % 200 = 0, 7, -id) as key")
+    assert hot_keys(facts, "key") == {}
+    with settings(spark, shuffle_partitions="1000"):
+        assert hot_keys(facts, "key") == {7: 20}
+
+
+def counting_reads(frame):
+    """``frame``, and a counter of the rows that jobs read from it."""
+    counter = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), counter
+
+
+def test_delivered_lines_are_read_and_split_once(spark, awkward_dir, tmp_path):
+    survey, partner = (read_table(spark, awkward_dir, name) for name in ("survey_lines", "partner_lines"))
+    assert physical_plan(parsed_lines(survey)).count("split(") == 1
+    lines, reads = counting_reads(survey)
+    ingest(lines, str(tmp_path / "survey")).collect()
+    assert reads.value == survey.count()
+    lines, reads = counting_reads(partner)
+    load_extracts(lines, read_table(spark, awkward_dir, "partner_layouts"), str(tmp_path / "partners"))
+    assert reads.value == partner.count()
+
+
+def test_records_are_read_once_when_their_shares_are_too_large_to_broadcast(spark):
+    frame = spark.range(2000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) as a")
+    shares, (records, reads) = ValueShares.learn(frame, ["a"], broadcast_bytes=1000), counting_reads(frame)
+    assert list(shares.oversized) == ["a"]
+    assert len(shares.look_up(records, {"a": "share"}).collect()) == reads.value == 2000
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_counts", "approx_numeric_quartiles"])
+def test_sketches_do_not_all_meet_in_one_task(spark, small_dir, name):
+    assert "SinglePartition" not in physical_plan(QUERIES[name](spark, small_dir))
+
+
 def test_a_flood_of_replays_is_thinned_before_the_stream_shuffles(spark, tmp_path):
     write_rows(tmp_path / "log" / "a.parquet", "score_log", [{"score_id": min(n, 99)} for n in range(30_000)])
     log = feeds.parquet_feed(spark, str(tmp_path / "log"), TABLE_SCHEMAS["score_log"])
@@ -87,8 +119,8 @@ def test_only_inputs_with_too_few_splits_are_repartitioned(spark):
     assert spread(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == cores
 
 
-def test_training_tasks_grow_in_number_not_in_size(spark):
-    assert [tasks_for_vectors(spark, rows) for rows in (0, 10**10)] == [1, 40_000]
+def test_training_tasks_grow_in_number_not_in_size():
+    assert [tasks_for_vectors(rows) for rows in (0, 10**10)] == [1, 40_000]
 
 
 def test_queries_leave_nothing_cached(spark, awkward_dir):

@@ -9,11 +9,14 @@ from cohortlab.functions.codes import CODES, VectorLayout
 from cohortlab.operators import kmeans
 from cohortlab.operators.matrix import RowMatrix
 from cohortlab.operators.pca import Components
+from cohortlab.operators.segment_model import Space
 from cohortlab.operators.silhouette import silhouettes
+from cohortlab.operators.target import with_class
 from cohortlab.queries import features, segmentation
+from cohortlab.sources.tables import read_table
 from tests import brute_force
 from tests.awkward_tables import CENTERS
-from tests.support import read_rows, tuples, write_data_dir
+from tests.support import assert_same_rows, read_rows, tuples, write_data_dir
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
@@ -77,6 +80,26 @@ def test_scatter_grid_counts_every_member_in_its_cell(spark, data_dir, coordinat
     assert {row[:3]: row.members for row in segmentation.segment_scatter_grid(spark, data_dir).collect()} == expected
 
 
+def test_scatter_points_are_the_members_first_two_coordinates(spark, data_dir, coordinates):
+    persons = with_class(read_table(spark, data_dir, "persons")).select("person_id", "income_label").collect()
+    members = {row["person_id"]: row["segment_id"] for row in read_rows(data_dir, "segment_members")}
+    expected = [
+        (person, members[person], *point[:2].tolist(), income)
+        for (person, income), point in zip(sorted(persons), coordinates, strict=True)
+        if members.get(person) is not None
+    ]
+    assert_same_rows(tuples(segmentation.segment_scatter_points(spark, data_dir)), expected)
+
+
+def test_clusterings_stay_tight_when_each_start_sees_only_a_draw_of_the_points(spark, medium_dir):
+    _, points = Space.fit_and_place(read_table(spark, medium_dir, "persons"), "person_id")
+    everyone = brute_force.matrix_by_key(points, "person_id", "point")
+    assert len(everyone) > 5 * kmeans.SEEDING_POINTS
+    allowed = {4: 1.05, 2: 1.1, 7: 1.1}
+    for k, clustering in kmeans.fit_kmeans(points, "person_id", list(allowed)).items():
+        assert clustering.inertia <= allowed[k] * brute_force.best_inertia(everyone, k)
+
+
 def test_segments_are_as_tight_as_the_best_of_ten_plain_starts(spark, data_dir, coordinates, tmp_path):
     found = segmentation.kmeans_segments(spark, data_dir, str(tmp_path)).toPandas().sort_values("person_id")
     segments = found.segment.to_numpy()
