@@ -69,6 +69,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``is_license_text`` says that the document as a whole is a known text. "All rights reserved" counts only
     where no licence is found. Null and empty texts match nothing. A text that several licences share matches
     them all. A repeated row is reported once, also if its id is null. No rows give no rows.
+    Texts of any length are read whole; other columns are ignored.
     """
     known = built_in_licenses(docs.sparkSession) if known is None else known
     entries = _with_digests(known.select("license", "category", "text").dropna(subset=["license", "text"]))

@@ -72,7 +72,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     A null source is a source. Null and blank texts have size zero and are never taken. A long text spreads
     over several blocks. Repeated rows are separate documents, told apart by ``copy``, and an id may be null.
-    No rows give an empty mix. More than ``MAX_SOURCES`` sources are an error.
+    No rows give an empty mix, and other columns are ignored. More than ``MAX_SOURCES`` sources are an error.
     """
     key = content_key(F.col("text"), F.col("source")).alias("content_key")
     sized = texts_of(docs, "source").select("doc_id", key, "source", count_matches(F.col("text"), WORD).alias("size"))

@@ -41,7 +41,7 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. Ties go to the smaller id, and a query never finds its own id.
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value, take no part.
     Vectors only meet others of their length. A repeated id counts once, with its smallest vector. If either
-    side is empty, so is the result.
+    side is empty, so is the result. Other columns are ignored.
     """
     queries, candidates = store(_usable(queries), "query-vectors"), store(_usable(candidates), "candidate-vectors")
     # Small inputs are still cut into a grid with a tile for every task.

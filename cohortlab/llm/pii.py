@@ -129,6 +129,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     Spans are (kind, start, end) in code points, end exclusive, by kind and then by start. The tagger never
     displaces a pattern's span: its own are dropped where they overlap one. A null text is empty and has no
     spans. Repeated rows and rows without an id are each reported. No rows give no rows.
+    Texts of any length are read whole; other columns are ignored.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     Spans are ordered by start, then by the order of the rules; those of different rules may overlap. A stored
     ``index`` from ``trigrams.build_index`` is used if given. Null and empty texts have no spans. Repeated rows
     and rows without an id are each reported. No rows give no rows.
+    Texts of any length are read whole; other columns are ignored.
     """
     return _with_spans(docs, rules, index).select(F.col("row.doc_id").cast("bigint").alias("doc_id"), "spans")
 

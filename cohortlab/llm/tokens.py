@@ -31,7 +31,8 @@ def tokenize(
 
     Only a document of over ``max_tokens`` ids is cut, into full pieces and a rest. ``ids_crc32`` covers the ids
     as little-endian 32-bit integers. A null or empty text is the end id alone. ``tokenizer_file`` is a JSON
-    file of the ``tokenizers`` library; it is read here and sent to the executors.
+    file of the ``tokenizers`` library; it is read here and sent to the executors. Repeated rows and rows without
+    an id are each tokenized, no rows give no rows, and other columns are ignored.
 
     Set ``words_stand_alone`` for a tokenizer that drops white space and encodes each word by itself. Each
     distinct word is then encoded once and remembered, which gives the same ids several times faster.

@@ -58,6 +58,7 @@ class ToxicityModel:
 
         The score lies in [0, 1] and depends on the text alone, so equal texts tie and repeated rows or null ids
         change nothing. A null text, or one without words, scores 0. No rows give no rows.
+        Texts of any length are read whole; other columns are ignored.
         """
         return self._rate(texts_of(docs))
 
