@@ -1,41 +1,63 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is written as
-Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor never sends work back across stages.
+Parquet and read again, so a lost executor never sends work back across stages.
+
+Every stage takes any rows, with the results that its operator states: texts are read whole however long, ids and
+sources may be null, and an empty table stays empty. The first four pass extra columns through under any name.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import mixing, quality, secret_scan, simhash
 from cohortlab.llm.queries import RECIPE, pack_documents
-from cohortlab.llm.tables import read_corpus_table, store
+from cohortlab.llm.tables import read_corpus_table
+from cohortlab.runtime.session import build_session
+from cohortlab.runtime.workspace import new_folder
+from cohortlab.sources.artifacts import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or outliers in their language and source."""
+    """Drop the documents that are too short, too repetitive, or outliers in their language and source.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of four-word shingles link within four bits."""
+    """Keep the first document of each group whose fingerprints of four-word shingles link within four bits.
+
+    The smallest id is first, and a repeated row stays once. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by marks, keeping every document, and recount the characters."""
+    """Replace credentials by marks, keeping every row, and recount the characters. A null text stays null."""
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, under their own ids, until each source has its target share of the words."""
+    """Leave out or repeat whole documents, under their own ids, until each source has its target share of the words.
+
+    Null and empty texts have no words and are left out. Repeated rows count as separate documents.
+    """
     return mixing.resample(docs, RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096; the repeats of a document are told apart by ``copy``."""
+    """Place every row's tokens in sequences of 4,096; the repeats of a document are told apart by ``copy``.
+
+    A null or empty text is the end-of-document id alone.
+    """
     return pack_documents(docs)
 
 
@@ -48,13 +70,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` of ``sf_dir`` and return the placements of the last.
 
-    Null and empty texts leave at the first stage and repeated rows at the second. Extra columns pass through
-    the first four unchanged, and an empty table stays empty throughout.
+    Each stage's result lies in the folder of its name, in ``output_dir`` or else under ``spark.checkpoint.dir``.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, output_dir = read_corpus_table(spark, sf_dir, "documents"), output_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for each stage's result; a rerun replaces them")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    run(spark, options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
