@@ -95,7 +95,7 @@ def _report_at_places(docs: DataFrame, window: int, max_segments: int, report: R
 
     digest = F.xxhash64("content").alias("digest")
     parts = segments.repartition("anchor").sortWithinPartitions("anchor").select("*", digest)
-    reported = parts.mapInArrow(scan, f"anchor bigint, digest bigint, {columns}")
+    reported = store(parts.mapInArrow(scan, f"anchor bigint, digest bigint, {columns}"), "repeats")
     start = (F.col("start") + F.col("shift")).alias("start")
     # A segment of a very common passage has very many places; adaptive execution splits its share of this join.
     return places.select("anchor", digest, "doc_id", "content_key", start).join(reported, ["anchor", "digest"])
