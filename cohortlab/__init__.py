@@ -1,3 +1,3 @@
 """Profiling, income scoring and market segmentation of household records on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
