@@ -8,7 +8,7 @@ shuffled for the verdicts, and everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -79,12 +79,13 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     split = texts_of(docs, "lang", "source").withColumns({"words": words(text), "lines": lines})
+    split = split.withColumn("window_keys", _window_keys(F.col("words")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": count_matches(text, r"[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("window_keys")),
         "n_lines": F.size("lines"),
         "n_capitals": count_matches(text, r"\p{Lu}"),
         "n_non_letters": count_matches(text, r"[^\p{L}\p{M}\x20\x09-\x0D]"),
@@ -156,18 +157,35 @@ def _group_key() -> Column:
     return F.xxhash64(F.isnull("lang"), "lang", "source")
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """Sorting brings equal windows together; the places that they cover are then counted once each."""
-    n_windows = F.size(text_words) - (REPEAT_WINDOW - 1)
-    shifted = [F.slice(text_words, shift + 1, n_windows) for shift in range(REPEAT_WINDOW)]
-    windows = F.arrays_zip(F.arrays_zip(*shifted).alias("words"), F.sequence(F.lit(1), n_windows).alias("place"))
+def _window_keys(text_words: Column) -> Column:
+    """For each window 32 bits of its hash followed by its place, sorted, so that equal windows are neighbours."""
+    places = F.sequence(F.lit(0), F.size(text_words) - REPEAT_WINDOW)
+    keys = F.transform(places, lambda place: F.shiftleft(F.xxhash64(*_window(text_words, place)), 32) + place)
+    return F.when(F.size(text_words) > REPEAT_WINDOW, F.sort_array(keys))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window.words == F.get(ordered, at - 1).words) | (window.words == F.get(ordered, at + 1).words)
 
-        twins = F.filter(ordered, has_twin)
+def _repeated_words(text_words: Column, keys: Column) -> Column:
+    """Windows with equal hashes are compared by their words, and the places that true twins cover count once each."""
+
+    def spelled_out(key: Column) -> Column:
+        place = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(text_words, place)).alias("words"), place.alias("place"))
+
+    def covered(windows: Column) -> Column:
+        twins = _with_equal_neighbour(windows, lambda window: window.words)
         places = F.transform(twins, lambda window: F.sequence(window.place, window.place + REPEAT_WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(n_windows > 1, bind(F.sort_array(windows), covered)).otherwise(0)
+    suspects = _with_equal_neighbour(keys, lambda key: F.shiftright(key, 32))
+    return F.when(keys.isNull(), 0).otherwise(bind(F.sort_array(F.transform(suspects, spelled_out)), covered))
+
+
+def _window(text_words: Column, place: Column) -> list[Column]:
+    return [text_words[place + shift] for shift in range(REPEAT_WINDOW)]
+
+
+def _with_equal_neighbour(ordered: Column, part: Callable[[Column], Column]) -> Column:
+    def has_twin(entry: Column, at: Column) -> Column:
+        return (part(entry) == part(F.get(ordered, at - 1))) | (part(entry) == part(F.get(ordered, at + 1)))
+
+    return F.filter(ordered, has_twin)
