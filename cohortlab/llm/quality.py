@@ -58,6 +58,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_group: int
     Returns the columns of ``measure``, ``failed_rules`` (names) and ``kept``. A null or empty text has zero
     counts and fails the base rule. A null language or source is a group of its own. A value on a threshold
     passes. Repeated rows each count and each get a verdict, as do rows without an id. No rows give no rows.
+    Texts of any length are read whole; other columns are ignored.
     """
     measures = store(measure(docs), "quality-measures")
     return apply_thresholds(measures, learn_thresholds(measures, rules, min_group), rules)
@@ -85,7 +86,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": count_matches(text, r"[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words"), F.col("window_keys")),
+        "n_repeat_words": bind(F.struct("words", "window_keys"), lambda of: _repeated_words(of.words, of.window_keys)),
         "n_lines": F.size("lines"),
         "n_capitals": count_matches(text, r"\p{Lu}"),
         "n_non_letters": count_matches(text, r"[^\p{L}\p{M}\x20\x09-\x0D]"),
@@ -159,9 +160,12 @@ def _group_key() -> Column:
 
 def _window_keys(text_words: Column) -> Column:
     """For each window 32 bits of its hash followed by its place, sorted, so that equal windows are neighbours."""
-    places = F.sequence(F.lit(0), F.size(text_words) - REPEAT_WINDOW)
-    keys = F.transform(places, lambda place: F.shiftleft(F.xxhash64(*_window(text_words, place)), 32) + place)
-    return F.when(F.size(text_words) > REPEAT_WINDOW, F.sort_array(keys))
+
+    def keys(bound: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(bound) - REPEAT_WINDOW)
+        return F.transform(places, lambda place: F.shiftleft(F.xxhash64(*_window(bound, place)), 32) + place)
+
+    return F.when(F.size(text_words) > REPEAT_WINDOW, F.sort_array(bind(text_words, keys)))
 
 
 def _repeated_words(text_words: Column, keys: Column) -> Column:

@@ -51,6 +51,11 @@ def test_filtering_handles_repeated_rows_shared_ids_and_long_texts(spark):
     assert keeps_extra_columns(result, docs)
 
 
+def test_a_filter_that_is_pushed_into_the_counts_keeps_them_linear(spark):
+    measures = quality.measure(documents(spark, [(1, prose(1, 30_000)), (2, "la di da " * 10_000)]))
+    assert [row.doc_id for row in measures.where("base_failed").collect()] == [2]
+
+
 def test_no_documents_give_no_rows(spark):
     assert quality.keep_good(documents(spark, [])).isEmpty()
 
