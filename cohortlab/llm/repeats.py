@@ -7,9 +7,9 @@
 3. Tasks build the enhanced suffix array of their parts and scan its interval tree for maximal repeats.
 4. The repeats are joined back to every place where their segments occur.
 
-A suffix ends with its segment. A long passage is therefore a chain of overlapping repeats, each shorter than
-twice ``min_bytes``, which together cover exactly its bytes. This keeps the output linear in the corpus, whereas
-unbounded maximal repeats of a large group of near copies have occurrences without such a bound.
+A suffix ends with its segment, which keeps the work linear even in a large group of near copies. The scan
+therefore yields a long passage as a chain of overlapping repeats that together cover exactly its bytes, and
+``maximal_repeats`` joins the links that have the same occurrences.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.anchors import MIN_WINDOW, Segments, gather_spans, gathered_spans, suspect_regions
-from cohortlab.llm.arrays import binaries, flat_bytes, lists, merge_spans, ranges, slices, whole_groups
+from cohortlab.llm.arrays import binaries, flat_bytes, lists, merge_spans, owners, ranges, slices, whole_groups
 from cohortlab.llm.joins import broadcast_if_small, same_document
 from cohortlab.llm.suffix_array import Repeats, SuffixArray
 from cohortlab.llm.tables import store, texts_of
@@ -41,13 +41,21 @@ def maximal_repeats(
 ) -> DataFrame:
     """Every occurrence of every repeat group of at least ``min_bytes`` UTF-8 bytes, within or across documents.
 
-    Returns (content binary, n_occurrences, first_doc_id, doc_id, start); ``content`` identifies the group.
+    Returns (group_id, length, n_occurrences, doc_id, start). A group extends for as long as it keeps exactly the
+    same occurrences, so where part of a passage also occurs elsewhere, that part is a group of its own.
     Rows without an id or a text take no part, and a repeated row repeats its occurrences.
     """
-    columns = "offset bigint, content binary, n_occurrences bigint, first_doc_id bigint"
-    found = _report_at_places(docs, min_bytes, max_segments, _occurrences, columns)
-    start = (F.col("start") + F.col("offset")).alias("start")
-    return found.select("content", "n_occurrences", "first_doc_id", "doc_id", start)
+    found = _report_at_places(docs, min_bytes, max_segments, _occurrences, "offset bigint, content binary")
+    place = F.struct("doc_id", "content_key", (F.col("start") + F.col("offset")).alias("start"))
+    occurrences = store(found.select("content", place.alias("place")), "occurrences")
+    origins = occurrences.groupBy("content").agg(F.min("place").alias("origin"), F.count("*").alias("n_occurrences"))
+
+    # Links of one chain have their occurrences in the same documents, at the same distances from the first.
+    relative = F.xxhash64("place.doc_id", "place.content_key", F.col("place.start") - F.col("origin.start"))
+    links = occurrences.join(store(origins, "origins"), "content").groupBy(*origins.columns)
+    chains = _chains(links.agg(F.sum(relative.cast("decimal(20,0)")).alias("pattern")))
+    grouped = occurrences.join(chains, "content")
+    return grouped.select("group_id", "length", "n_occurrences", "place.doc_id", "place.start")
 
 
 def remove_repeats(
@@ -59,6 +67,7 @@ def remove_repeats(
     in bytes), kept (the remaining bytes) and text (those as text, U+FFFD where a cut splits a character).
     All strings are judged on the input. A null text is empty. Repeats within a document stay, and rows with
     equal ids do not cut each other. A row without an id neither cuts nor is cut. No rows give no rows.
+    Texts of any length are read whole; other columns are ignored.
     """
     found = _report_at_places(docs, min_bytes, max_segments, _cuts, "offset bigint, until bigint, after bigint")
     cuts = found.where(F.col("doc_id") > F.col("after")).select(
@@ -101,6 +110,20 @@ def _report_at_places(docs: DataFrame, window: int, max_segments: int, report: R
     return places.select("anchor", digest, "doc_id", "content_key", start).join(reported, ["anchor", "digest"])
 
 
+def _chains(links: DataFrame) -> DataFrame:
+    """Join overlapping links of one pattern; each chain is given by the ``content`` of its first link."""
+    start = F.col("origin.start")
+    end, in_order = start + F.length("content"), Window.partitionBy("pattern").orderBy(start, "content")
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = links.withColumn("opens", F.coalesce(start > reach, F.lit(True)))
+    chains = marked.withColumn("chain", F.count_if("opens").over(in_order)).groupBy("pattern", "chain", "n_occurrences")
+    return chains.agg(
+        F.xxhash64("pattern", "chain").alias("group_id"),
+        F.min(F.struct(start, "content")).content.alias("content"),
+        (F.max(end) - F.min(start)).alias("length"),
+    )
+
+
 def _count_copies(segments: DataFrame) -> DataFrame:
     return segments.groupBy("anchor", "content").agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"))
 
@@ -134,14 +157,7 @@ def _occurrences(segments: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
     heads = np.cumsum(repeats.sizes) - repeats.sizes
     places = bounds[repeats.strings[heads]] + repeats.offsets[heads]
     contents = binaries(data[ranges(places, repeats.lengths)], repeats.lengths)
-    return _about(
-        segments,
-        repeats.strings,
-        offset=repeats.offsets,
-        content=contents.take(np.repeat(np.arange(len(heads)), repeats.sizes)),
-        n_occurrences=repeats.over_group(np.add, segments["copies"].to_numpy()),
-        first_doc_id=repeats.over_group(np.minimum, segments["doc_id"].to_numpy()),
-    )
+    return _about(segments, repeats.strings, offset=repeats.offsets, content=contents.take(owners(repeats.sizes)))
 
 
 def _cuts(segments: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:
