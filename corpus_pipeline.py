@@ -21,7 +21,6 @@ from cohortlab.llm.queries import RECIPE, pack_documents
 from cohortlab.llm.tables import read_corpus_table
 from cohortlab.runtime.session import build_session
 from cohortlab.runtime.workspace import new_folder
-from cohortlab.sources.artifacts import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,18 +72,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` of ``sf_dir`` and return the placements of the last.
 
-    Each stage's result lies in the folder of its name, in ``output_dir`` or else under ``spark.checkpoint.dir``.
+    Each stage's result lies in the folder of its name, in a new ``output_dir`` or else under ``spark.checkpoint.dir``.
     """
     docs, output_dir = read_corpus_table(spark, sf_dir, "documents"), output_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="folder for each stage's result; a rerun replaces them")
+    parser.add_argument("output_dir", help="a new folder for the results of the stages")
     options, spark = parser.parse_args(), build_session("corpus-pipeline")
     run(spark, options.data_dir, options.output_dir)
 
