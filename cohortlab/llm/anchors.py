@@ -25,8 +25,9 @@ MIN_WINDOW = 16
 TEXT_BYTES_PER_BUCKET = 16 << 20
 # Hashing goes through the text in steps that fit the processor's cache.
 HASH_STEP = 1 << 15
-# A packet holds these arrays, as raw bytes, for all segments of one slice of texts and one bucket.
-PACKET = {"anchor": np.int64, "doc_id": np.int64, "start": np.int32, "length": np.int32, "repeated": np.bool_}
+# A packet holds these arrays, as raw bytes, for all segments of one slice of texts and one bucket. Within a
+# bucket 32 bits tell anchors apart well enough, since a chance match only makes a few more bytes suspect.
+PACKET = {"anchor": np.int32, "doc_id": np.int64, "start": np.int32, "length": np.int32, "repeated": np.bool_}
 
 
 @dataclass(frozen=True)

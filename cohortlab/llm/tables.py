@@ -35,7 +35,7 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
