@@ -81,7 +81,7 @@ def fingerprint_links(
 ) -> DataFrame:
     """Links (a, b) that connect a stored column of distinct ``fingerprint`` values exactly as all close pairs would."""
     half = math.ceil(max_distance / 2)
-    balls, fixed, found = distinct.select("fingerprint", F.lit(0).cast("bigint").alias("cell")), 0, []
+    balls, fixed, light = distinct.select("fingerprint", F.lit(0).cast("bigint").alias("cell")), 0, []
     while fixed < BITS:
         bits = range(fixed, min(fixed + BITS_PER_SPLIT, BITS))
         balls, fixed = _split_cells(balls, bits, half), bits.stop
@@ -90,9 +90,9 @@ def fingerprint_links(
         if heavy.isEmpty():
             break
         heavy = broadcast_if_small(heavy)
-        found.append(_links_by_cell(balls.join(heavy, "cell", "left_anti"), fixed, max_distance))
+        light.append(balls.join(heavy, "cell", "left_anti").withColumn("fixed", F.lit(fixed)))
         balls = balls.join(heavy, "cell", "left_semi")
-    return union_all([*found, _links_by_cell(balls, fixed, max_distance)]).distinct()
+    return _links_by_cell(union_all([*light, balls.withColumn("fixed", F.lit(fixed))]), max_distance).distinct()
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -153,16 +153,20 @@ def _split_cells(balls: DataFrame, bits: range, half: int) -> DataFrame:
     return balls.withColumn("flip", F.explode(flips)).select("fingerprint", cell)
 
 
-def _links_by_cell(balls: DataFrame, fixed: int, max_distance: int) -> DataFrame:
-    half, cell_bits = math.ceil(max_distance / 2), np.int64(_mask(range(fixed)))
-    flips_left = [np.array(_flips(range(fixed, BITS), half - spent), np.int64) for spent in range(half + 1)]
+def _links_by_cell(balls: DataFrame, max_distance: int) -> DataFrame:
+    """Spell out the variants of each ``cell`` of ``fixed`` bits, and reduce the verified pairs to a spanning forest."""
+    half = math.ceil(max_distance / 2)
+    flips_left = {
+        fixed: [np.array(_flips(range(fixed, BITS), half - spent), np.int64) for spent in range(half + 1)]
+        for fixed in (*range(BITS_PER_SPLIT, BITS, BITS_PER_SPLIT), BITS)
+    }
 
     def meet(rows: pa.Table) -> pa.Table:
-        prints = np.sort(rows["fingerprint"].to_numpy())
-        centres = (prints & ~cell_bits) | rows["cell"][0].as_py()
+        prints, fixed = np.sort(rows["fingerprint"].to_numpy()), rows["fixed"][0].as_py()
+        centres = (prints & ~_mask(range(fixed))) | rows["cell"][0].as_py()
         spent = _distance(prints, centres)
         variants, senders = [], []
-        for used, flips in enumerate(flips_left):
+        for used, flips in enumerate(flips_left[fixed]):
             chosen = np.flatnonzero(spent == used).astype(np.int32)
             variants.append((centres[chosen, None] ^ flips).ravel())
             senders.append(np.repeat(chosen, len(flips)))
@@ -170,7 +174,7 @@ def _links_by_cell(balls: DataFrame, fixed: int, max_distance: int) -> DataFrame
         roots = prints[smallest_reachable(a, b, len(prints))]
         return pa.table({"a": roots[roots != prints], "b": prints[roots != prints]})
 
-    return balls.groupBy("cell").applyInArrow(meet, "a bigint, b bigint")
+    return balls.groupBy("cell", "fixed").applyInArrow(meet, "a bigint, b bigint")
 
 
 def _verified_pairs(
