@@ -1,9 +1,10 @@
 """Recognising licences by looking up digests of canonical text.
 
-The canonical form ignores case, punctuation, layout, list numbering, copyright lines and equivalent spellings,
-in the spirit of the SPDX matching guidelines. A digest always stands for an entire text: a whole document, or
-one whole paragraph or line of it, which is where notices stand. Prose that merely mentions a licence, or a
-licence with a changed clause, therefore does not match. Only digests leave the task that reads the texts.
+The canonical form ignores case, punctuation, layout, list numbering, copyright lines, equivalent spellings and
+the holder's name, in the spirit of the SPDX matching guidelines. A digest always stands for an entire text: a
+whole document, or a whole line or a few whole paragraphs of it, which is where notices and file headers stand.
+Prose that merely mentions a licence, or a licence with a changed clause, therefore does not match. Only digests
+leave the task that reads the texts.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import accumulate, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,8 +52,22 @@ SPELLINGS = {
     "version": "",
 }
 
+# The most paragraphs of a licence that stands inside a longer text. As a whole document it may have any number.
+EMBEDDED_PARAGRAPHS = 6
+
+# The clauses in which licensors put their own name, and the canonical form of each.
+_NAME = r"(?:\w+ ){1,12}?"
+_NAMED_CLAUSES = {
+    re.compile(f"neither names? of {_NAME}nor names? of {_NAME}may be used to endorse"): "no name may endorse",
+    re.compile(f"names? of {_NAME}may not be used to endorse"): "no name may endorse",
+    re.compile(f"software is provided by {_NAME}as is"): "software is provided as is",
+    re.compile(f"as is and {_NAME}disclaims? all warranties"): "as is and holder disclaims all warranties",
+    re.compile(f"in no event shall {_NAME}be liable"): "in no event shall holder be liable",
+}
+
 _WORD = re.compile(r"[^\W_]+")
 _COPYRIGHT_LINE = re.compile(r"\W{0,20}?(?:copyright\W{0,3}(?:\(c\)|©|\d{4})|\(c\)\W{0,3}\d{4}|©)")
+_UNDATED_COPYRIGHT_LINE = re.compile(r"\W{0,20}copyright +(?!holder|owner|notice|licen|law|and\b)\w.{0,120}$")
 _LIST_NUMBER = re.compile(r"\W{0,20}(?:\d{1,2}|[a-z])[.)]\s+(?=\w)")
 _RESERVATION = "all rights reserved"
 
@@ -90,10 +105,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def canonical_lines(text: str) -> list[str]:
-    """Each line's canonical words. A copyright line is empty, but for its reservation of rights."""
+    """Each line's canonical words. A copyright line is empty, but for its reservation of rights.
+
+    Without a year or sign it must open a paragraph, since a wrapped clause may also begin a line with the word.
+    """
     lines = []
     for line in unicodedata.normalize("NFKC", text).lower().replace(" & ", " and ").splitlines():
-        if _COPYRIGHT_LINE.match(line):
+        if _COPYRIGHT_LINE.match(line) or (not any(lines[-1:]) and _UNDATED_COPYRIGHT_LINE.match(line)):
             lines.append(_RESERVATION if _RESERVATION in line else "")
             continue
         number = _LIST_NUMBER.match(line)
@@ -112,13 +130,25 @@ def _digest(canonical: str) -> bytes | None:
     return hashlib.blake2b(canonical.encode(), digest_size=16).digest() if canonical else None
 
 
+def _without_names(canonical: str) -> str:
+    for clause, neutral in _NAMED_CLAUSES.items():
+        canonical = clause.sub(neutral, canonical)
+    return canonical
+
+
 def _digests_of(text: str) -> tuple[bytes | None, list[bytes]]:
-    """The digest of the whole text, and the distinct digests of it, its paragraphs and its lines."""
+    """The digest of the whole text, and the distinct digests of it, its runs of paragraphs and its lines."""
     lines = canonical_lines(text)
     terms = (line if line != _RESERVATION else "" for line in lines)
-    paragraphs = [" ".join(run) for filled, run in groupby(terms, key=bool) if filled]
-    whole = " ".join(paragraphs) or max(lines, default="")
-    return _digest(whole), [_digest(unit) for unit in {whole, *paragraphs, *lines} if unit]
+    paragraphs = [_without_names(" ".join(run)) for filled, run in groupby(terms, key=bool) if filled]
+    whole = _without_names(" ".join(paragraphs)) or max(lines, default="")
+    runs = (
+        run
+        for first in range(len(paragraphs))
+        for run in accumulate(paragraphs[first : first + EMBEDDED_PARAGRAPHS], "{} {}".format)
+    )
+    units = chain([whole], runs, map(_without_names, lines))
+    return _digest(whole), list({_digest(unit) for unit in units if unit})
 
 
 def _with_digests(texts: DataFrame) -> DataFrame:

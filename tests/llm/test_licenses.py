@@ -44,6 +44,23 @@ def test_entire_texts_match_in_any_dress_but_not_with_other_terms(spark):
     assert sorted(map(tuple, found)) == [(at, *case[1:]) for at, case in enumerate(cases)]
 
 
+def test_a_licence_matches_under_its_holders_name_and_as_a_file_header(spark):
+    # The copyright holders are made up for the test.
+    named = WORDINGS["BSD-3-Clause"].replace("the copyright holder", "Example, Inc.")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "THE REGENTS").replace("\n3.", "\n\n3.")
+    header = textwrap.indent(f"Copyright Example Foundation\n{WORDINGS['MIT']}", "# ", lambda line: True)
+    allowing = named.replace("Neither the name", "The name").replace(" nor ", " and ")
+    cases = [
+        (f"Copyright 2030 Example, Inc.\nAll rights reserved.\n\n{named}", ["BSD-3-Clause"], True),
+        (named.replace("\n", "\n\n"), ["BSD-3-Clause"], True),
+        (f"{prose(1, 30)}\n\n{header}\n\n{prose(2, 300)}", ["MIT"], False),
+        (f"{header}\n\n{named}", ["BSD-3-Clause", "MIT"], False),
+        (allowing, [], False),
+    ]
+    found = scan_licenses(documents(spark, [(at, case[0]) for at, case in enumerate(cases)])).drop("category")
+    assert sorted(tuples(found)) == [(at, *case[1:]) for at, case in enumerate(cases)]
+
+
 def test_own_catalogue_with_ties_nulls_and_repeated_rows(spark):
     entries = [("A", "permissive", "Use it."), ("B", "house", "USE IT")]
     entries += [("C", None, ""), (None, None, "x"), ("D", None, None)]
