@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import constant_map
+from cohortlab.llm.tables import store
 from cohortlab.operators.relational import hot_keys, join_spreading, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
@@ -53,10 +56,17 @@ def without_repeats(docs: DataFrame, repeated: DataFrame, *more: str) -> DataFra
 
 def number_copies(frame: DataFrame) -> DataFrame:
     """Add ``copy``, which counts from 0 among equal rows. They are shuffled as counts and rebuilt in bounded lots."""
-    counted = frame.groupBy(*frame.columns).agg((F.count("*") - 1).alias("_last"))
-    lots = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(COPIES_PER_LOT))))
-    copies = F.sequence("_first", F.least("_last", F.col("_first") + COPIES_PER_LOT - 1))
-    return lots.repartition(*frame.columns, "_first").select(*frame.columns, F.explode(copies).alias("copy"))
+    return count_out(frame.groupBy(*frame.columns).agg(F.count("*").alias("_n")), "_n", "copy").drop("_n")
+
+
+def count_out(frame: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in ``name``. A large count is dealt out to the tasks in lots."""
+    last = F.col(count) - 1
+    lots = frame.where(last >= 0).withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_LOT))))
+    numbers = F.sequence("_first", F.least(last, F.col("_first") + COPIES_PER_LOT - 1))
+    # Lots are tiny until they are spelled out, so adaptive execution would put them all in one task.
+    dealt = lots.repartition(shuffle_partitions(frame), *frame.columns, "_first")
+    return dealt.select(*frame.columns, F.explode(numbers).alias(name))
 
 
 def shuffled_offsets(frame: DataFrame, groups: Sequence[str], order: Sequence[str], size: str) -> DataFrame:
@@ -67,12 +77,24 @@ def shuffled_offsets(frame: DataFrame, groups: Sequence[str], order: Sequence[st
     """
     band_bits = (4 * shuffle_partitions(frame)).bit_length()
     banded = frame.withColumn("_band", F.shiftright(order[0], 64 - band_bits))
-
-    def earlier(keys: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(size).over(window) - F.col(size)
-
     band = [*groups, "_band"]
     totals = banded.groupBy(*band).agg(F.sum(size).alias(size))
-    bases = totals.select(*band, earlier(groups, ["_band"]).alias("_base"))
-    return banded.join(bases, band).withColumn("offset", F.col("_base") + earlier(band, order)).drop("_band", "_base")
+    bases = totals.select(*band, _sum_of_earlier(F.col(size), groups, ["_band"]).alias("_base"))
+    offset = F.col("_base") + _sum_of_earlier(F.col(size), band, order)
+    return banded.join(bases, band).withColumn("offset", offset).drop("_band", "_base")
+
+
+def sorted_offsets(frame: DataFrame, order: Column, size: Column, name: str) -> DataFrame:
+    """Add ``name``: the total ``size`` of all rows that come earlier by the unique key ``order``.
+
+    The rows are stored in ranges of the key, one per task, and only the totals of these ranges are collected.
+    """
+    banded = store(frame.repartitionByRange(order).withColumn("_band", F.spark_partition_id()), "ranges")
+    totals = dict(sorted(banded.groupBy("_band").agg(F.sum(size)).collect()))
+    bases = constant_map(dict(zip(totals, accumulate(totals.values(), initial=0), strict=False)), "int", "bigint")
+    return banded.withColumn(name, bases[F.col("_band")] + _sum_of_earlier(size, ["_band"], [order])).drop("_band")
+
+
+def _sum_of_earlier(size: Column, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
+    window = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(size).over(window) - size

@@ -3,36 +3,41 @@
 Each source's documents are shuffled, once per pass over it, and that stream of words is cut into equal blocks.
 The van der Corput sequence, mapped through the sources' cumulative weights, says which source fills each slot
 of the mix, and a source's n-th slot gets its n-th block. A slot's rank within its source has a closed form, so
-the schedule needs no sort. Only ids and sizes are shuffled, never texts.
+the schedule needs no sort. Only ids and sizes are shuffled, never texts. The sources stay a distributed table
+too, so every web host may be one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.arrays import offsets_of
+from cohortlab.functions.columns import constant_array
 from cohortlab.llm.expressions import WORD, count_matches
 from cohortlab.llm.joins import (
     broadcast_if_small,
     content_key,
+    count_out,
+    join_lookup,
     number_copies,
     same_document,
     shuffled_offsets,
+    sorted_offsets,
     without_repeats,
 )
 from cohortlab.llm.tables import store, texts_of
-from cohortlab.runtime.bounded import collect_at_most, small_table
+from cohortlab.runtime.bounded import small_table
 
-MAX_SOURCES = 100_000
 ROW_KEY = ("doc_id", "content_key", "copy")
+# Unlike doubles, decimals add up to the same total in any order.
+EXACT_WEIGHT = "decimal(28,18)"
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,11 @@ class Recipe:
     block_words: int = 2048
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or not all(0 <= weight < math.inf for weight in weights):
+            raise ValueError("Give one or more weights, each finite and not negative.")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -72,17 +82,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     A null source is a source. Null and blank texts have size zero and are never taken. A long text spreads
     over several blocks. Repeated rows are separate documents, told apart by ``copy``, and an id may be null.
-    No rows give an empty mix, and other columns are ignored. More than ``MAX_SOURCES`` sources are an error.
+    No rows give an empty mix, and other columns are ignored. There may be any number of sources.
     """
     key = content_key(F.col("text"), F.col("source")).alias("content_key")
     sized = texts_of(docs, "source").select("doc_id", key, "source", count_matches(F.col("text"), WORD).alias("size"))
     sizes = store(number_copies(sized), "sizes")
-    totals = collect_at_most(sizes.groupBy("source").sum("size"), MAX_SOURCES, "sources")
-    plan = _source_plan(dict(totals), recipe)
-    columns = "source string, source_index bigint, source_size bigint, target double, quota bigint"
-    sources = small_table(docs.sparkSession, plan, columns)
+    sources = store(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe), "sources")
 
-    slots = source_schedule(docs.sparkSession, [-(-quota // recipe.block_words) for *_, quota in plan])
+    blocks = F.expr(f"(quota + {recipe.block_words - 1}) div {recipe.block_words}").alias("blocks")
+    slots = source_schedule(sources.select("source_index", blocks))
     filled = _cut_into_blocks(_with_sources(sizes, sources), recipe).join(slots, ["source_index", "block"])
     return Mix(sources, sizes, filled.select("slot", "offset", "source_index", *ROW_KEY, "pass", "start", "length"))
 
@@ -98,40 +106,49 @@ def resample(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return distinct.join(broadcast_if_small(uses), same_document(distinct, uses, "source")).select(distinct["*"])
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: Fraction, max_passes: int) -> list[Fraction]:
-    """Share out ``budget`` by weight, passing on whatever exceeds ``max_passes`` times a source's size."""
-    if any(weight < 0 for weight in weights):
-        raise ValueError("A source's weight cannot be negative.")
-    weighted = {index: Fraction(weight) for index, weight in enumerate(weights) if weight}
-    targets, weight_left = [Fraction(0)] * len(sizes), sum(weighted.values())
-    for index in sorted(weighted, key=lambda index: sizes[index] / weighted[index]):
-        targets[index] = min(budget * weighted[index] / weight_left, Fraction(max_passes * sizes[index]))
-        budget -= targets[index]
-        weight_left -= weighted[index]
-    return targets
-
+def source_targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add source_index, target and quota to ``totals`` (source, source_size).
 
-def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """(slot, source_index, block): gapless slots, of which source ``i`` gets ``blocks[i]``, evenly spread.
+    The words of the mix are shared out by weight. Sources that cannot supply their share stop at their cap, and
+    the rest is shared out again until none is above. Each step is one aggregation, and a few of them suffice.
+    """
+    indexed = sorted_offsets(totals, F.asc_nulls_last("source"), F.lit(1), "source_index")
+    weighted = store(_with_weights(indexed, recipe.weights), "source-weights")
+    budget = Fraction(recipe.share) * (weighted.agg(F.sum("source_size")).first()[0] or 0)
+    cap, weight = recipe.max_passes * F.col("source_size"), F.col("weight")
+
+    words_per_weight = Fraction(0)
+    while True:
+        offered = float(words_per_weight) * weight
+        at_cap, free_weight = weighted.agg(
+            F.sum(F.when(cap <= offered, cap)), F.sum(F.when(cap > offered, weight.cast(EXACT_WEIGHT)))
+        ).first()
+        if not free_weight or (raised := (budget - (at_cap or 0)) / Fraction(free_weight)) <= words_per_weight:
+            break
+        words_per_weight = raised
+    targeted = weighted.select("source", "source_index", "source_size", F.least(offered, cap).alias("target"))
+    return targeted.withColumn("quota", F.rint("target").cast("bigint"))
+
+
+def source_schedule(sources: DataFrame) -> DataFrame:
+    """(slot, source_index, block): gapless slots, of which each of ``sources`` gets its ``blocks``, evenly spread.
 
     The first 2^k van der Corput points are the multiples of 2^-k, each once. So a source whose interval of
     the cumulative weights is n such steps wide gets exactly n slots; points beyond the last source are skipped.
+    Each interval lists its own points, and a point's bits in reverse are its turn in the sequence.
     """
-    edges = offsets_of(np.array(blocks, np.int64))
-    bits = int(edges[-1]).bit_length()
+    total = sources.agg(F.sum("blocks")).first()[0] or 0
+    bits = total.bit_length()
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turns = batch["id"].to_numpy()
-            points = sum((((turns >> bit) & 1) << (bits - 1 - bit) for bit in range(bits)), np.zeros_like(turns))
-            is_used = points < edges[-1]
-            turns, sources = turns[is_used], np.searchsorted(edges, points[is_used], "right") - 1
-            before, through, slots = (
-                _points_below(turns, limit, bits) for limit in (edges[sources], edges[sources + 1], edges[-1])
-            )
-            yield pa.record_batch({"slot": slots, "source_index": sources, "block": through - before})
+            low, width, step = (batch[name].to_numpy() for name in ("low", "blocks", "step"))
+            turns = sum(((((low + step) >> bit) & 1) << (bits - 1 - bit) for bit in range(bits)), np.zeros_like(low))
+            before, through, slots = (_points_below(turns, limit, bits) for limit in (low, low + width, total))
+            yield pa.record_batch({"slot": slots, "source_index": batch["source_index"], "block": through - before})
 
-    return spark.range(1 << bits).mapInArrow(place, "slot bigint, source_index bigint, block bigint")
+    intervals = sorted_offsets(sources, F.col("source_index"), F.col("blocks"), "low")
+    return count_out(intervals, "blocks", "step").mapInArrow(place, "slot bigint, source_index bigint, block bigint")
 
 
 def _points_below(turns: np.ndarray, limit: np.ndarray, bits: int) -> np.ndarray:
@@ -144,19 +161,25 @@ def _points_below(turns: np.ndarray, limit: np.ndarray, bits: int) -> np.ndarray
     return count
 
 
-def _source_plan(size_of: Mapping[str | None, int], recipe: Recipe) -> list[tuple]:
-    names = sorted(size_of, key=lambda name: (name is None, name))
-    sizes = [size_of[name] for name in names]
-    if isinstance(recipe.weights, Mapping):
-        weights = [recipe.weights.get(name, 0) for name in names]
-    else:
-        weights = list(islice(cycle(recipe.weights), len(names)))
-    targets = capped_targets(sizes, weights, Fraction(recipe.share) * sum(sizes), recipe.max_passes)
-    return [(names[index], index, sizes[index], float(target), round(target)) for index, target in enumerate(targets)]
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """Add ``weight``, scaled by a power of two, which loses nothing, so that the largest lies just below 1."""
+    given = list(weights.values() if isinstance(weights, Mapping) else weights)
+    _, exponent = math.frexp(max(given))
+    scaled = [math.ldexp(weight, -exponent) for weight in given]
+    if not isinstance(weights, Mapping):
+        turn = (F.col("source_index") % len(scaled)).cast("int")
+        return sources.withColumn("weight", constant_array(scaled, "double")[turn])
+    named = small_table(sources.sparkSession, zip(weights, scaled, strict=True), "named string, weight double")
+    return sources.join(named, F.col("source").eqNullSafe(F.col("named")), "left").drop("named").fillna({"weight": 0.0})
 
 
 def _with_sources(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    return sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
+    """Sources that are too many to broadcast are joined by a hash of their name, the large ones salted."""
+    key = F.xxhash64("source").alias("source_key")
+    documents = sizes.select("*", key, F.xxhash64(*ROW_KEY).alias("row_key"))
+    lookup = sources.select("*", key).withColumnRenamed("source", "own")
+    joined = join_lookup(documents, lookup, "source_key", "row_key")
+    return joined.where(F.col("source").eqNullSafe(F.col("own"))).drop("source_key", "row_key", "own")
 
 
 def _cut_into_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
