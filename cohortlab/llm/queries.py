@@ -105,9 +105,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs``. The tokenizer's folder defaults to the environment variable TOKENIZER_DIR."""
+    placements = packing.pack(_pieces(docs, tokenizer_dir), CAPACITY)
+    return placements.select(*packing.PIECE_KEY, "sequence_id", "offset", "copy")
+
+
+def training_sequences(docs: DataFrame, placements: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows that a trainer reads (sequence_id, ids, offsets), from ``docs`` and their ``pack_documents``."""
+    return packing.assemble_sequences(_pieces(docs, tokenizer_dir), placements)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.tokenize(docs, path, CAPACITY.tokens, END_OF_DOCUMENT, words_stand_alone=True)
-    return packing.pack(pieces, CAPACITY).select(*packing.PIECE_KEY, "sequence_id", "offset", "copy")
+    return tokens.tokenize(docs, path, CAPACITY.tokens, END_OF_DOCUMENT, words_stand_alone=True)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
