@@ -6,7 +6,7 @@ Parquet and read again, so a lost executor never sends work back across stages.
 Every stage takes any rows, with the results that its operator states: texts are read whole however long, ids and
 sources may be null, and an empty table stays empty. The first four pass extra columns through under any name.
 
-Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, which also writes the sequences' token ids.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import mixing, quality, secret_scan, simhash
-from cohortlab.llm.queries import RECIPE, pack_documents
+from cohortlab.llm.queries import RECIPE, pack_documents, training_sequences
 from cohortlab.llm.tables import read_corpus_table
 from cohortlab.runtime.session import build_session
 from cohortlab.runtime.workspace import new_folder
@@ -81,12 +81,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def export_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Write the token ids of a finished run's sequences to its new folder ``sequences``, and return them."""
+    docs, placements = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[-2:])
+    training_sequences(docs, placements).write.parquet(f"{output_dir}/sequences")
+    return spark.read.parquet(f"{output_dir}/sequences")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the results of the stages")
     options, spark = parser.parse_args(), build_session("corpus-pipeline")
     run(spark, options.data_dir, options.output_dir)
+    export_sequences(spark, options.output_dir)
 
 
 if __name__ == "__main__":
