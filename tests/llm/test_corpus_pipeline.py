@@ -1,14 +1,15 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlab.llm.tables import store
 from tests.llm.support import ODD_TEXTS, documents, keeps_extra_columns, prose, write_documents
 
 
-def test_the_decisions_of_every_stage_take_effect(spark):
+def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     clean = [(at, prose(at, 300), "en", "ab"[at % 2]) for at in range(40)] + [(40, prose(40, 20_000), None, None)]
     # The password is made up for the test.
     clean[1] = (1, prose(1, 300) + " password=madeup123", "en", "b")
@@ -18,7 +19,8 @@ def test_the_decisions_of_every_stage_take_effect(spark):
 
     results = [source]
     for name, stage in corpus_pipeline.STAGES:
-        results.append(store(stage(spark, results[-1], ""), name))
+        stage(spark, results[-1], "").write.parquet(str(tmp_path / name))
+        results.append(spark.read.parquet(str(tmp_path / name)))
     assert all(keeps_extra_columns(result, source) for result in results[:-1])
     _, good, distinct, redacted, mixed, packed = (result.collect() for result in results)
 
@@ -33,6 +35,11 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert (words["a"], words["b"]) == pytest.approx((32_001 / 6, 32_001 / 3), abs=301)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
+    exported = corpus_pipeline.export_sequences(spark, str(tmp_path)).collect()
+    ids = {row.sequence_id: np.array(row.ids, "<u4") for row in exported}
+    assert sum(map(len, ids.values())) == sum(row.length for row in packed)
+    assert all(zlib.crc32(ids[row.sequence_id][row.offset :][: row.length]) == row.ids_crc32 for row in packed)
+
 
 def test_a_corpus_of_only_junk_gives_no_sequences(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, enumerate(ODD_TEXTS)))
