@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
 
 def sample_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 to sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -42,6 +42,12 @@ def medium_dir() -> str:
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The sample tables with 120,000 persons."""
+    return sample_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """Small tables that are dense with edge cases."""

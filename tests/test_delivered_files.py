@@ -142,6 +142,11 @@ def test_partner_baselines_learn_from_oddly_named_columns(spark, awkward_dir):
         assert row.auc_roc > 0.95
 
 
+def test_partner_baselines_rank_large_extracts_well(spark, large_dir):
+    large = [row for row in files.partner_baseline_models(spark, large_dir).collect() if row.classed >= 2000]
+    assert large and min(row.auc_roc for row in large) >= 0.72
+
+
 def test_partner_features_may_be_named_like_working_columns(spark):
     features = ["id % 7", "string(id % 3)", "id % 5", "id % 11", "string(id % 2)", "id % 13"]
     label = f"if({' + '.join(f'int({value})' for value in features)} + id % 17 > 27, '50000+.', '- 50000.')"
