@@ -14,12 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cohortlab.llm.arrays import Words, lists, offsets_of, owners, ranges, slices
+from cohortlab.llm.arrays import Words, binaries, flat_bytes, lists, offsets_of, owners, ranges, slices
 from cohortlab.llm.tables import texts_of
 
 SLICE_BYTES = 8 << 20
 TEXT_BYTES_PER_CALL = 256 << 10
-WORDS_PER_CALL = 4096
+TEXTS_PER_CALL = 512
+WORDS_PER_LINE = 64
 MAX_REMEMBERED_WORDS = 1_000_000
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
@@ -34,8 +35,9 @@ def tokenize(
     file of the ``tokenizers`` library; it is read here and sent to the executors. Repeated rows and rows without
     an id are each tokenized, no rows give no rows, and other columns are ignored.
 
-    Set ``words_stand_alone`` for a tokenizer that drops white space and encodes each word by itself. Each
-    distinct word is then encoded once and remembered, which gives the same ids several times faster.
+    Set ``words_stand_alone`` for a tokenizer that drops white space and encodes each word by itself, apart from
+    the punctuation after it. Each distinct word is then encoded once and remembered, which gives the same ids
+    several times faster.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder and its remembered words.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
@@ -60,20 +62,22 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.ends_word = _word_end_flags(self.tokenizer)
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = [
             encoding.ids
-            for some in batched(texts.to_pylist(), WORDS_PER_CALL)
+            for some in batched(texts.to_pylist(), TEXTS_PER_CALL)
             for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
         return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64)
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
-        encoded = self._encode_spellings(words.spellings).take(words.codes)
-        return encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy()[offsets_of(words.per_text)])
+        parts = Words.of(_detach_punctuation(words.spellings))
+        encoded = _ids_per_text(words, _ids_per_text(parts, self._encode_spellings(parts.spellings)))
+        return encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy())
 
     def _encode_spellings(self, spellings: pa.Array) -> pa.Array:
         """The memory keeps the words that came first, which are mostly the common ones."""
@@ -82,12 +86,53 @@ class Encoder:
         found = known.filter(is_known).to_numpy()
         missing = np.delete(np.arange(len(spellings)), found)
         new_words = spellings.take(missing)
-        new_ids = lists(*self.by_text(new_words))
-        encoded = pa.concat_arrays([self.word_ids.filter(is_known), new_ids])
+        new_ids = self._encode_new(new_words)
+        encoded = _interleave(found, self.word_ids.filter(is_known), missing, new_ids)
         if room := MAX_REMEMBERED_WORDS - len(self.words):
             self.words = pa.concat_arrays([self.words, new_words[:room]])
             self.word_ids = pa.concat_arrays([self.word_ids, new_ids[:room]])
-        return encoded.take(np.argsort(np.concatenate([found, missing])))
+        return encoded
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words of letters are encoded as lines, at half the cost, and cut apart at the ids that end a word.
+
+        All other words go singly, as do those of a line that turns out to have more ends than words.
+        """
+        joined = np.flatnonzero(np.asarray(pc.utf8_is_alpha(words)) & self.ends_word.any())
+        sizes = np.bincount(np.arange(len(joined)) // WORDS_PER_LINE)
+        ids, counts = self.by_text(pc.binary_join(lists(words.take(joined), sizes), " "))
+        adds_up = np.bincount(owners(counts)[self.ends_word[ids]], minlength=len(sizes)) == sizes
+        joined, ids = joined[np.repeat(adds_up, sizes)], ids[np.repeat(adds_up, counts)]
+        lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        single = np.delete(np.arange(len(words)), joined)
+        return _interleave(joined, lists(ids, lengths), single, lists(*self.by_text(words.take(single))))
+
+
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks it as the last of a word."""
+    vocabulary = tokenizer.get_vocab()
+    flags = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        flags[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+    return flags
+
+
+def _detach_punctuation(words: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a full stop or comma, so that ``end.`` shares the ids of ``end``."""
+    data, offsets = flat_bytes(words)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    lowered = data[marks - 1] | 0x20
+    marks = marks[(lowered >= ord("a")) & (lowered <= ord("z"))]
+    return binaries(np.insert(data, marks, ord(" ")), np.diff(offsets + np.searchsorted(marks, offsets)))
+
+
+def _ids_per_text(words: Words, ids_of_spellings: pa.Array) -> pa.Array:
+    per_word = ids_of_spellings.take(words.codes)
+    return pa.ListArray.from_arrays(per_word.offsets.take(offsets_of(words.per_text)), per_word.values)
+
+
+def _interleave(places: np.ndarray, values: pa.Array, other_places: np.ndarray, others: pa.Array) -> pa.Array:
+    return pa.concat_arrays([values, others]).take(np.argsort(np.concatenate([places, other_places])))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:

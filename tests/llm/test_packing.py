@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cohortlab.llm import packing, queries, tokens
 from cohortlab.llm.packing import Capacity
@@ -53,12 +54,26 @@ def test_report_has_the_tokenizers_pieces_in_nearly_the_fewest_sequences(spark,
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"aΣİ1's,́  \x1c\x00 \n\x0b😀", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from([*"aZé\u0958Σİ1's.,́  \x1c\x00 \n\x0b😀", "<|endoftext|>"])).map("".join)))
 def test_encoding_word_by_word_changes_no_id(encoder, texts):
     batch = pa.array(texts, pa.string())
     assert [part.tolist() for part in encoder.by_word(batch)] == [part.tolist() for part in encoder.by_text(batch)]
 
 
+def test_words_that_the_tokenizer_cuts_in_two_do_not_shift_their_line(encoder):
+    words = prose(5, 3000).split()
+    words[::400] = [f"İ{word}\u0958a" for word in words[::400]]
+    ids, counts = encoder.by_word(pa.array(words))
+    assert [[*part, 1] for part in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(encoder, word) for word in words]
+
+
+def test_a_vocabulary_without_word_ends_is_encoded_word_by_word():
+    tokenizer = Tokenizer(models.WordPiece({"?": 0, "ka": 1, "##lo": 2, ".": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    ids, counts = tokens.Encoder(tokenizer.to_str()).by_word(pa.array(["kalo. ka", "", "mi kalolo"]))
+    assert (ids.tolist(), counts.tolist()) == ([1, 2, 3, 1, 0, 1, 2, 2], [4, 0, 4])
+
+
 def test_a_full_memory_of_words_changes_no_id(tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 50)
     encoder = tokens.Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
