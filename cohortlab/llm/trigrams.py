@@ -12,7 +12,7 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from cohortlab.operators.relational import shuffle_partitions
 DOCUMENTS_PER_SHARD = 4096
 MAX_SPELLINGS = 64
 MAX_CLASS_SIZE = 8
+INITIALS_PER_BRANCH = 5
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def build_index(texts: DataFrame, vocabulary: Collection[str] | None = None) ->
 
     The full index serves any later pattern; one for known patterns is a tiny part of it.
     """
-    wanted = "(?s:...)" if vocabulary is None else f"(?i:{_prefix_tree(sorted(vocabulary))})"
+    wanted = "(?s:...)" if vocabulary is None else _any_trigram(sorted(vocabulary))
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?=({wanted}))"), 1))
     n_shards = max(math.ceil(texts.count() / DOCUMENTS_PER_SHARD), 4 * shuffle_partitions(texts))
     entries = texts.select(document_key(F.col("doc_id")).alias("key"), F.explode(found).alias("trigram"))
@@ -89,15 +90,35 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     return hits.groupBy("key").agg(F.collect_set("name").alias("names"))
 
 
+def _any_trigram(ordered: list[str]) -> str:
+    """A pattern for these trigrams. It is tried at every character, so cheap classes rule out most branches first."""
+    if not ordered:
+        return "(?!)"
+    outline = "".join(map(_character_class, zip(*ordered, strict=True)))
+    branches = (
+        f"(?={_character_class(initials)}){_prefix_tree([gram for gram in ordered if gram[0] in initials])}"
+        for initials in batched(sorted({gram[0] for gram in ordered}), INITIALS_PER_BRANCH)
+    )
+    return f"(?i:(?={outline})(?:{'|'.join(branches)}))"
+
+
 def _prefix_tree(ordered: list[str]) -> str:
     """A pattern for any of these equally long strings that tests each common prefix once."""
     if ordered == [""]:
         return ""
     branches = (
-        rf"\x{ord(first):02x}" + _prefix_tree([text[1:] for text in group])
+        _escaped(first) + _prefix_tree([text[1:] for text in group])
         for first, group in groupby(ordered, key=lambda text: text[0])
     )
-    return f"(?:{'|'.join(branches) or '(?!)'})"
+    return f"(?:{'|'.join(branches)})"
+
+
+def _character_class(characters: Iterable[str]) -> str:
+    return f"[{''.join(map(_escaped, sorted(set(characters))))}]"
+
+
+def _escaped(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
 
 
 def _sequence_query(nodes: Iterable[tuple]) -> Query:

@@ -80,6 +80,18 @@ def test_a_full_index_narrows_the_candidates_of_any_pattern(spark):
     assert {row.doc_id: row.spans for row in found} == {1: [("pin", 3, 16)], 2: [], 3: [], 4: []}
 
 
+def test_an_index_of_chosen_trigrams_is_that_part_of_the_full_one(spark):
+    texts = texts_of(documents(spark, enumerate([*TRICKY, *FORMATS.values(), "aaaa ]^- 😀é x"])))
+    chosen = {gram for rule in secret_scan.RULES for gram in trigrams.required_trigrams(rule.pattern).vocabulary()}
+    chosen |= {"aaa", "]^-", "😀é "}
+
+    def entries(vocabulary):
+        return {(row.trigram, key) for row in trigrams.build_index(texts, vocabulary).collect() for key in row.postings}
+
+    assert entries(chosen) == {(gram, key) for gram, key in entries(None) if gram in chosen}
+    assert not entries([])
+
+
 def test_no_documents_give_no_rows(spark):
     assert secret_scan.find_secrets(documents(spark, [])).isEmpty()
 
