@@ -14,14 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cohortlab.llm.arrays import Words, binaries, flat_bytes, lists, offsets_of, owners, ranges, slices
+from cohortlab.llm.arrays import SLICE_BYTES, Words, binaries, flat_bytes, lists, offsets_of, owners, ranges, slices
 from cohortlab.llm.tables import texts_of
 
-SLICE_BYTES = 8 << 20
 TEXT_BYTES_PER_CALL = 256 << 10
-TEXTS_PER_CALL = 512
+TEXTS_PER_CALL = 64
 WORDS_PER_LINE = 64
-MAX_REMEMBERED_WORDS = 1_000_000
+MAX_REMEMBERED_WORDS = 500_000
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
 
 
@@ -49,6 +48,8 @@ def tokenize(
             encoder = shared.value["encoder"]
             ids, counts = (encoder.by_word if words_stand_alone else encoder.by_text)(part["text"])
             yield _pieces(part["doc_id"], np.insert(ids, np.cumsum(counts), end_id), counts + 1, max_tokens)
+            # The remembered words move to a larger buffer with each slice, and Arrow would hold on to the old ones.
+            pa.default_memory_pool().release_unused()
 
     return texts_of(docs).mapInArrow(cut, PIECE_COLUMNS)
 
