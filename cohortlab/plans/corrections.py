@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.runtime.partitions import spread
 from cohortlab.schema import SURVEY_FIELDS
-from cohortlab.sources.upsert_table import UpsertTable
+from cohortlab.sources.upsert_table import BUCKETS, UpsertTable
 
 # The last version by these columns is a person's current one. Nulls sort first, and a record that came
 # with the first load has null in both, so any arrival replaces it.
@@ -16,15 +16,16 @@ VERSION_ORDER = ("recorded_at", "arrival_id")
 RECORD_COLUMNS = ("district_id", *SURVEY_FIELDS)
 
 
-def merge_corrections(persons: DataFrame, arrivals: DataFrame, output_dir: str) -> DataFrame:
+def merge_corrections(persons: DataFrame, arrivals: DataFrame, output_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Upsert ``arrivals`` into the table ``persons`` under ``output_dir``, which the first run copies there.
 
     Every stored record remembers its version, so arrivals may be applied in any order, in any batches and
     more than once. Arrivals without a person are gathered in ``unidentified``. Returns each person's
-    current record with its ``action``: ``kept``, ``updated`` or ``inserted``.
+    current record with its ``action``: ``kept``, ``updated`` or ``inserted``. The first run divides the table
+    into ``buckets`` that are rewritten independently.
     """
     spark = persons.sparkSession
-    table = UpsertTable(spark, f"{output_dir}/persons", "person_id", VERSION_ORDER, summed=["in_first_load"])
+    table = UpsertTable(spark, f"{output_dir}/persons", "person_id", VERSION_ORDER, ["in_first_load"], buckets)
     changes = (
         arrivals.where(F.isnotnull("person_id"))
         .select("person_id", *VERSION_ORDER, *RECORD_COLUMNS)

@@ -44,6 +44,8 @@ class UpsertTable:
     A key's current row is its last by ``order``, nulls first, with the ``summed`` columns added up over all its
     rows. Each version writes a new folder and then notes the live parts in ``log``. Nothing is changed
     afterwards, so a job that stops halfway leaves the table as it was. There must be one writer at a time.
+
+    The first write fixes the number of ``buckets``. More of them make each rewrite smaller, but add files.
     """
 
     spark: SparkSession
@@ -51,6 +53,7 @@ class UpsertTable:
     key: str
     order: Sequence[str]
     summed: Sequence[str] = ()
+    buckets: int = BUCKETS
 
     def exists(self) -> bool:
         return folders.newest_completed(self.spark, f"{self.path}/log") is not None
@@ -59,11 +62,11 @@ class UpsertTable:
         """Start the table from ``rows``, which already hold each key once."""
         if self.exists():
             raise FileExistsError(f"There already is a table at {self.path}")
-        self._commit(rows, 0, [[]] * BUCKETS)
+        self._commit(rows, 0, [[]] * self.buckets)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply ``changes`` as the next version, or as ``version`` unless the table already has that one."""
-        state = self._state() if self.exists() else State(-1, "", [[]] * BUCKETS)
+        state = self._state() if self.exists() else State(-1, "", [[]] * self.buckets)
         version = state.version + 1 if version is None else version
         if version <= state.version:
             return

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,13 @@ def test_many_small_batches_rewrite_only_the_bucket_that_they_fill(spark, table,
     assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
 
 
+def test_the_first_write_fixes_the_number_of_buckets(spark, table, tmp_path):
+    replace(table, buckets=3).create(versions(spark, range(100), 0))
+    table.upsert(versions(spark, range(50, 150), 1))
+    assert {folder.name for folder in tmp_path.glob("*/key_bucket=*")} == {f"key_bucket={at}" for at in range(3)}
+    assert sorted(map(tuple, table.read().collect())) == [(key, int(key >= 50)) for key in range(150)]
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     table.upsert(versions(spark, range(10), 1))
     failing = versions(spark, range(10), 2).withColumn("version", F.raise_error(F.lit("disk lost")).cast("int"))
