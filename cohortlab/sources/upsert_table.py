@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.relational import latest_per_key, union_all
+from cohortlab.operators.relational import latest_per_key, shuffled, union_all
 from cohortlab.runtime.bounded import small_table
 from cohortlab.sources import folders
 from cohortlab.sources.artifacts import read_document, write_document, write_table
@@ -21,6 +21,9 @@ BUCKETS = 16
 MAX_PENDING_SHARE = 0.25
 MAX_PENDING_PARTS = 16
 
+# Changes are broadcast only while their files are this small; in memory they take dozens of times as much.
+MAX_BROADCAST_FILE_BYTES = 2**19
+
 
 class Part(NamedTuple):
     """The rows that one version wrote for one bucket."""
@@ -84,10 +87,13 @@ class UpsertTable:
         if not (changed := [parts for parts in state.buckets if len(parts) > 1]):
             return settled
         bases = self._read(state, (parts[0] for parts in changed))
-        changes = self._read(state, (part for parts in changed for part in parts[1:]))
+        pending = [part for parts in changed for part in parts[1:]]
+        changes = self._read(state, pending)
         if any(len(parts) > 2 for parts in changed):
             changes = self._merge(changes)
-        inserted = changes.join(bases.select(self.key), self.key, "left_anti")
+        inserted = changes.join(shuffled(bases.select(self.key)), self.key, "left_anti")
+        if sum(part.size for part in pending) > MAX_BROADCAST_FILE_BYTES:
+            changes = shuffled(changes)
         return union_all([settled, self._updated(bases, changes), inserted])
 
     def superseded(self) -> list[str]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.queries import catalog
+from cohortlab.sources.upsert_table import UpsertTable
 from tests.support import physical_plan
 
 
@@ -27,3 +29,12 @@ def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(frame_type, "checkpoint", noting_the_plan)
     plans.append(physical_plan(catalog()[name](spark, awkward_dir)))
     assert set(re.findall(r"(\w+Join) \[person_id", "\n".join(plans))) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(("changes", "broadcast_joins"), [(100, ["LeftOuter"]), (300_000, [])])
+def test_an_upsert_table_broadcasts_nothing_but_a_few_changes(spark, tmp_path, changes, broadcast_joins):
+    table = UpsertTable(spark, str(tmp_path), "id", ["version"], buckets=2)
+    table.create(spark.range(1000).withColumn("version", F.lit(0)))
+    table.upsert(spark.range(950, 950 + changes).withColumn("version", F.lit(1)))
+    assert re.findall(r"BroadcastHashJoin .*, (Left\w+),", physical_plan(table.read())) == broadcast_joins
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 950, 1: changes}
