@@ -16,6 +16,7 @@ from tests.support import physical_plan
     "name",
     [
         "approx_model_auc",
+        "model_comparison",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
