@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.metrics import SCORE
-from cohortlab.operators.relational import hot_keys, join_spreading, latest_per_key, without_replays
+from cohortlab.operators.relational import hot_keys, join_spreading, latest_per_key, shuffled, without_replays
 from cohortlab.operators.target import classed
 from cohortlab.schema import TARGET
 
@@ -43,7 +43,7 @@ def top_prospects(log: DataFrame, members: DataFrame, by: str, count: int = 100)
     latest = latest_per_key(entries, [MODEL, "person_id"], ["scored_at", "score_id"])
     by_score = Window.partitionBy(MODEL, by).orderBy(F.desc(SCORE), "person_id")
     return (
-        latest.join(members.select("person_id", by), "person_id")
+        latest.join(shuffled(members.select("person_id", by)), "person_id")
         .select(MODEL, by, F.row_number().over(by_score).alias("rank"), "person_id", SCORE)
         .where(F.col("rank") <= count)
     )

@@ -18,7 +18,7 @@ from cohortlab.functions.numbers import percent, ratio
 from cohortlab.operators.categories import commonest, count_values, name_at_position
 from cohortlab.operators.kmeans import POINT
 from cohortlab.operators.numeric import measured
-from cohortlab.operators.relational import with_totals
+from cohortlab.operators.relational import shuffled, with_totals
 from cohortlab.schema import TARGET, Roles
 
 NO_MODE = "N/A"
@@ -67,7 +67,8 @@ def members_of(records: DataFrame, memberships: DataFrame, key: str, by: str) ->
 
     Repeats are dropped by grouping on the join key, so both steps use one shuffle.
     """
-    return records.join(memberships.where(F.isnotnull(by)).groupBy(key).agg(F.min(by).alias(by)), key)
+    groups = memberships.where(F.isnotnull(by)).groupBy(key).agg(F.min(by).alias(by))
+    return records.join(shuffled(groups), key)
 
 
 def sizes(records: DataFrame, by: str) -> DataFrame:

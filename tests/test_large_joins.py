@@ -18,6 +18,7 @@ from tests.support import physical_plan
         "approx_model_auc",
         "model_comparison",
         "precision_recall_curve",
+        "top_prospects_per_segment",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
