@@ -20,6 +20,7 @@ from tests.support import physical_plan
         "precision_recall_curve",
         "top_prospects_per_segment",
         "chart_sized_curves",
+        "classification_report",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
