@@ -21,6 +21,7 @@ from tests.support import physical_plan
         "top_prospects_per_segment",
         "chart_sized_curves",
         "classification_report",
+        "confusion_matrix",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
