@@ -22,6 +22,7 @@ from tests.support import physical_plan
         "chart_sized_curves",
         "classification_report",
         "confusion_matrix",
+        "roc_curve",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
