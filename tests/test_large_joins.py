@@ -23,6 +23,7 @@ from tests.support import physical_plan
         "classification_report",
         "confusion_matrix",
         "roc_curve",
+        "segment_age_histogram",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
