@@ -24,6 +24,7 @@ from tests.support import physical_plan
         "confusion_matrix",
         "roc_curve",
         "segment_age_histogram",
+        "segment_income_mix",
     ],
 )
 def test_persons_are_joined_without_a_broadcast(spark, awkward_dir, monkeypatch, name):
