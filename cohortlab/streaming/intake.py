@@ -12,7 +12,6 @@ from cohortlab.plans.corrections import VERSION_ORDER
 from cohortlab.runtime.bounded import small_table
 from cohortlab.runtime.concurrency import run_together
 from cohortlab.runtime.partitions import spread
-from cohortlab.runtime.workspace import cached
 from cohortlab.schema import TARGET
 from cohortlab.sources.artifacts import write_table, write_tables
 from cohortlab.sources.delimited import quarantined
@@ -28,17 +27,23 @@ FILE_COUNTS = ("lines", "blank", "quarantined", "loaded", "classed", "positives"
 def start_ingest(
     lines: DataFrame, output_dir: str, file_format: FileFormat = SURVEY_FORMAT, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``records``, ``quarantine`` and ``file_counts``. A repeated batch replaces its own partition."""
+    """Append to ``records``, ``quarantine`` and ``file_counts``. A repeated batch replaces its own partition.
+
+    Lines take ten times their compressed size in memory, and far more once they are split. So a batch is not
+    cached: each table is made straight from the landed files, and a task reads one split of them.
+    """
 
     def append(batch: DataFrame, number: int) -> None:
+        if batch.isEmpty():
+            return
         records, quarantine = f"records/batch={number}", f"quarantine/batch={number}"
-        with cached(file_format.check(spread(batch))) as checked:
-            tables = {records: file_format.records(checked), quarantine: quarantined(checked)}
-            stored = write_tables(batch.sparkSession, tables, output_dir)
+        checked = file_format.check(spread(batch))
+        tables = {records: file_format.records(checked), quarantine: quarantined(checked)}
+        stored = write_tables(batch.sparkSession, tables, output_dir)
         counts = _count_by_file(batch, stored[records], stored[quarantine])
         write_table(counts, f"{output_dir}/file_counts/batch={number}")
 
-    return start(in_batches(lines, append), output_dir, interval)
+    return start(lines.writeStream.foreachBatch(append), output_dir, interval)
 
 
 def _count_by_file(lines: DataFrame, records: DataFrame, quarantine: DataFrame) -> DataFrame:

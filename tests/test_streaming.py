@@ -99,3 +99,11 @@ def test_a_running_stream_picks_up_text_files_as_they_land(spark, tmp_path):
     assert tuples(intake.file_counts(spark, output_dir)) == [("a.data", 3, 1, 1, 1, 0, 0), ("b.data", 1, 0, 0, 1, 1, 1)]
     assert spark.read.parquet(f"{output_dir}/records").count() == 2
     assert spark.read.parquet(f"{output_dir}/quarantine").first().reason == "open_quote"
+
+
+def test_landed_lines_are_ingested_without_a_cached_copy(spark, awkward_dir, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda frame, level: kept.append(frame.columns))
+    counts = streams.stream_ingest_survey_files(spark, awkward_dir, str(tmp_path))
+    assert_same_table(counts, run_sql(streams_sql.STREAM_INGEST_SURVEY_FILES, awkward_dir))
+    assert kept == []
