@@ -36,6 +36,7 @@ def test_cached_rows_of_few_values_shrink_and_lose_nothing(spark):
         "kmeans_segments",
         "segment_new_records",
         "segment_scatter_grid",
+        "segment_scatter_points",
     ],
 )
 def test_no_long_arrays_are_cached_or_checkpointed(spark, awkward_dir, monkeypatch, name):
