@@ -34,6 +34,7 @@ def test_cached_rows_of_few_values_shrink_and_lose_nothing(spark):
     "name",
     [
         "kmeans_segments",
+        "segment_count_sweep",
         "segment_new_records",
         "segment_scatter_grid",
         "segment_scatter_points",
