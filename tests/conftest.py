@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from cohortlab.operators import trees
 from cohortlab.runtime.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -54,3 +55,9 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def binned_trees(monkeypatch) -> None:
+    """Have trees learn as they do on large tables."""
+    monkeypatch.setattr(trees, "MAX_MLLIB_ROWS", 0)
