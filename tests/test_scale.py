@@ -14,7 +14,7 @@ from cohortlab.plans.ingest import ingest, parsed_lines
 from cohortlab.plans.partners import load_extracts
 from cohortlab.queries import catalog
 from cohortlab.runtime.bounded import collect_at_most
-from cohortlab.runtime.partitions import spread, tasks_for_vectors
+from cohortlab.runtime.partitions import fills_cluster, spread, tasks_for_vectors
 from cohortlab.runtime.session import set_where_unset
 from cohortlab.runtime.workspace import new_folder, shared_folder
 from cohortlab.sources.tables import TABLE_SCHEMAS, read_table
@@ -123,6 +123,11 @@ def test_training_tasks_grow_in_number_not_in_size():
     assert [tasks_for_vectors(rows) for rows in (0, 10**10)] == [1, 40_000]
 
 
+def test_folds_run_side_by_side_while_their_binned_records_leave_cores_idle():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert [fills_cluster(cluster, rows) for rows in (10_000, 1_000_000, 10_000_000)] == [False, False, True]
+
+
 def test_queries_leave_nothing_cached(spark, awkward_dir):
     spark.catalog.clearCache()
     for name in ("logistic_regression_fit", "refine_segment_centers"):
