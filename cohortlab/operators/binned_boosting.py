@@ -1,7 +1,8 @@
 """Gradient boosting on large tables, with MLlib's loss, steps and split rule.
 
-Each level of a tree is one Spark job, in which every task sums histograms over its cached blocks. Only the
-lighter child of a split is counted; the other is what remains of the parent.
+Each level of a tree is one Spark job, in which every task sums histograms over its blocks. Only the
+lighter child of a split is counted; the other is what remains of the parent. Spark caches each block's ticket and
+the margins of its records.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -32,6 +34,7 @@ from cohortlab.operators.tree_nodes import (
     reached,
     split,
 )
+from cohortlab.runtime.mapped import Ticket, deposit, mapping_folder, redeem
 from cohortlab.runtime.partitions import tasks_for_blocks
 from cohortlab.runtime.passes import RepeatedTask
 
@@ -45,6 +48,9 @@ MAX_LEAVES_PER_PASS = 256
 # Deep in a tree a pass needs few of a block's records, so it gathers this many before it counts them.
 ROWS_PER_COUNT = 30_000
 
+# The ticket for a block, and the margins of its records.
+Scored = tuple[Ticket, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BinnedBoostingClassifier:
@@ -61,26 +67,11 @@ class BinnedBoostingClassifier:
         """The first tree is fitted to classes of -1 and 1 and counts in full; the others follow the gradient."""
         if not (count > 0 and 0 <= max_depth <= MAX_DEPTH and 0 < learning_rate <= 1 and 0 < subsample <= 1):
             raise ValueError(f"Boosting needs a tree, a depth of 0 to {MAX_DEPTH}, and rate and subsample in (0, 1].")
-        cuts = find_cuts(examples)
-        bins = Bins(examples.layout, cuts)
-        blocks = example_blocks(examples, bins, seed, tasks_for_blocks(examples.frame.sparkSession, examples.rows))
-        unscored = blocks.map(lambda block: (*block, np.zeros(block[0].shape[1])))
-        add_trees, tally = RepeatedTask(partial(_with_trees, bins)), RepeatedTask(partial(_tally, bins, subsample))
-        trees, held = [], []
-        try:
-            for first in range(0, count, TREES_PER_CACHE):
-                source, known = (held[-1], first - TREES_PER_CACHE) if first % TREES_PER_LINEAGE else (unscored, 0)
-                scored = source.map(partial(add_trees, trees[known:]))
-                held.append(scored.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-                for number in range(first, min(first + TREES_PER_CACHE, count)):
-                    tree = _Step(bins, partial(tally, number, trees[first:])).grow(scored, max_depth)
-                    tree["value"] *= learning_rate if number else 1.0
-                    trees.append(tree)
-                    if len(held) > 1:
-                        held.pop(0).unpersist()
-        finally:
-            for scored in held:
-                scored.unpersist()
+        spark, cuts = examples.frame.sparkSession, find_cuts(examples)
+        bins, tasks = Bins(examples.layout, cuts), tasks_for_blocks(spark, examples.rows)
+        with mapping_folder(spark) as folder:
+            tickets = example_blocks(examples, bins, seed, tasks, partial(deposit, folder))
+            trees = _boost(bins, tickets, count, max_depth, learning_rate, subsample)
         return cls(trees, cuts, gain_shares(np.concatenate(trees), examples.layout.width).tolist())
 
     def score(self, encoded: DataFrame, layout: VectorLayout) -> DataFrame:
@@ -101,6 +92,34 @@ class BinnedBoostingClassifier:
         return cls(**{**parameters, "trees": [np.array(list(map(tuple, tree)), NODE) for tree in parameters["trees"]]})
 
 
+def _boost(
+    bins: Bins, tickets: RDD[Ticket], count: int, max_depth: int, learning_rate: float, subsample: float
+) -> list[np.ndarray]:
+    unscored = tickets.map(lambda ticket: (ticket, np.zeros(len(redeem(ticket)[-1]))))
+    add_trees, tally = RepeatedTask(partial(_rescored, bins)), RepeatedTask(partial(_tally_scored, bins, subsample))
+    trees, held = [], []
+    try:
+        for first in range(0, count, TREES_PER_CACHE):
+            source, known = (held[-1], first - TREES_PER_CACHE) if first % TREES_PER_LINEAGE else (unscored, 0)
+            scored = source.map(partial(add_trees, trees[known:]))
+            held.append(scored.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            for number in range(first, min(first + TREES_PER_CACHE, count)):
+                tree = _Step(bins, partial(tally, number, trees[first:])).grow(scored, max_depth)
+                tree["value"] *= learning_rate if number else 1.0
+                trees.append(tree)
+                if len(held) > 1:
+                    held.pop(0).unpersist()
+    finally:
+        for scored in held:
+            scored.unpersist()
+    return trees
+
+
+def _rescored(bins: Bins, trees: Sequence[np.ndarray], scored: Scored) -> Scored:
+    ticket, margins = scored
+    return ticket, _with_trees(bins, trees, (*redeem(ticket), margins))[-1]
+
+
 def _with_trees(bins: Bins, trees: Sequence[np.ndarray], block: Block) -> Block:
     """A block whose last array, the margins, also counts ``trees``."""
     packed, *others, margins = block
@@ -112,9 +131,9 @@ class _Step:
     """The fitting of one tree. ``tally`` gives the histograms of some of its leaves over one task's blocks."""
 
     bins: Bins
-    tally: Callable[[np.ndarray, np.ndarray, Iterable[Block]], Iterator[np.ndarray]]
+    tally: Callable[[np.ndarray, np.ndarray, Iterable[Scored]], Iterator[np.ndarray]]
 
-    def grow(self, blocks: RDD[Block], max_depth: int) -> np.ndarray:
+    def grow(self, blocks: RDD[Scored], max_depth: int) -> np.ndarray:
         tree, features = new_leaves([1]), np.arange(self.bins.layout.width)
         histograms = self._histograms(blocks, tree, np.arange(1))
         for depth in range(1, max(max_depth, 1) + 1):
@@ -134,7 +153,7 @@ class _Step:
             histograms[lighter], histograms[lighter ^ 1] = counted, rest * (rest.real > NOISE * parents.real)
         return tree
 
-    def _histograms(self, blocks: RDD[Block], tree: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    def _histograms(self, blocks: RDD[Scored], tree: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """One row of cells for each of the leaves at ``positions``, summed over all blocks."""
         levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
         groups = np.split(positions, range(MAX_LEAVES_PER_PASS, len(positions), MAX_LEAVES_PER_PASS))
@@ -143,6 +162,12 @@ class _Step:
         )
 
 
+def _tally_scored(*arguments: Any) -> Iterator[np.ndarray]:
+    """``_tally``, whose last argument is given as tickets and margins."""
+    *settings, scored = arguments
+    return _tally(*settings, ((*redeem(ticket), margins) for ticket, margins in scored))
+
+
 def _tally(
     bins: Bins,
     subsample: float,

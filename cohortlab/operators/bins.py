@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,9 @@ ROWS_PER_BLOCK = 60_000
 # The packed bins of some records, then an array for each of their other columns.
 Block = tuple[np.ndarray, ...]
 
+# Gives what travels through Spark for a block: the block itself, or a ticket for it.
+BlockForm = Callable[[Block], tuple]
+
 
 def threshold_sample(examples: Examples, numbers: Column) -> np.ndarray:
     """One row of sampled values for each element of the array ``numbers``."""
@@ -99,17 +102,19 @@ def find_cuts(examples: Examples) -> list[list[float]]:
     return [thresholds_by_rank(values) or _midpoints(values) for values in sample]
 
 
-def in_blocks(encoded: DataFrame, bins: Bins, columns: Sequence[Column | str], tasks: int) -> RDD[Block]:
+def in_blocks(
+    encoded: DataFrame, bins: Bins, columns: Sequence[Column | str], tasks: int, form: BlockForm = tuple
+) -> RDD[tuple]:
     """The bins and the numeric ``columns`` of encoded records, in blocks that are dealt evenly to ``tasks``."""
-    blocks = encoded.select(CODES, *columns).mapInArrow(partial(_to_blocks, bins), "number int, block binary")
+    blocks = encoded.select(CODES, *columns).mapInArrow(partial(_to_blocks, bins, form), "number int, block binary")
     dealt = blocks.withColumn("task", F.spark_partition_id() + F.col("number")).repartitionById(tasks, "task")
     return dealt.rdd.map(lambda row: pickle.loads(row.block))
 
 
-def example_blocks(examples: Examples, bins: Bins, seed: int, tasks: int) -> RDD[Block]:
+def example_blocks(examples: Examples, bins: Bins, seed: int, tasks: int, form: BlockForm = tuple) -> RDD[tuple]:
     """Blocks of bins, classes, weights, and the hashed keys that ``redraw`` turns into each tree's sample."""
     columns = [F.col(TARGET).cast("tinyint"), F.col(WEIGHT).cast("double"), F.hash(F.lit(seed), KEY)]
-    return in_blocks(examples.frame, bins, columns, tasks)
+    return in_blocks(examples.frame, bins, columns, tasks, form)
 
 
 def redraw(hashes: np.ndarray, number: int) -> np.ndarray:
@@ -121,13 +126,13 @@ def redraw(hashes: np.ndarray, number: int) -> np.ndarray:
     return drawn ^ (drawn >> 16)
 
 
-def _to_blocks(bins: Bins, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_blocks(bins: Bins, form: BlockForm, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_block(batch: pa.RecordBatch) -> Block:
         codes, *others = batch.columns
         return bins.pack(to_matrix(codes)), *(column.to_numpy() for column in others)
 
     for number, block in enumerate(filled_up(map(as_block, filter(len, batches)), ROWS_PER_BLOCK)):
-        yield pa.record_batch({"number": pa.array([number], pa.int32()), "block": [pickle.dumps(block)]})
+        yield pa.record_batch({"number": pa.array([number], pa.int32()), "block": [pickle.dumps(form(block))]})
 
 
 def filled_up(blocks: Iterable[Block], least_rows: int) -> Iterator[Block]:
