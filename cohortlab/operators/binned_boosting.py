@@ -41,13 +41,20 @@ from cohortlab.runtime.passes import RepeatedTask
 # The cached margins are renewed after so many trees; until then each pass adds the newest trees itself.
 TREES_PER_CACHE = 4
 # After so many trees the margins are computed afresh, which keeps the lineage short without a checkpoint.
-TREES_PER_LINEAGE = 10 * TREES_PER_CACHE
+TREES_PER_LINEAGE = 25 * TREES_PER_CACHE
 
 MAX_LEAVES_PER_PASS = 256
 
 # Deep in a tree a pass needs few of a block's records, so it gathers this many before it counts them.
 ROWS_PER_COUNT = 30_000
 
+# A pass that needs more than this share of a block counts it in place, giving the other records no weight.
+IN_PLACE_SHARE = 0.6
+
+# A table of counts by leaf and several bytes has 16-bit indexes, and pays only if a task has many records for it.
+MAX_TABLE_CELLS = 2**16
+ROWS_PER_TABLE_CELL = 32
+
 # The ticket for a block, and the margins of its records.
 Scored = tuple[Ticket, np.ndarray]
 
@@ -179,27 +186,56 @@ def _tally(
 ) -> Iterator[np.ndarray]:
     """The histograms at ``positions`` in tree ``number``, over blocks whose margins still lack the ``newest`` trees.
 
-    Records are counted by the values of their bytes, of which they have far fewer than features.
+    Records are counted by the values of their bytes, of which they have far fewer than features, and by several
+    bytes at once.
     """
 
     def sampled(block: Block) -> Block:
         packed, classes, weights, hashes, margins = block
         at = places_reached(tree, positions, bins, packed)
-        rows = np.flatnonzero((at >= 0) & (redraw(hashes, number) <= int(subsample * (2**32 - 1))))
+        needed = (at >= 0) & (redraw(hashes, number) <= int(subsample * (2**32 - 1)))
+        if np.count_nonzero(needed) > IN_PLACE_SHARE * len(needed):
+            return packed, classes, weights * needed, at * needed, margins
+        rows = np.flatnonzero(needed)
         return tuple(array.take(rows, axis=-1, mode="wrap") for array in (packed, classes, weights, at, margins))
 
-    by_byte = np.zeros((bins.bytes_per_record, len(positions) * BYTE_VALUES), complex)
+    blocks, ranges = list(blocks), bins.byte_ranges()
+    most_cells = min(MAX_TABLE_CELLS, sum(len(block[-1]) for block in blocks) // ROWS_PER_TABLE_CELL)
+    groups = _byte_groups(ranges, most_cells // len(positions))
+    tables = [np.zeros((len(positions), *(ranges[byte] for byte in group)), complex) for group in groups]
     for chosen in filled_up(map(sampled, blocks), ROWS_PER_COUNT):
         packed, classes, weights, at, margins = _with_trees(bins, newest, chosen)
         signs, amounts = 2.0 * classes - 1, np.empty(len(weights), complex)
         amounts.real, amounts.imag = weights, weights * (2 * (signs - np.tanh(margins)) if number else signs)
-        starts = at.astype(np.uint16) * BYTE_VALUES
-        for totals, values in zip(by_byte, packed, strict=True):
-            np.add.at(totals, (starts + values).astype(np.intp), amounts)
+        for table, group in zip(tables, groups, strict=True):
+            indexes = at.astype(np.uint16)
+            for byte in group:
+                indexes *= ranges[byte]
+                indexes += packed[byte]
+            np.add.at(table.ravel(), indexes.astype(np.intp), amounts)
+
+    by_byte = np.zeros((len(positions), bins.bytes_per_record, BYTE_VALUES), complex)
+    for table, group in zip(tables, groups, strict=True):
+        for byte in group:
+            table = table.reshape(len(positions), ranges[byte], -1)
+            by_byte[:, byte, : ranges[byte]], table = table.sum(axis=2), table.sum(axis=1)
 
     values = np.arange(BYTE_VALUES, dtype=np.uint8)[:, None]
     cells = first_cells(bins, np.arange(bins.layout.width)) + np.minimum(values & bins.mask ^ bins.match, bins.last)
     cells, histograms = cells.T.ravel(), np.zeros((len(positions), bins.sizes.sum()), complex)
-    for histogram, totals in zip(histograms, np.split(by_byte, len(positions), axis=1), strict=True):
+    for histogram, totals in zip(histograms, by_byte, strict=True):
         np.add.at(histogram, cells, totals[bins.byte].ravel())
     yield histograms
+
+
+def _byte_groups(ranges: Sequence[int], most_values: int) -> list[list[int]]:
+    """All bytes in few groups, each of which is a single byte or has at most ``most_values`` combined values."""
+    groups: list[list[int]] = []
+    for byte in sorted(range(len(ranges)), key=lambda byte: -ranges[byte]):
+        for group in groups:
+            if math.prod(ranges[member] for member in group) * ranges[byte] <= most_values:
+                group.insert(0, byte)
+                break
+        else:
+            groups.append([byte])
+    return groups

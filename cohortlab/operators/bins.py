@@ -83,6 +83,13 @@ class Bins:
         self.bytes_per_record, self.byte, self.sizes = len(bits_used), features[0], features[3] + 1
         self.mask, self.match, self.last = features[1:].astype(np.uint8)
 
+    def byte_ranges(self) -> list[int]:
+        """For each of a record's bytes, a number that all its values are below."""
+        ranges = [len(own) + 1 for own in self.cuts] + [1] * (self.bytes_per_record - len(self.cuts))
+        for _, _, count, byte, shift in self.fields:
+            ranges[byte] += count << shift
+        return ranges
+
     def pack(self, codes: np.ndarray) -> np.ndarray:
         """A matrix of codes as one of bytes, with a column for each record."""
         numbers, slots, shares = np.split(codes.T, np.cumsum([self.layout.numbers, len(self.layout.indicators)]))
